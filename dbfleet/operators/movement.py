@@ -187,7 +187,7 @@ def choose_backup(spark: SparkSession, location: str, name: str | None = None) -
 
 
 def _stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[tuple],
-                       parallel: int) -> dict[tuple[str, str], int]:
+                       parallel: int, origin: dict | None = None) -> dict[tuple[str, str], int]:
     """Stage every table, check it, then publish them all with one pointer write.
 
     ``items`` are ``(schema, table, dataframe, expected)`` where ``expected`` is
@@ -209,7 +209,7 @@ def _stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[
     if bad:
         fs.delete_own(spark, f"{target.path}/{run}")
         raise VerificationFailed(f"staged tables do not match their source: {[(s, t) for s, t, *_ in bad]}")
-    target.publish(spark, {(s, t): rel for s, t, rel, _, _ in staged})
+    target.publish(spark, {(s, t): rel for s, t, rel, _, _ in staged}, origin=origin)
     return {(s, t): found[0] for s, t, _, _, found in staged}
 
 
@@ -221,7 +221,7 @@ def restore_database(spark: SparkSession, location: str, target: FolderDatabase,
     items = [(r["schema_name"], r["table_name"], read_backup_table(spark, location, r),
               (r["row_count"], int(r["checksum"])))
              for r in rows if in_schemas(r["schema_name"], schemas)]
-    _stage_and_publish(spark, target, items, parallel)
+    _stage_and_publish(spark, target, items, parallel, origin={"backup_name": chosen, "location": location})
     report = [(r["schema_name"], r["table_name"], r["row_count"] if in_schemas(r["schema_name"], schemas) else 0,
                "restored" if in_schemas(r["schema_name"], schemas) else "skipped") for r in rows]
     return spark.createDataFrame(report, RESTORE_REPORT)

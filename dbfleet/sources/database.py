@@ -52,9 +52,18 @@ class FolderDatabase:
     default_schema: str = "public"
     only: tuple | None = None
 
-    def _pointer(self, spark: SparkSession) -> list[dict] | None:
+    def _pointer_doc(self, spark: SparkSession) -> dict | None:
         text = fs.read_text(spark, f"{self.path}/{POINTER_FILE}")
-        return None if text is None else json.loads(text)["tables"]
+        return None if text is None else json.loads(text)
+
+    def _pointer(self, spark: SparkSession) -> list[dict] | None:
+        doc = self._pointer_doc(spark)
+        return None if doc is None else doc["tables"]
+
+    def origin(self, spark: SparkSession) -> dict | None:
+        """What the last publish recorded as the source of its tables (such as a backup name)."""
+        doc = self._pointer_doc(spark)
+        return None if doc is None else doc.get("origin")
 
     def table_dirs(self, spark: SparkSession) -> dict[tuple[str, str], str]:
         """``(schema, table) -> absolute directory`` of every table."""
@@ -76,16 +85,20 @@ class FolderDatabase:
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
         return spark.read.parquet(self.table_dirs(spark)[(schema, table)])
 
-    def publish(self, spark: SparkSession, new_dirs: dict[tuple[str, str], str]) -> None:
+    def publish(self, spark: SparkSession, new_dirs: dict[tuple[str, str], str],
+                origin: dict | None = None) -> None:
         """Point the given tables at new directories in one atomic pointer write.
 
         ``new_dirs`` maps ``(schema, table)`` to a directory relative to the
-        folder. Tables not named keep their current directory.
+        folder. Tables not named keep their current directory. ``origin`` is
+        stored with the pointer, so readers learn what was published with it.
         """
         current = {k: v for k, v in self.table_dirs(spark).items()}
         rel = {k: (v[len(self.path) + 1:] if v.startswith(self.path + "/") else v) for k, v in current.items()}
         rel.update(new_dirs)
         doc = {"tables": [{"schema": s, "table": t, "path": p} for (s, t), p in sorted(rel.items())]}
+        if origin is not None:
+            doc["origin"] = origin
         fs.mkdirs(spark, self.path)
         fs.write_text(spark, f"{self.path}/{POINTER_FILE}", json.dumps(doc, ensure_ascii=False))
 
