@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,9 +104,15 @@ def land_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict | N
     """Write valid changes (op normalised, each once) to ``out/clean``, invalid ones to ``out/rejects``."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        checked = ops.classify(batch)
-        checked.rows.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{out}/clean", batch_id))
-        checked.rejects.write.mode("overwrite").parquet(batch_folder(f"{out}/rejects", batch_id))
+        # Two writes read the batch; keep it so the deduplicating plan runs once per batch.
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            checked = ops.classify(kept)
+            checked.rows.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
+                batch_folder(f"{out}/clean", batch_id))
+            checked.rejects.write.mode("overwrite").parquet(batch_folder(f"{out}/rejects", batch_id))
+        finally:
+            kept.unpersist()
 
     return _start(deduplicated(stream, dedup_delay).writeStream.foreachBatch(land), checkpoint, trigger)
 
