@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ..functions import mysql as M
 from ..functions.engines import COCKROACHDB, MYSQL, PG_FAMILY, POSTGRES
@@ -62,9 +63,14 @@ def declared_specs(declared: DataFrame, servers: DataFrame) -> DataFrame:
                         F.posexplode_outer(privs).alias("ordinal", "p"))
 
 
-def expand_pg_specs(declared: DataFrame, servers: DataFrame) -> Checked:
-    """Desired grant rows of PostgreSQL and CockroachDB users, and rejected specs."""
-    s = declared_specs(declared, servers).filter(F.col("engine").isin(*PG_FAMILY) & F.col("p").isNotNull())
+def expand_pg_specs(declared: DataFrame, servers: DataFrame, spec_rows: DataFrame | None = None) -> Checked:
+    """Desired grant rows of PostgreSQL and CockroachDB users, and rejected specs.
+
+    ``spec_rows`` is :func:`declared_specs` when a caller has already stored it.
+    """
+    if spec_rows is None:
+        spec_rows = declared_specs(declared, servers)
+    s = spec_rows.filter(F.col("engine").isin(*PG_FAMILY) & F.col("p").isNotNull())
     scope = F.coalesce(F.col("p.scope"), F.lit(""))
     privs = F.coalesce(F.col("p.privs"), F.lit(""))
     dprivs = F.coalesce(F.col("p.default_privs"), F.lit(""))
@@ -151,16 +157,23 @@ def expand_pg_specs(declared: DataFrame, servers: DataFrame) -> Checked:
 
 
 def last_spec_wins(desired: DataFrame) -> DataFrame:
-    """When a scope is declared twice the later spec wins; ``all_tables`` specs add up."""
-    key = list(SCOPE_KEY)
-    latest = desired.groupBy(*key).agg(F.max("ordinal").alias("_last"))
-    kept = desired.join(latest, key).filter((F.col("level") == "all_tables") | (F.col("ordinal") == F.col("_last")))
+    """When a scope is declared twice the later spec wins; ``all_tables`` specs add up.
+
+    The latest ordinal per scope comes from a window over the scope, so the
+    rows are read once instead of being joined back to their own aggregate.
+    A scope holds the rows of one user's specs for it, a bounded group.
+    """
+    last = F.max("ordinal").over(Window.partitionBy(*SCOPE_KEY))
+    kept = desired.withColumn("_last", last).filter(
+        (F.col("level") == "all_tables") | (F.col("ordinal") == F.col("_last")))
     return kept.drop("_last").select(*DESIRED_COLUMNS).distinct()
 
 
-def expand_mysql_specs(declared: DataFrame, servers: DataFrame) -> Checked:
+def expand_mysql_specs(declared: DataFrame, servers: DataFrame, spec_rows: DataFrame | None = None) -> Checked:
     """Desired grant rows of MySQL users (columns, server privileges, implicit USAGE), and rejects."""
-    s = declared_specs(declared, servers).filter(F.col("engine") == MYSQL)
+    if spec_rows is None:
+        spec_rows = declared_specs(declared, servers)
+    s = spec_rows.filter(F.col("engine") == MYSQL)
     server_spec = F.struct(F.lit("*.*").alias("scope"), F.col("server_privs").alias("privs"))
     specs = s.filter(F.col("p").isNotNull()).select(
         "namespace", "resource_name", "server_id", "engine", "grantee", "ordinal",
@@ -207,9 +220,16 @@ def expand_mysql_specs(declared: DataFrame, servers: DataFrame) -> Checked:
     return Checked(last_spec_wins(good), rejects)
 
 
-def desired_grants(declared: DataFrame, servers: DataFrame) -> Checked:
-    """Desired rows of all engines, with users that have any rejected spec left out."""
-    pg, my = expand_pg_specs(declared, servers), expand_mysql_specs(declared, servers)
+def desired_grants(declared: DataFrame, servers: DataFrame, spec_rows: DataFrame | None = None) -> Checked:
+    """Desired rows of all engines, with users that have any rejected spec left out.
+
+    Rows and rejects both derive from the declared specs; a caller that
+    stores ``spec_rows`` once lets both read the stored table.
+    """
+    if spec_rows is None:
+        spec_rows = declared_specs(declared, servers)
+    pg = expand_pg_specs(declared, servers, spec_rows)
+    my = expand_mysql_specs(declared, servers, spec_rows)
     rejects = pg.rejects.unionByName(my.rejects)
     bad_users = rejects.select("server_id", "resource_name").distinct()
     rows = pg.rows.unionByName(my.rows).join(bad_users, ["server_id", "resource_name"], "left_anti")

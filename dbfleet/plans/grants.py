@@ -11,8 +11,9 @@ from ..operators import audit, grants, graph, specs
 from ..operators.declared import declared_objects, resolve_server_refs
 from ..operators.catalog import server_engines
 from ..sources.tables import Tables
-from .catalog import LIST_OBJECTS_CTE
+from .catalog import KNOWN_SERVERS_CTE, LIST_OBJECTS_CTE, NORMALIZE_SERVERS_SQL, SERVER_INVENTORY_SQL, SUPERUSER_INVENTORY_SQL
 from .common import write_rejects
+from .history import JOB_STATUS_SQL
 
 
 def _acl_decode_sql(source_filter: str, keep: str, letters: dict[str, str]) -> str:
@@ -114,6 +115,62 @@ SELECT server_id, grantee, privilege, count(DISTINCT (db, schema_name, table_nam
 FROM grant_rows WHERE object_type = 'table' GROUP BY ALL
 """
 
+# The collected grants of PostgreSQL and CockroachDB servers: grant rows (CockroachDB ALL expanded),
+# decoded database ACLs and decoded default table ACLs, with '' for parts that do not apply.
+PG_COLLECTED_GRANTS_SQL = "WITH" + KNOWN_SERVERS_CTE + f""",
+crdb_all(level, privilege) AS (VALUES
+  ('database', 'CREATE'), ('database', 'CONNECT'), ('database', 'BACKUP'), ('database', 'RESTORE'),
+  ('table', 'SELECT'), ('table', 'INSERT'), ('table', 'UPDATE'), ('table', 'DELETE'), ('table', 'TRUNCATE'),
+  ('table', 'REFERENCES'), ('table', 'TRIGGER'), ('table', 'BACKUP')),
+gr AS (
+  SELECT g.server_id, k.engine, g.grantee, g.object_type AS level, coalesce(g.db, '') AS db,
+         coalesce(g.schema_name, '') AS schema_name, coalesce(g.table_name, '') AS table_name,
+         '' AS column_name, '' AS owner_role, g.privilege
+  FROM grant_rows g JOIN known k USING (server_id)
+  WHERE k.engine IN ('postgres', 'cockroachdb')
+),
+expanded AS (
+  SELECT server_id, engine, grantee, level, db, schema_name, table_name, column_name, owner_role, privilege
+  FROM gr WHERE NOT (engine = 'cockroachdb' AND privilege = 'ALL' AND level IN ('database', 'table'))
+  UNION ALL
+  SELECT g.server_id, g.engine, g.grantee, g.level, g.db, g.schema_name, g.table_name, g.column_name,
+         g.owner_role, a.privilege
+  FROM gr g JOIN crdb_all a ON a.level = g.level
+  WHERE g.engine = 'cockroachdb' AND g.privilege = 'ALL'
+),
+db_acl AS ({DECODE_DATABASE_ACLS_SQL}),
+def_acl AS ({DECODE_DEFAULT_ACLS_SQL})
+SELECT DISTINCT * FROM (
+  SELECT * FROM expanded
+  UNION ALL
+  SELECT a.server_id, k.engine, a.grantee, 'database', a.db, '', '', '', '', a.privilege
+  FROM db_acl a JOIN known k USING (server_id) WHERE k.engine IN ('postgres', 'cockroachdb')
+  UNION ALL
+  SELECT a.server_id, k.engine, a.grantee, 'default_table', a.db, '', '', '', coalesce(a.owner_role, ''),
+         a.privilege
+  FROM def_acl a JOIN known k USING (server_id) WHERE k.engine IN ('postgres', 'cockroachdb')
+)
+"""
+
+# Per normalised server: inventory sizes, superusers, recent backup jobs and tables open to PUBLIC.
+FLEET_HEALTH_REPORT_SQL = f"""
+WITH servers AS ({NORMALIZE_SERVERS_SQL}),
+inventory AS ({SERVER_INVENTORY_SQL}),
+supers AS ({SUPERUSER_INVENTORY_SQL}),
+jobs AS ({JOB_STATUS_SQL}),
+recent AS (SELECT * FROM jobs WHERE created >= TIMESTAMPTZ '{audit.RECENT_JOBS_FROM}+00')
+SELECT s.server_id, s.engine, s.reachable,
+       coalesce((SELECT len(i.databases) FROM inventory i WHERE i.server_id = s.server_id), 0) AS n_databases,
+       coalesce((SELECT len(i.users) FROM inventory i WHERE i.server_id = s.server_id), 0) AS n_users,
+       (SELECT count(*) FROM supers u WHERE u.server_id = s.server_id) AS n_superusers,
+       (SELECT count(*) FROM recent r WHERE r.server_id = s.server_id) AS n_backup_jobs,
+       (SELECT count(*) FROM recent r WHERE r.server_id = s.server_id AND r.status = 'failed') AS n_failed_jobs,
+       (SELECT count(*) FROM (SELECT DISTINCT db, schema_name, table_name FROM grant_rows g
+                              WHERE g.server_id = s.server_id AND g.grantee = 'PUBLIC'
+                                AND g.object_type = 'table')) AS n_public_tables
+FROM servers s
+"""
+
 FLEET_HEALTH_REPORT_COLUMNS = ("server_id", "engine", "reachable", "n_databases", "n_users", "n_superusers",
                                "n_backup_jobs", "n_failed_jobs", "n_public_tables")
 
@@ -173,16 +230,27 @@ def mysql_role_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    F.col("depth").cast("int").alias("depth"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialise a side that later steps read several times (checkpoint in the shared folder)."""
+    session.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _spec_rows(t: Tables) -> DataFrame:
+    """Declared specs of resolved users, stored once for the rows and the rejects that both read them."""
+    return _stored(specs.declared_specs(t.declared_resources, t.fleet_servers))
+
+
 def expand_pg_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    checked = specs.expand_pg_specs(t.declared_resources, t.fleet_servers)
+    checked = specs.expand_pg_specs(t.declared_resources, t.fleet_servers, _spec_rows(t))
     write_rejects(spark, checked.rejects, "expand_pg_specs")
     return checked.rows
 
 
 def expand_mysql_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    checked = specs.expand_mysql_specs(t.declared_resources, t.fleet_servers)
+    checked = specs.expand_mysql_specs(t.declared_resources, t.fleet_servers, _spec_rows(t))
     write_rejects(spark, checked.rejects, "expand_mysql_specs")
     return checked.rows
 
@@ -192,17 +260,15 @@ def _observed(t: Tables) -> DataFrame:
                                  t.catalog_objects)
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Materialise a side that later steps read several times (checkpoint in the shared folder)."""
-    session.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _desired(t: Tables) -> specs.Checked:
+    """Desired grants and rejected specs, both from one stored table of declared specs."""
+    return specs.desired_grants(t.declared_resources, t.fleet_servers, _spec_rows(t))
 
 
 def grant_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift of declared against observed grants; both sides are stored once, then joined."""
     t = Tables(spark, tables_dir)
-    desired = _stored(specs.desired_grants(t.declared_resources, t.fleet_servers).rows)
-    return audit.grant_drift(desired, _stored(_observed(t)))
+    return audit.grant_drift(_stored(_desired(t).rows), _stored(_observed(t)))
 
 
 def grant_change_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +285,7 @@ def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = session.run_dir(spark, "access_audit")
     _observed(t).write.parquet(f"{run}/observed")
-    checked = specs.desired_grants(t.declared_resources, t.fleet_servers)
+    checked = _desired(t)
     checked.rows.write.parquet(f"{run}/desired")
     checked.rejects.write.parquet(f"{run}/rejects")
     drift = audit.grant_drift(spark.read.parquet(f"{run}/desired"), spark.read.parquet(f"{run}/observed"))
@@ -238,7 +304,7 @@ def offboarding_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             "revoke_privileges"),
         (F.lower(F.get_json_object("spec", "$.drop_user_options.drop_owned")) == "true").alias("drop_owned"),
         F.get_json_object("spec", "$.drop_user_options.reassign_owned_to").alias("reassign_owned_to"))
-    desired = _stored(specs.desired_grants(t.declared_resources, t.fleet_servers).rows)
+    desired = _stored(_desired(t).rows)
     return audit.offboarding_impact(users, desired, t.catalog_objects, t.db_roles, t.acl_strings, t.grant_rows,
                                     t.fleet_servers)
 

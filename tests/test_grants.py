@@ -18,8 +18,35 @@ CASES = [
      ["server_id", "db", "n_tables", "table_privileges", "database_privileges"]),
     (g.grantee_privilege_matrix, g.GRANTEE_PRIVILEGE_MATRIX_SQL,
      ["server_id", "grantee", "privilege", "n_tables", "n_databases"]),
+    (g.fleet_health_report, g.FLEET_HEALTH_REPORT_SQL, list(g.FLEET_HEALTH_REPORT_COLUMNS)),
 ]
 
+COLLECTED_COLUMNS = ["server_id", "engine", "grantee", "level", "db", "schema_name", "table_name", "column_name",
+                     "owner_role", "privilege"]
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_collected_pg_grants_match_sql(spark, request, same_rows, which):
+    folder = request.getfixturevalue(which)
+    got = g.collect_grants(spark, folder)
+    assert got.columns == COLLECTED_COLUMNS
+    same_rows(got.filter(F.col("engine") != "mysql"), folder, g.PG_COLLECTED_GRANTS_SQL, COLLECTED_COLUMNS)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_collected_mysql_grants_are_the_decoded_lines(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = g.collect_grants(spark, folder).filter(F.col("engine") == "mysql")
+    decoded = g.decode_mysql_grants(spark, folder)
+    want = {(r.server_id, f"{r.user_name}@{r.host}", r.level, r.db, r.table_name, r.column_name, r.privilege)
+            for r in decoded.collect()}
+    have = [(r.server_id, r.grantee, r.level, r.db, r.table_name, r.column_name, r.privilege)
+            for r in got.collect()]
+    assert len(have) == len(set(have))
+    assert set(have) <= want
+    assert all(r.schema_name == "" and r.owner_role == "" for r in got.collect())
+    assert all(v is not None for r in got.collect() for v in r)
+
 
 @pytest.mark.parametrize("job,sql,cols", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
