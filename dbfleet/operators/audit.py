@@ -47,10 +47,16 @@ def grant_drift(desired: DataFrame, observed: DataFrame) -> DataFrame:
     o_all = (o.filter(F.col("level") == "all_tables")
              .join(d.filter(F.col("level") == "all_tables").select(*GRANT_KEY), list(GRANT_KEY), "left_semi"))
     o_my = o.join(my_users, ["server_id", "grantee"], "left_semi")
-    in_reach = o_pg.unionByName(o_all).unionByName(o_my).distinct()
-    usable = F.col("privilege").isNotNull() & (F.col("privilege") != "USAGE")
-    want = d.filter(usable).select(*GRANT_KEY).distinct().withColumn("_d", F.lit(True))
-    have = in_reach.filter(usable).withColumn("_o", F.lit(True))
+    in_reach = (o_pg.withColumn("_my", F.lit(False)).unionByName(o_all.withColumn("_my", F.lit(False)))
+                .unionByName(o_my.withColumn("_my", F.lit(True))).distinct())
+
+    def usable(is_mysql):
+        # MySQL USAGE means "no privileges"; elsewhere USAGE is a privilege like any other.
+        return F.col("privilege").isNotNull() & ~(is_mysql & (F.col("privilege") == "USAGE"))
+
+    want = (d.filter(usable(F.col("engine") == MYSQL)).select(*GRANT_KEY).distinct()
+            .withColumn("_d", F.lit(True)))
+    have = in_reach.filter(usable(F.col("_my"))).drop("_my").distinct().withColumn("_o", F.lit(True))
     j = want.join(have, list(GRANT_KEY), "full_outer")
     action = (F.when(F.col("_d") & F.col("_o"), F.lit("keep")).when(F.col("_d"), F.lit("grant"))
               .otherwise(F.lit("revoke")))
