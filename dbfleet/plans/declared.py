@@ -172,6 +172,38 @@ resolved_targets AS (
   LEFT JOIN store_uris s ON s.namespace = t.namespace AND s.storage_name = t.storage_name
 )"""
 
+# Per declared CockroachDB backup schedule: the observed schedule labelled for its database and the action it
+# needs; the first matching rule wins.
+SCHEDULE_DRIFT_SQL = "WITH" + TARGETS_CTE + """,
+crons AS (
+  SELECT namespace, name AS cron_job, json_extract_string(spec, '$.backup_target') AS target,
+         coalesce(lower(json_extract_string(spec, '$.suspend')) = 'true', false) AS suspend
+  FROM valid WHERE kind = 'CockroachDBBackupCronJob'
+),
+j AS (
+  SELECT c.*, t.server_id, t.db, t.uri, t.problem, 'nightly-' || t.db AS label
+  FROM crons c LEFT JOIN (SELECT * FROM resolved_targets WHERE direction = 'backup') t
+    ON t.namespace = c.namespace AND t.target = c.target
+),
+obs AS (
+  SELECT server_id, label, schedule_id, schedule_status, state,
+         CASE WHEN json_valid(command) AND json_type(command) = 'OBJECT'
+              THEN json_extract_string(command, '$.backup_statement') END AS statement
+  FROM schedule_records
+)
+SELECT j.namespace, j.cron_job, j.server_id, j.db, j.label, o.schedule_id,
+  CASE WHEN coalesce(j.problem, 'target_missing') <> '' THEN 'unresolved'
+       WHEN o.schedule_id IS NULL AND j.suspend THEN 'invalid'
+       WHEN o.schedule_id IS NULL THEN 'create'
+       WHEN o.statement IS DISTINCT FROM
+            'BACKUP DATABASE "' || replace(j.db, '"', '""') || '" INTO ''' || j.uri || ''' WITH detached'
+         THEN 'recreate'
+       WHEN j.suspend AND upper(o.schedule_status) <> 'PAUSED' THEN 'pause'
+       WHEN NOT j.suspend AND upper(o.schedule_status) <> 'ACTIVE' AND o.state IS NULL THEN 'resume'
+       ELSE 'ok' END AS action
+FROM j LEFT JOIN obs o ON o.server_id = j.server_id AND o.label = j.label
+"""
+
 RESOLVE_TARGETS_SQL = "WITH" + TARGETS_CTE + """
 SELECT namespace, target, direction, server_id, db, CASE WHEN problem = '' THEN uri END AS uri, problem
 FROM resolved_targets

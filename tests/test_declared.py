@@ -24,6 +24,8 @@ CASES = [
     (d.latest_backup_per_target, d.LATEST_BACKUP_PER_TARGET_SQL,
      ["namespace", "target", "db", "object_name", "modified", "age_hours"]),
     (d.schedule_coverage, d.SCHEDULE_COVERAGE_SQL, ["server_id", "db"]),
+    (d.schedule_drift, d.SCHEDULE_DRIFT_SQL,
+     ["namespace", "cron_job", "server_id", "db", "label", "schedule_id", "action"]),
 ]
 
 
