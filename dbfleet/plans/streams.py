@@ -35,10 +35,11 @@ def ingest_row_changes(spark: SparkSession, change_folder: str, out: str, files_
 
 
 def current_state_merge(spark: SparkSession, change_folder: str, out: str, files_per_batch: int | None = None,
-                        trigger: dict | None = None) -> DataFrame:
+                        trigger: dict | None = None, compact_every: int = 50) -> DataFrame:
     """Merge the change log into a current-state table, one row per live source row."""
     stream = changelog.read_change_stream(spark, change_folder, files_per_batch)
-    _finish(changelog.merge_changes(stream, out, f"{out}/{CHECKPOINT}", trigger), trigger)
+    query = changelog.merge_changes(stream, out, f"{out}/{CHECKPOINT}", trigger, compact_every=compact_every)
+    _finish(query, trigger)
     return changelog.current_state(spark, out)
 
 

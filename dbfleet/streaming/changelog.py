@@ -24,6 +24,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -150,25 +151,70 @@ def state_schema() -> T.StructType:
     ])
 
 
-def merge_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def merge_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                  compact_every: int = 50) -> StreamingQuery:
     """Merge each batch into the state table at ``out``.
 
     The state store holds the merged state; each batch appends the rows whose
-    winner changed (their new winner) under ``out/updates``. The state table
-    is those updates folded per key, which :func:`current_state` reads.
+    winner changed (their new winner) under ``out/updates``. Every
+    ``compact_every`` batches the updates so far are folded into a new base
+    snapshot, so reading the table costs one snapshot plus the recent
+    updates instead of the whole update history.
     """
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(f"{out}/updates", batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_state(batch.sparkSession, out, batch_id)
 
     writer = merged_state(stream).writeStream.outputMode("update").foreachBatch(write_updates)
     return _start(writer, checkpoint, trigger)
 
 
+BASE_POINTER = "_base.json"
+
+
+def _base(spark: SparkSession, out: str) -> dict | None:
+    text = fs.read_text(spark, f"{out}/{BASE_POINTER}")
+    return None if text is None else json.loads(text)
+
+
+def _state_parts(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """The base snapshot plus the updates of later batches (up to ``upto``), delete markers kept."""
+    base = _base(spark, out)
+    with_batch = T.StructType(state_schema().fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    if fs.exists(spark, f"{out}/updates"):
+        updates = spark.read.schema(with_batch).parquet(f"{out}/updates")
+    else:
+        updates = spark.createDataFrame([], with_batch)
+    if base is not None:
+        updates = updates.filter(F.col(BATCH_COLUMN) > base["upto"])
+    if upto is not None:
+        updates = updates.filter(F.col(BATCH_COLUMN) <= upto)
+    parts = updates.select(*state_schema().fieldNames())
+    if base is not None:
+        parts = spark.read.schema(state_schema()).parquet(f"{out}/{base['path']}").unionByName(parts)
+    return parts
+
+
+def compact_state(spark: SparkSession, out: str, upto: int) -> None:
+    """Fold the base and the updates up to batch ``upto`` into a new base, then point readers at it.
+
+    A replayed batch finds the pointer already at or past it and does nothing,
+    so a snapshot is never rewritten while it is the one being read.
+    """
+    base = _base(spark, out)
+    if base is not None and base["upto"] >= upto:
+        return
+    rel = f"base/upto={upto:09d}"
+    ops.latest_state(_state_parts(spark, out, upto), keep_deletes=True).select(
+        *state_schema().fieldNames()).write.mode("overwrite").parquet(f"{out}/{rel}")
+    fs.write_text(spark, f"{out}/{BASE_POINTER}", json.dumps({"upto": upto, "path": rel}))
+
+
 def current_state(spark: SparkSession, out: str, keep_deletes: bool = False) -> DataFrame:
-    """The state table: the newest update per source row; rows whose winner is a delete are left out."""
-    updates = read_batches(spark, f"{out}/updates", state_schema())
-    return ops.latest_state(updates, keep_deletes=keep_deletes)
+    """The state table: the newest change per source row; rows whose winner is a delete are left out."""
+    return ops.latest_state(_state_parts(spark, out), keep_deletes=keep_deletes)
 
 
 # ---------------------------------------------------------------- windowed counts

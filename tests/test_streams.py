@@ -167,6 +167,17 @@ def test_merge_keeps_newest_change_per_row(spark, scratch, rows, n_files, per_ba
     assert got_state[("shop", "app.items", 2)][1] == 5
 
 
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_merge_with_compaction_gives_the_same_state(spark, scratch, rows, compact_every):
+    out = f"{scratch}/state"
+    got = run_in_two_rounds(scratch, rows, 11, lambda w: streams.current_state_merge(
+        spark, w, out, files_per_batch=1, compact_every=compact_every))
+    got_state = {(r.source_db, r.table_name, r.pk): (utc(r.commit_ts), r.change_seq, r.payload)
+                 for r in got.collect()}
+    assert got_state == model_state(rows)
+    assert os.path.exists(f"{out}/_base.json")
+
+
 @pytest.mark.parametrize("n_files,per_batch", SPLITS)
 def test_window_counts_take_late_rows(spark, scratch, rows, n_files, per_batch):
     out = f"{scratch}/windows"
