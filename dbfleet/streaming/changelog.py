@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("arrival_ts", T.TimestampType()),
     T.StructField("payload", T.StringType()),
 ])
+LOG = logging.getLogger(__name__)
 CLEAN_COLUMNS = ("change_seq", "source_db", "table_name", "pk", "op", "commit_ts", "arrival_ts", "payload")
 WINDOW_COLUMNS = ("source_db", "table_name", "window_start", "n_changes", "n_deletes", "n_keys")
 BATCH_COLUMN = "batch"
@@ -72,8 +74,24 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query started with an available-now trigger; failures are raised."""
+    """Wait for a query started with an available-now trigger; failures are raised.
+
+    Rows that a watermark dropped as late are reported as a warning, because
+    a change log read out of arrival order would otherwise lose them silently.
+    """
     query.awaitTermination()
+    dropped = rows_dropped_by_watermark(query)
+    if dropped:
+        LOG.warning("%d rows arrived later than the watermark allows and were dropped by %s", dropped, query.name)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators or []:
+            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
+    return total
 
 
 def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:

@@ -207,3 +207,15 @@ def test_recurring_backup_publishes_one_full_backup_per_batch(spark, scratch, ro
     streams.recurring_backup(spark, f"{scratch}/incoming", location, files_per_batch=1)
     again = backups.read_manifests(spark, location).select("backup_name").distinct().count()
     assert again == 4
+
+
+def test_rows_older_than_the_watermark_are_counted(spark, scratch, rows):
+    watched = f"{scratch}/incoming"
+    late = [r[:6] + (r[6] - dt.timedelta(days=3),) + r[7:] for r in rows[:5]]
+    # Late rows are judged against the watermark of the batch before, so they come third.
+    write_files(watched, rows[5:], [20, len(rows) - 25])
+    write_files(watched, late, [5], first=2)
+    stream = changelog.read_change_stream(spark, watched, files_per_batch=1)
+    query = changelog.land_changes(stream, f"{scratch}/landed", f"{scratch}/cp")
+    changelog.run_to_end(query)
+    assert changelog.rows_dropped_by_watermark(query) == 5
