@@ -84,3 +84,72 @@ def schedule_drift(declared: DataFrame, servers: DataFrame, schedules: DataFrame
               .when(~F.col("suspend") & (status != "ACTIVE") & F.col("state").isNull(), F.lit("resume"))
               .otherwise(F.lit("ok")))
     return j.select("namespace", "cron_job", "server_id", "db", "label", "schedule_id", action.alias("action"))
+
+
+# ---------------------------------------------------------------- backup freshness
+
+# Hours between runs of the cron macros that backup schedules use.
+CRON_MACRO_HOURS = {"@yearly": 8760.0, "@annually": 8760.0, "@monthly": 720.0, "@weekly": 168.0,
+                    "@daily": 24.0, "@midnight": 24.0, "@hourly": 1.0}
+OVERDUE_FACTOR = 2.0
+FRESHNESS_COLUMNS = ("namespace", "cron_job", "target", "db", "interval", "period_hours", "object_name",
+                     "age_hours", "status")
+
+
+def cron_period_hours(interval) -> F.Column:
+    """Hours between runs of a cron expression in one of the common fixed-period forms, else NULL.
+
+    Macros (``@daily``); every N minutes (``*/N * * * *``); every minute; hourly at a
+    minute (``M * * * *``); every N hours (``M */N * * *``); daily (``M H * * *``);
+    weekly (``M H * * D``); monthly (``M H D * *``).
+    """
+    text = F.lower(F.trim(interval))
+    parts = F.split(text, r"\s+")
+    m, h, dom, mon, dow = (F.get(parts, i) for i in range(5))
+
+    def fixed(c):
+        return c.rlike(r"^[0-9]+$")
+
+    def every(c):
+        return F.regexp_extract(c, r"^\*/([0-9]+)$", 1)
+
+    star = F.lit("*")
+    rest_any = (dom == star) & (mon == star) & (dow == star)
+    macro = F.create_map(*[x for k, v in CRON_MACRO_HOURS.items() for x in (F.lit(k), F.lit(v))])[text]
+    five = (
+        F.when((every(m) != "") & (h == star) & rest_any, every(m).cast("double") / 60.0)
+        .when((m == star) & (h == star) & rest_any, F.lit(1.0 / 60.0))
+        .when(fixed(m) & (h == star) & rest_any, F.lit(1.0))
+        .when(fixed(m) & (every(h) != "") & rest_any, every(h).cast("double"))
+        .when(fixed(m) & fixed(h) & rest_any, F.lit(24.0))
+        .when(fixed(m) & fixed(h) & (dom == star) & (mon == star) & fixed(dow), F.lit(168.0))
+        .when(fixed(m) & fixed(h) & fixed(dom) & (mon == star) & (dow == star), F.lit(720.0))
+    )
+    return F.when(F.startswith(text, F.lit("@")), macro).when(F.size(parts) == 5, five)
+
+
+def overdue_backups(declared: DataFrame, latest: DataFrame, as_of: str) -> DataFrame:
+    """Per declared recurring backup: its period, its target's newest backup and whether it is overdue.
+
+    ``latest`` is the newest backup file per resolved target (``namespace,
+    target, db, object_name, modified``). Status, first match wins:
+    ``suspended``; ``unresolved`` (the target does not resolve); ``never`` (no
+    backup file); ``unknown_interval`` (no fixed period); ``overdue`` (older
+    than twice the period at ``as_of``); else ``ok``.
+    """
+    crons = newest_valid(declared, "BackupCronJob").select(
+        "namespace", F.col("name").alias("cron_job"), spec_str("backup_target").alias("target"),
+        spec_str("interval").alias("interval"), spec_flag("suspend").alias("suspend"))
+    j = crons.join(latest.withColumn("_resolved", F.lit(True)), ["namespace", "target"], "left")
+    period = cron_period_hours(F.col("interval"))
+    ref = F.unix_micros(F.to_utc_timestamp(F.lit(as_of), "UTC"))
+    age = (ref - F.unix_micros("modified")) / F.lit(3_600_000_000.0)
+    status = (F.when(F.col("suspend"), F.lit("suspended"))
+              .when(F.col("_resolved").isNull(), F.lit("unresolved"))
+              .when(F.col("object_name").isNull(), F.lit("never"))
+              .when(F.col("period_hours").isNull(), F.lit("unknown_interval"))
+              .when(age > F.lit(OVERDUE_FACTOR) * F.col("period_hours"), F.lit("overdue"))
+              .otherwise(F.lit("ok")))
+    return (j.withColumn("period_hours", period)
+            .select("namespace", "cron_job", "target", "db", "interval", "period_hours", "object_name",
+                    F.floor(age).cast("bigint").alias("age_hours"), status.alias("status")))

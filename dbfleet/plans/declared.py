@@ -247,7 +247,7 @@ known AS (
 SELECT location, object_name, db, size FROM parsed_files WHERE db NOT IN (SELECT db FROM known WHERE db IS NOT NULL)
 """
 
-LATEST_BACKUP_PER_TARGET_SQL = "WITH" + TARGETS_CTE + "," + BACKUP_FILES_CTE + """,
+LATEST_BACKUP_CTE = TARGETS_CTE + "," + BACKUP_FILES_CTE + """,
 backup_targets AS (
   SELECT namespace, target, db, regexp_replace(regexp_replace(uri, '\\?.*$', ''), '([^/])$', '\\1/') AS location
   FROM resolved_targets WHERE direction = 'backup' AND problem = ''
@@ -255,11 +255,60 @@ backup_targets AS (
 newest_files AS (
   SELECT location, db, arg_max(object_name, (modified, object_name)) AS object_name, max(modified) AS modified
   FROM parsed_files WHERE size > 0 GROUP BY ALL
+),
+latest AS (
+  SELECT t.namespace, t.target, t.db, f.object_name, f.modified,
+         CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(f.modified)) / 3600000000) AS BIGINT)
+           AS age_hours
+  FROM backup_targets t LEFT JOIN newest_files f USING (location, db)
+)"""
+
+LATEST_BACKUP_PER_TARGET_SQL = "WITH" + LATEST_BACKUP_CTE + "\nSELECT * FROM latest"
+
+# Declared recurring backups against the newest backup of their target: the cron period in hours and the status.
+OVERDUE_BACKUPS_SQL = "WITH" + LATEST_BACKUP_CTE + """,
+crons AS (
+  SELECT namespace, name AS cron_job, json_extract_string(spec, '$.backup_target') AS target,
+         json_extract_string(spec, '$.interval') AS interval,
+         coalesce(lower(json_extract_string(spec, '$.suspend')) = 'true', false) AS suspend
+  FROM valid WHERE kind = 'BackupCronJob'
+),
+parts AS (
+  SELECT *, lower(trim(interval)) AS txt, string_split_regex(lower(trim(interval)), '\\s+') AS p FROM crons
+),
+periods AS (
+  SELECT *,
+    CASE
+      WHEN starts_with(txt, '@') THEN CASE txt WHEN '@yearly' THEN 8760.0 WHEN '@annually' THEN 8760.0
+        WHEN '@monthly' THEN 720.0 WHEN '@weekly' THEN 168.0 WHEN '@daily' THEN 24.0 WHEN '@midnight' THEN 24.0
+        WHEN '@hourly' THEN 1.0 END
+      WHEN len(p) <> 5 THEN NULL
+      WHEN regexp_matches(p[1], '^\\*/[0-9]+$') AND p[2] = '*' AND p[3] = '*' AND p[4] = '*' AND p[5] = '*'
+        THEN CAST(p[1][3:] AS DOUBLE) / 60.0
+      WHEN p[1] = '*' AND p[2] = '*' AND p[3] = '*' AND p[4] = '*' AND p[5] = '*' THEN 1.0 / 60.0
+      WHEN regexp_matches(p[1], '^[0-9]+$') AND p[2] = '*' AND p[3] = '*' AND p[4] = '*' AND p[5] = '*' THEN 1.0
+      WHEN regexp_matches(p[1], '^[0-9]+$') AND regexp_matches(p[2], '^\\*/[0-9]+$') AND p[3] = '*' AND p[4] = '*'
+           AND p[5] = '*' THEN CAST(p[2][3:] AS DOUBLE)
+      WHEN regexp_matches(p[1], '^[0-9]+$') AND regexp_matches(p[2], '^[0-9]+$') AND p[3] = '*' AND p[4] = '*'
+           AND p[5] = '*' THEN 24.0
+      WHEN regexp_matches(p[1], '^[0-9]+$') AND regexp_matches(p[2], '^[0-9]+$') AND p[3] = '*' AND p[4] = '*'
+           AND regexp_matches(p[5], '^[0-9]+$') THEN 168.0
+      WHEN regexp_matches(p[1], '^[0-9]+$') AND regexp_matches(p[2], '^[0-9]+$')
+           AND regexp_matches(p[3], '^[0-9]+$') AND p[4] = '*' AND p[5] = '*' THEN 720.0
+    END AS period_hours
+  FROM parts
 )
-SELECT t.namespace, t.target, t.db, f.object_name, f.modified,
-       CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(f.modified)) / 3600000000) AS BIGINT)
-         AS age_hours
-FROM backup_targets t LEFT JOIN newest_files f USING (location, db)
+SELECT c.namespace, c.cron_job, c.target, l.db, c.interval, c.period_hours, l.object_name,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(l.modified)) / 3600000000.0) AS BIGINT)
+         AS age_hours,
+       CASE WHEN c.suspend THEN 'suspended'
+            WHEN l.target IS NULL THEN 'unresolved'
+            WHEN l.object_name IS NULL THEN 'never'
+            WHEN c.period_hours IS NULL THEN 'unknown_interval'
+            WHEN (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(l.modified)) / 3600000000.0
+                 > 2.0 * c.period_hours THEN 'overdue'
+            ELSE 'ok' END AS status
+FROM periods c LEFT JOIN latest l ON l.namespace = c.namespace AND l.target = c.target
 """
 
 SCHEDULE_COVERAGE_SQL = "WITH" + LIST_OBJECTS_CTE + """,
@@ -362,3 +411,11 @@ def schedule_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return schedules.schedule_drift(t.declared_resources, t.fleet_servers, t.schedule_records)
 
+
+
+def overdue_backups(spark: SparkSession, tables_dir: str, as_of: str = listings.AGE_REFERENCE) -> DataFrame:
+    """Recurring backups whose target has no backup newer than twice the schedule's period."""
+    t = Tables(spark, tables_dir)
+    latest = listings.latest_backup_per_target(ops.resolve_targets(t.declared_resources, t.fleet_servers),
+                                               t.backup_files)
+    return schedules.overdue_backups(t.declared_resources, latest, as_of)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dbfleet.plans import declared as d
 
@@ -26,6 +27,8 @@ CASES = [
     (d.schedule_coverage, d.SCHEDULE_COVERAGE_SQL, ["server_id", "db"]),
     (d.schedule_drift, d.SCHEDULE_DRIFT_SQL,
      ["namespace", "cron_job", "server_id", "db", "label", "schedule_id", "action"]),
+    (d.overdue_backups, d.OVERDUE_BACKUPS_SQL,
+     ["namespace", "cron_job", "target", "db", "interval", "period_hours", "object_name", "age_hours", "status"]),
 ]
 
 
@@ -34,3 +37,15 @@ CASES = [
 def test_matches_sql(spark, request, same_rows, job, sql, cols, which):
     folder = request.getfixturevalue(which)
     same_rows(job(spark, folder), folder, sql, cols)
+
+
+def test_cron_periods(spark):
+    from dbfleet.operators.schedules import cron_period_hours
+
+    cases = {"@daily": 24.0, " @Hourly ": 1.0, "@weekly": 168.0, "*/30 * * * *": 0.5, "* * * * *": 1 / 60,
+             "15 * * * *": 1.0, "0 */6 * * *": 6.0, "0 3 * * *": 24.0, "0 3 * * 1": 168.0, "0 3 1 * *": 720.0,
+             "0 3 1 1 *": None, "0 3,15 * * *": None, "@reboot": None, "nonsense": None, "": None}
+    df = spark.createDataFrame([(k,) for k in cases], "interval string")
+    got = {r.interval: r.h for r in df.select("interval", cron_period_hours(F.col("interval")).alias("h")).collect()}
+    for k, v in cases.items():
+        assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9, (k, got[k], v)

@@ -1,4 +1,4 @@
-"""Schedule drift on made-up declared schedules and observed schedules: every action once."""
+"""Schedule drift and backup freshness on made-up schedules: every action and status once."""
 
 from __future__ import annotations
 
@@ -34,6 +34,20 @@ for i, name in enumerate(["ok", "recreate", "pause", "resume", "create", "invali
     ]
 DECLARED += [res(90, "CockroachDBBackupCronJob", "cron-dangling", {"backup_target": "t-none"}),
              res(91, "CockroachDBBackupCronJob", "cron-broken", "{not json")]
+# Made-up recurring backups and the backup files listed at the store.
+DECLARED += [res(100, "BackupCronJob", "bc-ok", {"backup_target": "t-ok", "interval": "@daily"}),
+             res(101, "BackupCronJob", "bc-old", {"backup_target": "t-recreate", "interval": "0 */6 * * *"}),
+             res(102, "BackupCronJob", "bc-odd", {"backup_target": "t-pause", "interval": "0 3,15 * * *"}),
+             res(103, "BackupCronJob", "bc-never", {"backup_target": "t-resume", "interval": "@hourly"}),
+             res(104, "BackupCronJob", "bc-susp", {"backup_target": "t-ok", "interval": "@daily", "suspend": True}),
+             res(105, "BackupCronJob", "bc-dangling", {"backup_target": "t-none", "interval": "@daily"})]
+FILES = [("s3://bk/", "ok_202612311200.dump", dt.datetime(2026, 12, 31, 12, tzinfo=UTC), 10),
+         ("s3://bk/", "ok_202612311300.dump", dt.datetime(2026, 12, 31, 13, tzinfo=UTC), 0),
+         ("s3://bk/", "recreate_202612300000.dump", dt.datetime(2026, 12, 30, tzinfo=UTC), 10),
+         ("s3://bk/", "pause_202612311500.sql", dt.datetime(2026, 12, 31, 15, tzinfo=UTC), 10),
+         ("s3://bk/", "resume.tmp", dt.datetime(2026, 12, 31, 15, tzinfo=UTC), 10)]
+OVERDUE = {"bc-ok": ("ok", 12), "bc-old": ("overdue", 48), "bc-odd": ("unknown_interval", 9),
+           "bc-never": ("never", None), "bc-susp": ("suspended", 12), "bc-dangling": ("unresolved", None)}
 
 
 def statement(db, uri="s3://bk?AUTH=implicit"):
@@ -78,6 +92,10 @@ def folder(tmp_path_factory):
         ("schedule_status", pa.string()), ("state", pa.string()), ("recurrence", pa.string()),
         ("command", pa.string()), ("created", TS), ("next_run", TS), ("exported_at", TS)])),
         f"{f}/schedule_records.parquet")
+    pq.write_table(pa.Table.from_pylist(
+        [dict(zip(("location", "object_name", "modified", "size"), r), etag=None) for r in FILES],
+        schema=pa.schema([("location", pa.string()), ("object_name", pa.string()), ("modified", TS),
+                          ("size", pa.int64()), ("etag", pa.string())])), f"{f}/backup_files.parquet")
     return f
 
 
@@ -88,3 +106,9 @@ def test_every_action(spark, folder):
 
 def test_matches_sql(spark, folder, same_rows):
     same_rows(d.schedule_drift(spark, folder), folder, d.SCHEDULE_DRIFT_SQL)
+
+
+def test_overdue_backup_statuses(spark, folder, same_rows):
+    got = {r.cron_job: (r.status, r.age_hours) for r in d.overdue_backups(spark, folder).collect()}
+    assert got == OVERDUE
+    same_rows(d.overdue_backups(spark, folder), folder, d.OVERDUE_BACKUPS_SQL)
