@@ -6,12 +6,17 @@ every INSERT line is parsed where it lies. Nothing is executed.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import sqltext as Q
+from ..functions.checksum import row_hash
 from ..functions.engines import MYSQL, normalized_engine
 from ..functions.text import quote_ident
+from ..sources import backups, fs
 from .catalog import Checked
 
 PEOPLE_COLUMNS = (("id", "bigint"), ("name", "string"), ("note", "string"))
@@ -109,3 +114,78 @@ def backup_schema_ddl(objects: DataFrame, servers: DataFrame) -> DataFrame:
     ddl = F.concat(F.lit("CREATE TABLE "), qualified, F.lit(" ("), F.array_join(col_text, ", "), F.lit(");"))
     return t.select("server_id", "db", schema_name.alias("schema_name"), F.col("name").alias("table_name"),
                     F.when(F.col("columns").isNull(), F.lit(0)).otherwise(F.size("columns")).cast("int").alias("n_columns"), ddl.alias("ddl"))
+
+
+# ---------------------------------------------------------------- dumps as backups
+
+DUMP_TABLES = {"people": PEOPLE_COLUMNS, "payments": PAYMENTS_COLUMNS}
+DUMP_SCHEMA_NAME = "public"
+
+
+def dump_backup_names(lines: DataFrame) -> DataFrame:
+    """``file_name, db, created_at, backup_name`` of every complete dump file that holds data.
+
+    The backup is named like the file (``<db>_<yyyyMMddHHmm>``); when two files
+    share that name (the same database dumped into two buckets in one minute),
+    each name gets a short hash of its path so neither overwrites the other.
+    """
+    inv = dump_file_inventory(lines).filter(
+        F.col("complete") & ~F.col("structure_only") & F.col("dumped_at").isNotNull() & (F.col("db") != ""))
+    base = F.regexp_replace(F.regexp_extract("file_name", r"([^/]*)$", 1), r"\.[^.]*$", "")
+    named = inv.select("file_name", "db", F.col("dumped_at").alias("created_at"), base.alias("backup_name"))
+    shared = named.groupBy("backup_name").agg(F.count(F.lit(1)).alias("_n"))
+    return named.join(shared, "backup_name").select(
+        "file_name", "db", "created_at",
+        F.when(F.col("_n") > 1, F.concat("backup_name", F.lit("_"), F.substring(F.sha2("file_name", 256), 1, 8)))
+        .otherwise(F.col("backup_name")).alias("backup_name"))
+
+
+def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, tables: dict | None = None) -> DataFrame:
+    """Write each complete data dump as a finished backup at ``location``; returns the manifests.
+
+    Every table is parsed and written once for all dumps together, partitioned
+    by backup, and counted and checksummed per backup in one aggregation. The
+    manifests are written in one job too. Only then are the staged folders
+    moved into place, per backup data first and manifest last, and the
+    manifest's commit marker written. Dumps whose backup already exists are
+    skipped, so a rerun only adds new ones. ``staging`` is a new folder for
+    this run on the same file system as ``location``.
+    """
+    tables = tables or DUMP_TABLES
+    names = [r.asDict() for r in dump_backup_names(lines).collect()]
+    todo = [r for r in names if not backups.is_finished(spark, location, r["backup_name"])]
+    report_schema = T.StructType([backups.MANIFEST_SCHEMA[c] for c in backups.REPORT_COLUMNS])
+    if not todo:
+        return spark.createDataFrame([], report_schema)
+    ids = spark.createDataFrame([(r["file_name"], i) for i, r in enumerate(todo)], "file_name string, _bid int")
+    todo_lines = lines.join(ids.select("file_name"), "file_name", "left_semi")
+    entries = []
+    for table, columns in sorted(tables.items()):
+        cols = [c for c, _ in columns]
+        rows = load_table(todo_lines, table, columns).rows.join(ids, "file_name").select("_bid", *cols)
+        out = f"{staging}/{table}"
+        (rows.repartitionByRange("_bid", cols[0]).write.partitionBy("_bid").option("compression", "zstd")
+         .parquet(out))
+        staged = spark.read.parquet(out)
+        data = staged.select(*cols)
+        stats = staged.groupBy("_bid").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum(row_hash(data).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("c"))
+        rel = backups.data_rel_path(DUMP_SCHEMA_NAME, table)
+        for st in stats.collect():
+            r = todo[st["_bid"]]
+            entries.append((st["_bid"], out, {
+                "backup_name": r["backup_name"], "db": r["db"], "schema_name": DUMP_SCHEMA_NAME,
+                "table_name": table, "data_path": rel, "schema_json": data.schema.json(), "row_count": int(st["n"]),
+                "n_columns": len(cols), "checksum": decimal.Decimal(int(st["c"])), "created_at": r["created_at"]}))
+    fields = backups.MANIFEST_SCHEMA.fieldNames()
+    manifests = spark.createDataFrame([tuple(e[f] for f in fields) + (bid,) for bid, _, e in entries],
+                                      T.StructType(backups.MANIFEST_SCHEMA.fields + [T.StructField("_bid", T.IntegerType())]))
+    manifests.write.partitionBy("_bid").json(f"{staging}/manifests")
+    for bid, out, e in entries:
+        fs.move(spark, f"{out}/_bid={bid}", f"{backups.backup_dir(location, e['backup_name'])}/{e['data_path']}")
+    for bid in sorted({bid for bid, _, _ in entries}):
+        name = todo[bid]["backup_name"]
+        fs.move(spark, f"{staging}/manifests/_bid={bid}", backups.manifest_dir(location, name))
+        fs.write_text(spark, f"{backups.manifest_dir(location, name)}/_SUCCESS", "")
+    return spark.createDataFrame([tuple(e[c] for c in backups.REPORT_COLUMNS) for _, _, e in entries], report_schema)

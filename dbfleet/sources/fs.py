@@ -96,3 +96,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
     p = _path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder this run wrote itself (a staged table) to its final place."""
+    fs = _fs(spark, src)
+    target = _path(spark, dst)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_path(spark, src), target):
+        raise OSError(f"could not move {src} to {dst}")

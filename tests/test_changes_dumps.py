@@ -85,3 +85,33 @@ def test_approx_distinct_keys_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v and got[k] > 0
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_dumps_become_backups_that_verify_and_round_trip(spark, request, scratch, which):
+    from dbfleet.operators import movement
+    from dbfleet.sources.database import FolderDatabase
+
+    folder = request.getfixturevalue(which)
+    lines = spark.read.parquet(f"{folder}/dump_lines.parquet")
+    location = f"{scratch}/backups"
+    report = sqldump.dumps_to_backups(spark, lines, location, f"{scratch}/staging").collect()
+    names = {r.file_name: r.backup_name for r in sqldump.dump_backup_names(lines).collect()}
+    assert names and len(set(names.values())) == len(names)
+    for table, columns in sqldump.DUMP_TABLES.items():
+        parsed = sqldump.load_table(lines, table, columns).rows
+        want = Counter()
+        for r in parsed.select("file_name").collect():
+            if r.file_name in names:
+                want[names[r.file_name]] += 1
+        got = {r.backup_name: r.row_count for r in report if r.table_name == table}
+        assert got == dict(want)
+    for name in {r.backup_name for r in report}:
+        assert {r.status for r in movement.verify_backup(spark, location, name).collect()} == {"ok"}
+    file_name, name = sorted(names.items())[0]
+    movement.restore_database(spark, location, FolderDatabase(f"{scratch}/target"), name=name)
+    restored = FolderDatabase(f"{scratch}/target").read(spark, "public", "people")
+    parsed = sqldump.load_table(lines.filter(F.col("file_name") == file_name), "people",
+                                sqldump.PEOPLE_COLUMNS).rows.drop("file_name")
+    assert Counter(map(tuple, restored.collect())) == Counter(map(tuple, parsed.collect()))
+    assert sqldump.dumps_to_backups(spark, lines, location, f"{scratch}/staging-again").count() == 0
