@@ -55,8 +55,8 @@ def layered_depths(edges: DataFrame, group: str = "namespace") -> DataFrame:
 
     Nodes are peeled in topological layers (a node's depth is fixed once all of
     its predecessors have one). Nodes that never peel lie on or after a cycle;
-    for those, a closure over just that remainder decides who is on a cycle.
-    Their depth is unbounded, so it is NULL.
+    :func:`cycle_nodes` decides which of them are on one. Their depth is
+    unbounded, so it is NULL.
     """
     e = edges.select(group, "src", "dst").distinct()
     nodes = e.select(group, F.col("src").alias("node")).union(e.select(group, F.col("dst").alias("node"))).distinct()
@@ -77,10 +77,65 @@ def layered_depths(edges: DataFrame, group: str = "namespace") -> DataFrame:
     rest = nodes.join(done.select(group, "node"), [group, "node"], "left_anti")
     rest_edges = (e.join(rest.select(group, F.col("node").alias("src")), [group, "src"], "left_semi")
                   .join(rest.select(group, F.col("node").alias("dst")), [group, "dst"], "left_semi"))
-    closure = transitive_closure(rest_edges, [group], ["src"], ["dst"])
-    cyclic = closure.filter(F.col("src") == F.col("dst")).select(group, F.col("src").alias("node")).distinct()
+    cyclic = cycle_nodes(rest_edges, group)
     tail = (rest.join(cyclic.withColumn("in_cycle", F.lit(True)), [group, "node"], "left")
             .select(group, "node", F.lit(None).cast("int").alias("depth"),
                     F.coalesce("in_cycle", F.lit(False)).alias("in_cycle")))
     return (done.select(group, "node", F.col("depth").cast("int").alias("depth"), F.lit(False).alias("in_cycle"))
             .unionByName(tail))
+
+
+def _min_labels(nodes: DataFrame, edges: DataFrame, group: str) -> DataFrame:
+    """``group, node, label``: the smallest node that reaches each node (itself included)."""
+    lab = _cut(nodes.select(group, "node", F.col("node").alias("label")))
+    while True:
+        incoming = (edges.join(lab.select(group, F.col("node").alias("src"), F.col("label").alias("_l")),
+                               [group, "src"])
+                    .groupBy(group, F.col("dst").alias("node")).agg(F.min("_l").alias("_m")))
+        new = _cut(lab.join(incoming, [group, "node"], "left").select(
+            group, "node", F.least("label", F.coalesce("_m", "label")).alias("label")))
+        if new.join(lab, [group, "node", "label"], "left_anti").isEmpty():
+            return new
+        lab = new
+
+
+def cycle_nodes(edges: DataFrame, group: str) -> DataFrame:
+    """``group, node`` of every node on a directed cycle, without listing reachable pairs.
+
+    Strongly connected components are peeled by min-label propagation: each
+    node takes the smallest node that reaches it as its label; a label's own
+    node is a root, and the nodes of the same label that reach the root
+    (found by walking edges backwards inside the label) form the root's
+    component. Those components leave the graph and the rest repeats. A node
+    is on a cycle when its component has more than one node or a self-loop.
+    Every round is a few joins whose results are checkpointed.
+    """
+    e = _cut(edges.select(group, "src", "dst").distinct())
+    loops = e.filter(F.col("src") == F.col("dst")).select(group, F.col("src").alias("node"))
+    rest = _cut(e.select(group, F.col("src").alias("node")).union(e.select(group, F.col("dst").alias("node")))
+                .distinct())
+    found = loops
+    while not rest.isEmpty():
+        lab = _min_labels(rest, e, group)
+        same = (e.join(lab.select(group, F.col("node").alias("src"), F.col("label").alias("_ls")), [group, "src"])
+                .join(lab.select(group, F.col("node").alias("dst"), F.col("label").alias("_ld")), [group, "dst"])
+                .filter(F.col("_ls") == F.col("_ld"))
+                .select(group, "src", "dst", F.col("_ls").alias("label")))
+        same = _cut(same)
+        marked = _cut(lab.filter(F.col("node") == F.col("label")))
+        frontier = marked
+        while True:
+            step = (same.join(frontier.select(group, F.col("node").alias("dst"), "label"), [group, "dst", "label"])
+                    .select(group, F.col("src").alias("node"), "label").distinct()
+                    .join(marked.select(group, "node"), [group, "node"], "left_anti"))
+            step = _cut(step)
+            if step.isEmpty():
+                break
+            marked = _cut(marked.unionByName(step))
+            frontier = step
+        sizes = marked.groupBy(group, "label").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+        found = found.unionByName(marked.join(sizes, [group, "label"]).select(group, "node"))
+        rest = _cut(rest.join(marked.select(group, "node"), [group, "node"], "left_anti"))
+        e = _cut(e.join(rest.select(group, F.col("node").alias("src")), [group, "src"], "left_semi")
+                 .join(rest.select(group, F.col("node").alias("dst")), [group, "dst"], "left_semi"))
+    return found.distinct()

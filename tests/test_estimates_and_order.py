@@ -88,12 +88,18 @@ def test_layered_depths_on_made_up_graph(spark):
     edges = [("a", "s", "x"), ("a", "s", "y"), ("a", "x", "t"), ("a", "y", "t"), ("a", "t", "u"),
              ("a", "s", "u"), ("b", "1", "2"), ("b", "2", "3"), ("b", "3", "4"), ("b", "4", "5"),
              ("c", "loop", "loop"), ("c", "p", "loop"), ("d", "k", "l"), ("d", "l", "m"), ("d", "m", "k"),
-             ("d", "m", "tail"), ("d", "tail", "end"), ("d", "start", "k"), ("e", "x", "y"), ("a", "s", "x")]
+             ("d", "m", "tail"), ("d", "tail", "end"), ("d", "start", "k"), ("e", "x", "y"), ("a", "s", "x"),
+             # two cycles joined by a path whose middle node is on no cycle, and a component with chords
+             ("f", "a", "b"), ("f", "b", "a"), ("f", "b", "c"), ("f", "c", "d"), ("f", "d", "e"), ("f", "e", "d"),
+             ("g", "1", "2"), ("g", "2", "3"), ("g", "3", "4"), ("g", "4", "1"), ("g", "1", "3"), ("g", "4", "2"),
+             ("g", "0", "4"), ("g", "3", "9")]
     df = spark.createDataFrame(edges, "namespace string, src string, dst string")
     got = {((r.namespace, r.node)): (r.depth, r.in_cycle) for r in graph.layered_depths(df).collect()}
     assert got == brute_depths(edges)
     assert got[("a", "t")] == (2, False) and got[("a", "u")] == (3, False)
     assert got[("c", "loop")] == (None, True) and got[("d", "tail")] == (None, False)
+    assert got[("f", "c")] == (None, False) and got[("f", "d")] == (None, True)
+    assert got[("g", "0")] == (0, False) and got[("g", "9")] == (None, False)
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd", "sf001"])
