@@ -1,15 +1,17 @@
 """Order-independent row checksums for verifying copies of a table.
 
-A table's checksum is the sum of one 64-bit hash per row, taken in
+A table's checksum is the sum of one 64-bit hash per row, reported as
 ``DECIMAL(38,0)`` so it cannot overflow. A sum ignores row order and task
 boundaries, so it can be computed in the same pass that writes the data and
 compared across copies without sorting. Each column contributes its value and
-an is-NULL flag, because the hash skips NULL inputs and ``('a', NULL)`` would
-otherwise hash like ``(NULL, 'a')``.
+an is-NULL flag (one array of flags per row), because the hash skips NULL
+inputs and ``('a', NULL)`` would otherwise hash like ``(NULL, 'a')``.
 """
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -22,14 +24,30 @@ def row_hash(df: DataFrame) -> Column:
         if isinstance(field.dataType, MapType):
             c = F.to_json(F.map_entries(c))
         parts.append(c)
-    flags = F.concat_ws("", *[F.when(F.col(f"`{f.name}`").isNull(), F.lit("1")).otherwise(F.lit("0"))
-                              for f in df.schema.fields]) if parts else F.lit("")
+    flags = F.array(*[F.col(f"`{f.name}`").isNull() for f in df.schema.fields]) if parts else F.lit("")
     return F.xxhash64(flags, *parts)
 
 
+def hash_sum(h: Column) -> Column:
+    """Aggregate: the exact sum of 64-bit hashes as ``DECIMAL(38,0)``; 0 when there are none.
+
+    The hash is cut into four 16-bit parts (the top one signed) and each part
+    is summed as a long, which cannot overflow below 2^47 rows; the four sums
+    are combined in decimal once at the end instead of adding every row in
+    decimal arithmetic.
+    """
+    pieces = [F.shiftright(h, 48), F.shiftright(h, 32).bitwiseAND(0xFFFF),
+              F.shiftright(h, 16).bitwiseAND(0xFFFF), h.bitwiseAND(0xFFFF)]
+    total = None
+    for k, piece in zip((48, 32, 16, 0), pieces):
+        part = F.coalesce(F.sum(piece), F.lit(0)).cast("decimal(38,0)") * F.lit(decimal.Decimal(1 << k))
+        total = part if total is None else total + part
+    return total.cast("decimal(38,0)")
+
+
 def checksum(df: DataFrame) -> Column:
     """Aggregate: the table's checksum; 0 for an empty table."""
-    return F.coalesce(F.sum(row_hash(df).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
+    return hash_sum(row_hash(df))
 
 
 def count_and_checksum(df: DataFrame) -> tuple[int, int]:

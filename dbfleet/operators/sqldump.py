@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import sqltext as Q
-from ..functions.checksum import row_hash
+from ..functions.checksum import hash_sum, row_hash
 from ..functions.engines import MYSQL, normalized_engine
 from ..functions.text import quote_ident
 from ..sources import backups, fs
@@ -170,7 +170,7 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
         data = staged.select(*cols)
         stats = staged.groupBy("_bid").agg(
             F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(row_hash(data).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("c"))
+            hash_sum(row_hash(data)).alias("c"))
         rel = backups.data_rel_path(DUMP_SCHEMA_NAME, table)
         for st in stats.collect():
             r = todo[st["_bid"]]
