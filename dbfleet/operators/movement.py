@@ -8,9 +8,13 @@ jobs so that a database of many small tables still fills the cluster.
 Consistency rules:
 
 - A backup's manifest is written last; without it the backup does not exist.
-- A restore or copy stages every table, checks each staged table's count and
-  checksum, and only then publishes all tables with one pointer write. If any
-  table fails, the target is unchanged.
+- A restore or copy stages every table, checks each staged table, and only
+  then publishes all tables with one pointer write. If any table fails, the
+  target is unchanged. The check compares the count and checksum observed on
+  the rows in the same pass that writes them with the expected ones, and the
+  committed row count (read from Parquet footers, without scanning data) with
+  the written one. ``verify_backup`` re-reads whole tables when stored data
+  itself must be re-checked.
 - A finished backup is never overwritten.
 """
 
@@ -88,8 +92,9 @@ def write_observed(df: DataFrame, path: str, mode: str = "overwrite") -> tuple[i
     return int(m["n"]), int(m["c"])
 
 
-def _read_back(spark: SparkSession, path: str, schema: T.StructType) -> tuple[int, int]:
-    return count_and_checksum(spark.read.schema(schema).parquet(path))
+def _committed_rows(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Rows in the committed files of a written table; Parquet answers from its footers."""
+    return spark.read.schema(schema).parquet(path).count()
 
 
 # ---------------------------------------------------------------- scan
@@ -201,16 +206,16 @@ def _stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[
         path = f"{target.path}/{rel}"
         written = write_observed(df, path)
         want = expected if expected is not None else written
-        found = _read_back(spark, path, df.schema)
-        return (schema, table, rel, want, found)
+        found = (_committed_rows(spark, path, df.schema), written[1])
+        return (schema, table, rel, want, written, found)
 
     staged = _parallel(stage, items, parallel)
-    bad = [(s, t, want, found) for s, t, _, want, found in staged if want != found]
+    bad = [(s, t) for s, t, _, want, written, found in staged if not want == written == found]
     if bad:
         fs.delete_own(spark, f"{target.path}/{run}")
-        raise VerificationFailed(f"staged tables do not match their source: {[(s, t) for s, t, *_ in bad]}")
-    target.publish(spark, {(s, t): rel for s, t, rel, _, _ in staged}, origin=origin)
-    return {(s, t): found[0] for s, t, _, _, found in staged}
+        raise VerificationFailed(f"staged tables do not match their source: {bad}")
+    target.publish(spark, {(s, t): rel for s, t, rel, *_ in staged}, origin=origin)
+    return {(s, t): found[0] for s, t, _, _, _, found in staged}
 
 
 def restore_database(spark: SparkSession, location: str, target: FolderDatabase, name: str | None = None,
@@ -252,11 +257,12 @@ def transfer_backup(spark: SparkSession, src: str, dst: str, name: str | None =
     def one(r):
         df = read_backup_table(spark, src, r)
         path = f"{backup_dir(dst, chosen)}/{r['data_path']}"
-        write_observed(df, path)
-        return r, _read_back(spark, path, df.schema)
+        written = write_observed(df, path)
+        return r, written, _committed_rows(spark, path, df.schema)
 
     results = _parallel(one, rows, parallel)
-    bad = [r["table_name"] for r, found in results if found != (r["row_count"], int(r["checksum"]))]
+    bad = [r["table_name"] for r, written, committed in results
+           if not written == (r["row_count"], int(r["checksum"])) or committed != written[0]]
     if bad:
         raise VerificationFailed(f"tables differ after transfer: {bad}")
     write_manifest(spark, dst, chosen, rows)

@@ -88,6 +88,25 @@ def test_failed_restore_leaves_target_unchanged(spark, scratch):
     assert fs.read_text(spark, f"{target.path}/_current.json") == before
 
 
+def test_restore_rejects_changed_content_with_the_same_count(spark, scratch):
+    tables = odd_tables(spark)
+    loc = f"{scratch}/loc"
+    manifest = ops.backup_database(spark, tables, loc, "app", AT1)
+    name = manifest.first().backup_name
+    tags_dir = f"{backup_dir(loc, name)}/{data_rel_path('public', 'tags')}"
+    original = spark.read.parquet(tags_dir)
+    n = original.count()
+    # same number of rows, one value changed: only the checksum can tell
+    changed = original.withColumn("id", F.when(F.col("id") == original.agg(F.min("id")).first()[0],
+                                               F.col("id") + 1000).otherwise(F.col("id")))
+    changed.write.parquet(f"{scratch}/tags-changed")
+    fs.delete_own(spark, tags_dir)
+    spark.read.parquet(f"{scratch}/tags-changed").write.parquet(tags_dir)
+    assert spark.read.parquet(tags_dir).count() == n
+    with pytest.raises(VerificationFailed):
+        ops.restore_database(spark, loc, FolderDatabase(f"{scratch}/target"))
+
+
 def test_copy_twice_gives_same_target(spark, scratch, sf0001):
     target = FolderDatabase(f"{scratch}/copy")
     first = ops.copy_database(spark, plans.source_database(sf0001), target)
