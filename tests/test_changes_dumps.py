@@ -115,3 +115,25 @@ def test_dumps_become_backups_that_verify_and_round_trip(spark, request, scratch
                                 sqldump.PEOPLE_COLUMNS).rows.drop("file_name")
     assert Counter(map(tuple, restored.collect())) == Counter(map(tuple, parsed.collect()))
     assert sqldump.dumps_to_backups(spark, lines, location, f"{scratch}/staging-again").count() == 0
+
+
+def test_arrival_delay_quantiles_within_rank_error(spark, sf001):
+    import bisect
+    from collections import defaultdict
+
+    rows = spark.read.parquet(f"{sf001}/row_changes.parquet")
+    clean = ops.clean_changes(rows).select(
+        "source_db", "table_name", F.date_trunc("hour", "arrival_ts").alias("h"),
+        ((F.unix_micros("arrival_ts") - F.unix_micros("commit_ts")) / 1e6).alias("d")).collect()
+    exact = defaultdict(list)
+    for r in clean:
+        exact[(r.source_db, r.table_name, r.h)].append(r.d)
+    got = c.change_log_lag(spark, sf001).collect()
+    assert {(r.source_db, r.table_name, r.arrival_hour) for r in got} == set(exact)
+    for r in got:
+        ds = sorted(exact[(r.source_db, r.table_name, r.arrival_hour)])
+        n = len(ds)
+        assert r.n_changes == n and abs(r.max_delay_seconds - ds[-1]) < 1e-6
+        for q, v in ((0.5, r.p50_delay_seconds), (0.99, r.p99_delay_seconds)):
+            lo, hi = bisect.bisect_left(ds, v - 1e-9), bisect.bisect_right(ds, v + 1e-9)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
