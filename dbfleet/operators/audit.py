@@ -38,7 +38,11 @@ def observed_for_drift(observed: DataFrame, coverage: DataFrame) -> DataFrame:
 
 
 def grant_drift(desired: DataFrame, observed: DataFrame) -> DataFrame:
-    """``keep``, ``grant`` or ``revoke`` per grant within each engine's reach."""
+    """``keep``, ``grant`` or ``revoke`` per grant within each engine's reach.
+
+    Both sides are read several times (reach, wanted and held rows), so pass
+    stored tables; the audit jobs checkpoint them first.
+    """
     d = desired.select(*GRANT_KEY, "engine")
     pg_scopes = d.filter(F.col("engine").isin(*PG_FAMILY)).select(*SCOPE_KEY).distinct()
     my_users = d.filter(F.col("engine") == MYSQL).select("server_id", "grantee").distinct()

@@ -265,3 +265,29 @@ def test_offboarding_lists_steps_in_order(spark, fleet):
     assert (3, "REVOKE default_table", "app", "owner") in rows
     assert (3, "REVOKE all_tables", "app", "public") in rows
     assert rows[-1] == (4, 'DROP USER "gone";', "", "")
+
+
+@pytest.mark.parametrize("which", ["made_up", "sf0001", "odd"])
+def test_applying_the_drift_leaves_no_drift(spark, request, fleet, which):
+    from pyspark.sql import functions as F
+
+    from dbfleet.operators import audit, specs
+    from dbfleet.sources.tables import Tables
+
+    from dbfleet import session
+
+    folder = fleet if which == "made_up" else request.getfixturevalue(which)
+    t = Tables(spark, folder)
+    session.ensure_checkpoint_dir(spark)
+    # each side is stored once, as the audit jobs do, so the plans below stay small
+    desired = specs.desired_grants(t.declared_resources, t.fleet_servers).rows.checkpoint()
+    observed = audit.observed_grants(t.grant_rows, t.acl_strings, t.mysql_grant_lines, t.fleet_servers,
+                                     t.catalog_objects).checkpoint()
+    drift = audit.grant_drift(desired, observed).checkpoint()
+    key = list(audit.GRANT_KEY)
+    revoked = drift.filter(F.col("action") == "revoke").select(*key)
+    granted = drift.filter(F.col("action") == "grant").select(*key, "engine")
+    after = observed.join(revoked, key, "left_anti").unionByName(granted)
+    again = audit.grant_drift(desired, after)
+    assert again.filter(F.col("action").isin("grant", "revoke")).count() == 0
+    assert again.filter(F.col("action") == "keep").count() == drift.filter(F.col("action") != "revoke").count()
