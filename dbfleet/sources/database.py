@@ -33,6 +33,8 @@ JDBC_ENGINES = {
     "derby": ("jdbc:derby:", "org.apache.derby.jdbc.EmbeddedDriver"),
 }
 FOLDER_ENGINES = ("parquet",)
+# Column types a JDBC read can be split on by value ranges.
+INTEGER_TYPES = ("smallint", "integer", "int", "bigint", "tinyint", "mediumint", "int2", "int4", "int8")
 
 
 class UnknownEngine(ValueError):
@@ -144,10 +146,40 @@ class JdbcDatabase:
         return sorted((r[0], r[1]) for r in self.query(spark, sql).collect())
 
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
+        """All rows of a table, read in parallel ranges of its split column.
+
+        The split column is the configured one, else the table's primary key
+        when that is a single integer column; only without either is the table
+        read by one task.
+        """
         qualified = f'"{schema}"."{table}"' if self.engine != "mysql" else f"`{schema}`.`{table}`"
-        split = self.split_columns.get((schema, table))
+        split = self.split_columns.get((schema, table)) or self.integer_primary_key(spark, schema, table)
         return self.query(spark, f"SELECT * FROM {qualified}", split=split)
 
+    def integer_primary_key(self, spark: SparkSession, schema: str, table: str) -> str | None:
+        """The table's primary key column when it is one integer column, from information_schema."""
+        if self.engine == "derby":
+            return None
+
+        def lit(x: str) -> str:
+            return "'" + x.replace("'", "''") + "'"
+
+        sql = ("SELECT kcu.column_name AS c, lower(col.data_type) AS t "
+               "FROM information_schema.table_constraints tc "
+               "JOIN information_schema.key_column_usage kcu ON kcu.constraint_name = tc.constraint_name "
+               "AND kcu.table_schema = tc.table_schema AND kcu.table_name = tc.table_name "
+               "JOIN information_schema.columns col ON col.table_schema = kcu.table_schema "
+               "AND col.table_name = kcu.table_name AND col.column_name = kcu.column_name "
+               f"WHERE tc.constraint_type = 'PRIMARY KEY' AND tc.table_schema = {lit(schema)} "
+               f"AND tc.table_name = {lit(table)}")
+        try:
+            rows = self.query(spark, sql).collect()
+        except Exception:  # a server without these views keeps the single-task read
+            return None
+        if len(rows) == 1 and rows[0]["t"] in INTEGER_TYPES:
+            return rows[0]["c"]
+        return None
+
 
 def open_database(engine: str, location: str, **options) -> FolderDatabase | JdbcDatabase:
     """Open a database by engine name (any case); an unknown engine is an error."""

@@ -54,6 +54,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="dbfleet-tests-")
     s = (
         SparkSession.builder.master("local[*]").appName("dbfleet-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
