@@ -141,3 +141,71 @@ def test_server_inventory_lists(spark):
            for r in catalog.server_inventory(servers(spark), objects, roles).collect()}
     assert got == {1: (["destination-db", "postgres", "source-db"], ["postgres", "sjuul"]),
                    2: (["example-db"], ["root", "sjuul"])}
+
+
+# ---------------------------------------------------------------- quirks of the spec and grant rules
+
+
+def test_role_flags_negated_trimmed_and_bypassrls(spark):
+    decl = users(spark, ("d", "pg", [], " NOCREATEDB , bypassrls,NOLOGIN"))
+    roles = spark.createDataFrame([(1, "d", "", False, True, False, False, True, False, True, NOW)], ROLES_SCHEMA)
+    got = {r.flag: (r.desired, r.observed, r.status)
+           for r in declared.role_flag_drift(decl, servers(spark), roles).collect()}
+    assert got == {"NOCREATEDB": (False, False, "ok"), "BYPASSRLS": (True, True, "ok"),
+                   "NOLOGIN": (False, True, "drift")}
+
+
+def test_slash_form_rejected_and_default_all_uses_table_vocabulary(spark):
+    decl = users(spark, ("e", "pg", [{"scope": "app", "privs": "/orders:SELECT"},
+                                     {"scope": "app.TABLES", "default_privs": "ALL", "grantor_user_name": "o"},
+                                     {"scope": "app.orders", "privs": "SELECT", "priv_type": "table"}], ""))
+    checked = specs.expand_pg_specs(decl, servers(spark))
+    assert [r.reason for r in checked.rejects.collect()] == ["the /table:privs form is not supported"]
+    rows = checked.rows.collect()
+    assert {r.privilege for r in rows if r.level == "default_table"} == TABLE_PRIVS
+    assert {(r.schema_name, r.table_name) for r in rows if r.level == "table"} == {("public", "orders")}
+
+
+def test_all_default_acl_letters(spark):
+    acls = spark.createDataFrame(
+        [(1, "pg_default_acl", "app", "o", None, "r", "{u=arwdDxt/o}")],
+        "server_id bigint, source string, db string, owner_role string, schema_name string, object_type string, "
+        "acl string")
+    assert {r.privilege for r in grants.decode_default_acls(acls).rows.collect()} == TABLE_PRIVS
+
+
+def test_mysql_specs_trimmed_and_routines_rejected(spark):
+    decl = users(spark, ("f", "my", [{"scope": " shop.* ", "privs": " select , Insert "},
+                                     {"scope": "PROCEDURE shop.p", "privs": "EXECUTE"}], "PROCESS"))
+    checked = specs.expand_mysql_specs(decl, servers(spark))
+    assert {(r.level, r.db, r.privilege) for r in checked.rows.collect()} == {
+        ("database", "shop", "SELECT"), ("database", "shop", "INSERT"), ("server", "", "PROCESS")}
+    assert [r.reason for r in checked.rejects.collect()] == ["routine grants are not supported"]
+
+
+def test_long_privilege_lists_collapse_only_when_complete(spark):
+    from dbfleet.functions.mysql import STATIC_PRIVILEGES, VALID_PRIVILEGES
+
+    skip = ("ALL", "ALL PRIVILEGES", "USAGE", "GRANT", "GRANT OPTION", "PROXY")
+    extra = [p for p in VALID_PRIVILEGES if p not in STATIC_PRIVILEGES and p not in skip]
+    full = list(STATIC_PRIVILEGES) + extra[:25]
+    partial = [p for p in full if p != "SHUTDOWN"] + extra[25:27]
+    assert len(full) > 50 and len(partial) > 50
+    lines = spark.createDataFrame([
+        (2, "full", "%", 1, f"GRANT {', '.join(full)} ON *.* TO `full`@`%`"),
+        (2, "part", "%", 1, f"GRANT {', '.join(partial)} ON *.* TO `part`@`%`"),
+    ], "server_id bigint, user_name string, host string, line_no int, line string")
+    rows = grants.decode_mysql_grants(lines).rows.collect()
+    assert {r.privilege for r in rows if r.user_name == "full"} == {"ALL"}
+    assert {r.privilege for r in rows if r.user_name == "part"} == set(partial)
+
+
+def test_latest_backup_can_be_narrowed_to_one_database(spark):
+    from dbfleet.operators import listings
+
+    listing = spark.createDataFrame([
+        ("s3://b/", "app_202601010000.dump", NOW, 10), ("s3://b/", "crm_202601020000.dump", NOW, 20),
+        ("s3://b/", "app_202601030000.dump", NOW - dt.timedelta(days=1), 10)],
+        "location string, object_name string, modified timestamp, size bigint")
+    assert listings.pick_backup(listing).first().object_name == "crm_202601020000.dump"
+    assert listings.pick_backup(listing, db="app").first().object_name == "app_202601010000.dump"
