@@ -16,6 +16,12 @@ QUOTED = r"'(?:[^'\\]|\\.|'')*'"
 TUPLE = rf"\((?:{QUOTED}|[^'()])*\)"
 VALUE = rf"{QUOTED}|[^,']+"
 
+# The same patterns with possessive quantifiers for Spark's backtracking (Java) engine: they match the same
+# text, but never revisit a run of characters, so matching stays linear and long strings need no deep recursion.
+QUOTED_POSSESSIVE = r"'(?:[^'\\]++|\\.|'')*+'"
+TUPLE_POSSESSIVE = rf"\((?:{QUOTED_POSSESSIVE}|[^'()]++)*+\)"
+VALUE_POSSESSIVE = rf"{QUOTED_POSSESSIVE}|[^,']++"
+
 # MySQL escape letters and the characters they stand for.
 ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\u0000", "Z": "\u001a", "b": "\b"}
 
@@ -25,13 +31,13 @@ def insert_prefix(table: str) -> str:
 
 
 def tuples(body: Column) -> Column:
-    return F.regexp_extract_all(body, F.lit(TUPLE), 0)
+    return F.regexp_extract_all(body, F.lit(TUPLE_POSSESSIVE), 0)
 
 
 def tuple_values(t: Column) -> Column:
     """Raw value tokens of one ``(...)`` tuple, unquoted tokens trimmed."""
     inner = F.substring(t, 2, F.length(t) - 2)
-    vals = F.regexp_extract_all(inner, F.lit(VALUE), 0)
+    vals = F.regexp_extract_all(inner, F.lit(VALUE_POSSESSIVE), 0)
     return F.filter(F.transform(vals, lambda v: F.trim(v)), lambda v: v != "")
 
 

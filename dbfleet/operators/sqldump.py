@@ -7,6 +7,7 @@ every INSERT line is parsed where it lies. Nothing is executed.
 from __future__ import annotations
 
 import decimal
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,16 @@ def _typed(v, sql_type: str):
 
 
 def insert_values(lines: DataFrame, table: str) -> DataFrame:
-    """``file_name, line_no, line, tuple_no, vals``: one row per value tuple of a table's INSERT lines."""
+    """``file_name, line_no, line, tuple_no, vals``: one row per value tuple of a table's INSERT lines.
+
+    Parsing long INSERT lines costs far more than moving them, so the table's
+    INSERT lines are first spread over all cores by range of
+    ``(file_name, line_no)``: a file's lines stay together, and a very large
+    file is split across tasks instead of landing in one.
+    """
     prefix = Q.insert_prefix(table)
     ins = lines.filter(F.startswith("line", F.lit(prefix)))
+    ins = ins.repartitionByRange(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
     body = F.substring("line", len(prefix) + 1, 1 << 30)
     return ins.select("file_name", "line_no", "line",
                       F.posexplode(Q.tuples(body)).alias("tuple_no", "tuple")).withColumn(
@@ -120,6 +128,7 @@ def backup_schema_ddl(objects: DataFrame, servers: DataFrame) -> DataFrame:
 
 DUMP_TABLES = {"people": PEOPLE_COLUMNS, "payments": PAYMENTS_COLUMNS}
 DUMP_SCHEMA_NAME = "public"
+PUBLISH_THREADS = 16
 
 
 def dump_backup_names(lines: DataFrame) -> DataFrame:
@@ -144,7 +153,8 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     """Write each complete data dump as a finished backup at ``location``; returns the manifests.
 
     Every table is parsed and written once for all dumps together, partitioned
-    by backup, and counted and checksummed per backup in one aggregation. The
+    by backup without a shuffle, and counted and checksummed per backup in one
+    aggregation. The
     manifests are written in one job too. Only then are the staged folders
     moved into place, per backup data first and manifest last, and the
     manifest's commit marker written. Dumps whose backup already exists are
@@ -153,7 +163,9 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     """
     tables = tables or DUMP_TABLES
     names = [r.asDict() for r in dump_backup_names(lines).collect()]
-    todo = [r for r in names if not backups.is_finished(spark, location, r["backup_name"])]
+    present = set(fs.list_names(spark, location, dirs_only=True))
+    todo = [r for r in names
+            if r["backup_name"] not in present or not backups.is_finished(spark, location, r["backup_name"])]
     report_schema = T.StructType([backups.MANIFEST_SCHEMA[c] for c in backups.REPORT_COLUMNS])
     if not todo:
         return spark.createDataFrame([], report_schema)
@@ -164,8 +176,9 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
         cols = [c for c, _ in columns]
         rows = load_table(todo_lines, table, columns).rows.join(ids, "file_name").select("_bid", *cols)
         out = f"{staging}/{table}"
-        (rows.repartitionByRange("_bid", cols[0]).write.partitionBy("_bid").option("compression", "zstd")
-         .parquet(out))
+        # No shuffle: dump lines arrive grouped by file, so each task holds few backups and writes
+        # its rows of each straight into that backup's folder.
+        rows.write.partitionBy("_bid").option("compression", "zstd").parquet(out)
         staged = spark.read.parquet(out)
         data = staged.select(*cols)
         stats = staged.groupBy("_bid").agg(
@@ -182,10 +195,19 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     manifests = spark.createDataFrame([tuple(e[f] for f in fields) + (bid,) for bid, _, e in entries],
                                       T.StructType(backups.MANIFEST_SCHEMA.fields + [T.StructField("_bid", T.IntegerType())]))
     manifests.write.partitionBy("_bid").json(f"{staging}/manifests")
+    by_backup: dict[int, list] = {}
     for bid, out, e in entries:
-        fs.move(spark, f"{out}/_bid={bid}", f"{backups.backup_dir(location, e['backup_name'])}/{e['data_path']}")
-    for bid in sorted({bid for bid, _, _ in entries}):
+        by_backup.setdefault(bid, []).append((out, e))
+
+    def publish(bid: int) -> None:
+        # data first, then the manifest, then its commit marker: the backup exists only once all are in place
         name = todo[bid]["backup_name"]
+        for out, e in by_backup[bid]:
+            fs.move(spark, f"{out}/_bid={bid}", f"{backups.backup_dir(location, name)}/{e['data_path']}")
         fs.move(spark, f"{staging}/manifests/_bid={bid}", backups.manifest_dir(location, name))
         fs.write_text(spark, f"{backups.manifest_dir(location, name)}/_SUCCESS", "")
+
+    # Moves and markers are file-system metadata calls; independent backups publish concurrently.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(publish, sorted(by_backup)))
     return spark.createDataFrame([tuple(e[c] for c in backups.REPORT_COLUMNS) for _, _, e in entries], report_schema)
