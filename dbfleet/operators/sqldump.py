@@ -82,11 +82,17 @@ def load_table(lines: DataFrame, table: str, columns) -> Checked:
 
 
 def dump_file_inventory(lines: DataFrame) -> DataFrame:
-    """Per dump file: database, time, size, completeness and what it holds."""
+    """Per dump file: database, time, size, completeness and what it holds.
+
+    Counting tuples runs the tuple pattern over every INSERT line, so lines
+    are spread over all cores by range of ``(file_name, line_no)`` first; the
+    per-file counts then combine in a small aggregation.
+    """
     base = F.regexp_extract("file_name", r"([^/]*)$", 1)
     n_tuples = F.when(F.startswith("line", F.lit("INSERT INTO")),
                       F.size(Q.tuples(F.col("line")))).otherwise(F.lit(0))
-    per_file = lines.groupBy("file_name").agg(
+    spread = lines.repartitionByRange(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
+    per_file = spread.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max_by(F.startswith("line", F.lit("-- Dump completed")), F.col("line_no")).alias("complete"),
         F.count(F.when(F.startswith("line", F.lit("CREATE TABLE")), 1)).alias("n_tables"),
