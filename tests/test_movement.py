@@ -11,7 +11,7 @@ from dbfleet.operators import movement as ops
 from dbfleet.plans import movement as plans
 from dbfleet.sources import fs
 from dbfleet.sources.backups import BackupExists, VerificationFailed, backup_dir, data_rel_path
-from dbfleet.sources.database import FolderDatabase, UnknownEngine, open_database
+from dbfleet.sources.database import FolderDatabase, JdbcDatabase, UnknownEngine, open_database
 
 AT1 = dt.datetime(2026, 12, 1, 10, 30, tzinfo=dt.timezone.utc)
 AT2 = dt.datetime(2026, 12, 2, 10, 30, tzinfo=dt.timezone.utc)
@@ -156,3 +156,34 @@ def test_backup_name_and_columns_of_job(spark, sf0001, same_rows):
     assert {b for _, b in got.values()} == {"tpch_202701010000"}
     assert got["orders"][0] == spark.read.parquet(f"{sf0001}/orders.parquet").count()
     assert df.filter(F.col("db") != "tpch").count() == 0
+
+
+class StubServer(JdbcDatabase):
+    """A JDBC database whose queries are answered here; made up for the test, nothing is contacted."""
+
+    def __init__(self, key_rows, fail=False, **kw):
+        super().__init__("jdbc:postgresql://stub/app", "postgres", **kw)
+        self.key_rows, self.fail, self.seen = key_rows, fail, []
+
+    def query(self, spark, sql, split=None, bounds=None):
+        self.seen.append((sql, split))
+        if "information_schema.table_constraints" in sql:
+            if self.fail:
+                raise RuntimeError("no information_schema here")
+            return spark.createDataFrame(self.key_rows, "c string, t string")
+        return spark.createDataFrame([(1,)], "x int")
+
+
+@pytest.mark.parametrize("key_rows,fail,configured,want", [
+    ([("id", "bigint")], False, None, "id"),
+    ([("id", "integer")], False, "other", "other"),
+    ([("a", "bigint"), ("b", "bigint")], False, None, None),
+    ([("code", "character varying")], False, None, None),
+    ([], False, None, None),
+    ([("id", "bigint")], True, None, None),
+])
+def test_jdbc_reads_split_on_an_integer_primary_key(spark, key_rows, fail, configured, want):
+    db = StubServer(key_rows, fail=fail, split_columns={("public", "t"): configured} if configured else {})
+    db.read(spark, "public", "t")
+    reads = [(sql, split) for sql, split in db.seen if sql.startswith("SELECT * FROM")]
+    assert reads == [('SELECT * FROM "public"."t"', want)]
