@@ -24,3 +24,13 @@ def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, ASCII_UPPER, ASCII_LOWER))
+
+
+#: Largest table, in bytes of its data, that operators send whole to every executor.
+BROADCAST_BYTES = 32_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """Mark ``df`` for a broadcast join if its rows add up to few bytes; otherwise Spark shuffles both sides."""
+    total = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_BYTES else df

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import tokens
+from . import decontamination, tokens
 
 
 def tokenizer_path() -> str:
@@ -24,3 +24,12 @@ def bpe_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = tokens.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    found = decontamination.find_passages(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
