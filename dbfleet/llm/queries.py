@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, tokens
+from . import decontamination, simhash, tokens
 
 
 def tokenizer_path() -> str:
@@ -33,3 +33,9 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of documents whose SimHash fingerprints differ in two bits or fewer."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
