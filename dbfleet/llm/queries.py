@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, simhash, tokens
+from . import decontamination, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -39,3 +39,9 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of documents whose SimHash fingerprints differ in two bits or fewer."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document has."""
+    kept = suffixes.without_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
