@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, simhash, suffixes, tokens
+from . import decontamination, language, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -45,3 +45,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier document has."""
     kept = suffixes.without_repeats(read_table(spark, tables_dir, "documents"), length=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones; ``held_out`` marks the rest."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.learn_languages(documents.where(~held_out))
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

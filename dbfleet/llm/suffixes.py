@@ -93,7 +93,7 @@ def anchors(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     for begin in range(0, len(values), STEP):
         low = max(0, begin - 2 * length)
         part = values[low:begin + STEP + 2 * length].astype(np.uint64)
-        hashes, power, span = part, BASE, 1
+        hashes, power, span = part, np.array([BASE]), 1  # as arrays, numbers wrap around silently
         four = None
         while span < 16:  # hashes of 2, 4, 8 and 16 bytes
             hashes = hashes[:-span] * power + hashes[span:]
