@@ -9,7 +9,6 @@ with the largest share of its words.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 
 import numpy as np
@@ -20,13 +19,12 @@ from pyspark.sql import functions as F
 from .common import stored
 
 #: Training bounds: distinct texts per language, runs of words taken evenly from each text, and words in a run.
-TEXTS, RUNS, RUN_WORDS = 300, 4, 50
-STEPS, RATE, DECAY = 60, 0.1, 1e-4
+TEXTS, RUNS, RUN_WORDS = 150, 4, 50
+STEPS, RATE, DECAY = 40, 0.1, 1e-4
 #: Words that are labelled at a time.
 AT_ONCE = 1_000_000
 UNKNOWN = "und"
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{re.escape(NUMERALS)}]+")
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def features(word: str) -> list[str]:
@@ -125,7 +123,11 @@ class LanguageModel:
         found = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall((text or "").lower())], np.int32)
                  for text in texts]
         result = np.zeros((len(texts), len(self.languages)))
-        if not numbers:
+        # Numerals such as Roman or vulgar fractions pass for words; without any letter they are none.
+        real = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in numbers], bool)
+        if not real.all():
+            found = [f[real[f]] for f in found]
+        if not real.any():
             return result
         rows, begins = indexed(list(numbers), self.known)
         evidence = np.add.reduceat(self.weights[rows], begins)
