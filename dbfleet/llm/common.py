@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import session
 
@@ -34,3 +35,8 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
     """Mark ``df`` for a broadcast join if its rows add up to few bytes; otherwise Spark shuffles both sides."""
     total = df.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(df) if total <= BROADCAST_BYTES else df
+
+
+def with_columns(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` followed by further columns, for functions that pass rows on."""
+    return StructType(df.schema.fields + StructType.fromDDL(more).fields)

@@ -36,9 +36,9 @@ def phrases_of(items: DataFrame, window: int) -> DataFrame:
             .agg(F.collect_set("item_id").alias("item_ids")))
 
 
-def keyed(documents: DataFrame) -> DataFrame:
+def keyed(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Documents with a row key; equal rows share it, and every match is checked on a row's own words."""
-    return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    return documents.select("doc_id", "text", *(c for c in carry if c != "text"), F.xxhash64("doc_id", "text").alias("row_key"))
 
 
 def tokens_of(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -62,11 +62,11 @@ def ranked_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
                     F.coalesce(F.get("rare", F.lit(1)), F.col("rare")[0]).alias("second")))
 
 
-def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """Mark the words of each document that lie inside a phrase of any item.
 
-    Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurring phrase),
-    ``item_ids`` (sorted strings: the items with an occurring phrase) and ``hits`` (start and length of each
+    Returns one row per input row: ``doc_id``, the columns named in ``carry``, ``n_words``, ``n_hit`` (words inside an
+    occurring phrase), ``item_ids`` (sorted strings: the items with an occurring phrase) and ``hits`` (start and length of each
     occurrence, in words from 0). Null and empty texts have no words; items without words match nothing; an
     item without an id still marks words. Repeated documents each keep their row, repeated items count once,
     and other columns are ignored.
@@ -88,13 +88,13 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW)
 
     same = F.filter("found", lambda c: F.slice(F.col("w"), F.greatest(c["start"], F.lit(0)) + 1, F.size(c["terms"]))
                     == c["terms"])
-    joined = (keyed_documents.join(broadcast_if_small(found, F.size("found") * 200), "row_key", "left")
-              .select("doc_id", words(F.col("text")).alias("w"), "found")
-              .select("doc_id", F.size("w").alias("n_words"), F.when(F.col("found").isNotNull(), same).alias("same")))
+    joined = (keyed(documents, carry).join(found, "row_key", "left")
+              .select("doc_id", *carry, words(F.col("text")).alias("w"), "found")
+              .select("doc_id", *carry, F.size("w").alias("n_words"), F.when(F.col("found").isNotNull(), same).alias("same")))
     hit = F.array_distinct(F.flatten(F.transform("same", lambda c: F.sequence(
         c["start"], c["start"] + F.size(c["terms"]) - 1))))
     return joined.select(
-        "doc_id", F.col("n_words").cast("long"), F.coalesce(F.size(hit), F.lit(0)).cast("long").alias("n_hit"),
+        "doc_id", *carry, F.col("n_words").cast("long"), F.coalesce(F.size(hit), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.col("same.item_ids")))), F.array().cast("array<string>"))
         .alias("item_ids"),
         F.coalesce(F.transform("same", lambda c: F.struct(c["start"].alias("start"), F.size(c["terms"]).alias("length"))),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import stored, with_columns
 
 #: Training bounds: distinct texts per language, runs of words taken evenly from each text, and words in a run.
 TEXTS, RUNS, RUN_WORDS = 150, 4, 50
@@ -167,10 +167,10 @@ def learn_languages(documents: DataFrame, texts: int = TEXTS) -> LanguageModel |
     return LanguageModel(sorted({lang for lang, _ in runs}), runs) if runs else None
 
 
-def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel | None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Label every whole text.
 
-    Returns one row per input row: ``doc_id``, ``lang_pred`` (the language with the largest share of the words, the
+    Returns one row per input row: ``doc_id``, the columns named in ``carry``, ``lang_pred`` (the language with the largest share of the words, the
     first by name in a tie) and ``score`` (that share, 0 to 1). Null and empty texts, texts without a letter, and
     all texts if there is no model get ``und`` and score 0. Other columns are ignored.
     """
@@ -180,8 +180,10 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
             texts = batch.column("text").to_pylist()
             shares = model.shares(texts) if model else np.zeros((len(texts), 1))
             best = [(model.languages[s.argmax()], min(1.0, float(s.max()))) if s.any() else (UNKNOWN, 0.0) for s in shares]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([b[0] for b in best], pa.string()),
-                                              pa.array([b[1] for b in best], pa.float64())], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, names), pa.array([b[0] for b in best], pa.string()),
+                 pa.array([b[1] for b in best], pa.float64())], [*names, "lang_pred", "score"])
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double")
+    names = ["doc_id", *carry]
+    rows = documents.select(F.col("doc_id").cast("long"), "text", *(c for c in carry if c != "text"))
+    return rows.mapInArrow(label, with_columns(rows.select(names), "lang_pred string, score double"))

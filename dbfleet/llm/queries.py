@@ -38,7 +38,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of documents whose SimHash fingerprints differ in two bits or fewer."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, bits=2)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "kept")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -39,16 +39,22 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def row_key() -> Column:
+    """Tells rows of a documents table apart by id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit number) of every whole text."""
+    """``doc_id, row_key, fingerprint`` (a signed 64-bit number) of every whole text; equal rows share their key."""
 
     def digest(batches):
         for batch in batches:
             found = [fingerprint(text, shingle) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(found, pa.int64())],
+                                             ["doc_id", "row_key", "fingerprint"])
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(digest, "doc_id long, fingerprint long")
+    return (documents.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
+            .mapInArrow(digest, "doc_id long, row_key long, fingerprint long"))
 
 
 def grow(points: np.ndarray, capacity: float, chance: np.random.Generator):
@@ -102,13 +108,14 @@ def linked(points: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``bits`` differing bits.
 
-    Returns one row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id``
-    reachable, itself included. Null, empty and blank texts have fingerprint zero and are linked like any
+    Returns one row per input row: ``doc_id``, ``fingerprint``, ``component_id`` (the smallest ``doc_id`` reachable,
+    itself included), ``row_key`` (see :func:`row_key`) and ``kept``, true for the one row that stands for its group
+    and for rows equal to it. Null, empty and blank texts have fingerprint zero and are linked like any
     other. Repeated rows each keep their row. Rows without a ``doc_id`` take part; a group in which no row has
     one has a null ``component_id``. Other columns are ignored.
     """
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")), "distinct-fingerprints")
     count = distinct.count()
     every = max(1, count // FITTED)
     sample = np.array([r[0] for r in distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0)
@@ -130,6 +137,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 2) -> Da
              .groupBy("shard").applyInArrow(search, "a long, b long"))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    components = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(members.join(components, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    firsts = members.groupBy("root").agg(F.min("first").alias("group_first"))
+    return (prints.join(members.join(firsts, "root").select("fingerprint", "group_first"), "fingerprint")
+            .select("doc_id", "fingerprint", F.col("group_first.doc_id").alias("component_id"), "row_key",
+                    (F.col("row_key") == F.col("group_first.row_key")).alias("kept")))

@@ -24,11 +24,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import stored, with_columns
 
 GRAM = 20
 #: Bytes of text in a block of documents; a bucket holds the anchors of about as much.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 8_000_000
 #: Bytes that are hashed at a time.
 STEP = 1_000_000
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -210,7 +210,7 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
     before = length - GRAM
     every = np.uint32((1 << before + 1) - 1)
     rows = documents.select(
-        F.col("doc_id").cast("long"), *[c for c in carry if c != "doc_id"],
+        F.col("doc_id").cast("long"), *carry,
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("_doc"), F.hash("doc_id", "text").alias("_tag"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -243,7 +243,7 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
                 found.append({"doc": doc, "tag": tag, "at": (at - starts[text]).astype(np.int32),
                               "gram": (gram >> np.uint64(32)).astype(np.uint32), "around": around})
                 held += len(at)
-                if held > 4 * STEP:
+                if held > STEP:
                     yield from sent(found)
                     found, held = [], 0
         if held:
@@ -283,7 +283,7 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         marks = {name: found[name][starts > 0] for name, _ in PLACE} | {"starts": starts[starts > 0]}
         return dealt(marks, marks["tag"] % blocks, "_block")
 
-    names = ["doc_id", *[c for c in carry if c != "doc_id"]]
+    names = ["doc_id", *carry]
 
     def remove(texts, marks):
         marks = unpack(marks.column("packed"), MARK)
@@ -313,6 +313,5 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
     blocks_of_text = placed.groupBy("_block")
     edges = (blocks_of_text.cogroup(marks.groupBy("_block")).applyInArrow(cut, "part int, packed binary")
              .groupBy("part").applyInArrow(sort, "_block int, packed binary"))
-    kinds = "".join(f"`{n}` {placed.schema[n].dataType.simpleString()}, " for n in names)
     return (blocks_of_text.cogroup(marks.unionByName(edges).groupBy("_block"))
-            .applyInArrow(remove, kinds + "n_bytes long, n_removed long, n_spans long, kept binary"))
+            .applyInArrow(remove, with_columns(placed.select(names), "n_bytes long, n_removed long, n_spans long, kept binary")))
