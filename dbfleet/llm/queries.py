@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language, simhash, suffixes, tokens
+from . import decontamination, language, quality, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -53,3 +53,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.learn_languages(documents.where(~held_out))
     return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labelled ones; ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    stats = quality.measure(read_table(spark, tables_dir, "documents"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = quality.score(stats, quality.fit(stats, labels.select("doc_id", F.col("quality").cast("double").alias("label"))))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
