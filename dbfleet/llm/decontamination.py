@@ -88,6 +88,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
 
     same = F.filter("found", lambda c: F.slice(F.col("w"), F.greatest(c["start"], F.lit(0)) + 1, F.size(c["terms"]))
                     == c["terms"])
+    # Joined by a shuffle at any size: the candidates grow with the documents, so no broadcast of them would last.
     joined = (keyed(documents, carry).join(found, "row_key", "left")
               .select("doc_id", *carry, words(F.col("text")).alias("w"), "found")
               .select("doc_id", *carry, F.size("w").alias("n_words"), F.when(F.col("found").isNotNull(), same).alias("same")))
