@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language, quality, simhash, suffixes, tokens
+from . import decontamination, language, quality, sharding, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -62,3 +62,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     scored = quality.score(stats, quality.fit(stats, labels.select("doc_id", F.col("quality").cast("double").alias("label"))))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of each document, with at most 32 MB of text in a shard."""
+    return sharding.assign_shards(read_table(spark, tables_dir, "documents"), limit=32_000_000)
