@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language, quality, sharding, simhash, suffixes, tokens
+from . import decontamination, embeddings, language, quality, sharding, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -67,3 +67,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of each document, with at most 32 MB of text in a shard."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"), limit=32_000_000)
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings whose cosine is at least 0.9."""
+    return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
