@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, embeddings, language, quality, sharding, simhash, suffixes, tokens
+from . import decontamination, embeddings, language, licenses, quality, sharding, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -72,3 +72,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings whose cosine is at least 0.9."""
     return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence families that each document states, with the paragraphs that state them."""
+    documents = read_table(spark, tables_dir, "documents")
+    return licenses.find_licenses(documents, licenses.learn_licenses(documents))
