@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, embeddings, language, licenses, quality, sharding, simhash, suffixes, tokens
+from . import decontamination, embeddings, extraction, language, licenses, quality, sharding, simhash, suffixes, tokens
 
 
 def tokenizer_path() -> str:
@@ -78,3 +78,9 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence families that each document states, with the paragraphs that state them."""
     documents = read_table(spark, tables_dir, "documents")
     return licenses.find_licenses(documents, licenses.learn_licenses(documents))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    articles = extraction.extract_articles(read_table(spark, tables_dir, "pages"))
+    return articles.withColumn("n_chars", F.char_length("text").cast("long"))
