@@ -14,16 +14,33 @@ import decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+
+def without_maps(value: Column, kind: DataType) -> Column:
+    """A column that can be hashed and grouped: maps, at any depth, become their entries sorted by key.
+
+    A value without maps comes back as it is.
+    """
+    def has_map(k) -> bool:
+        return isinstance(k, MapType) or isinstance(k, ArrayType) and has_map(k.elementType) or isinstance(
+            k, StructType) and any(has_map(f.dataType) for f in k.fields)
+
+    if not has_map(kind):
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: without_maps(x, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [without_maps(value.getField(f.name), f.dataType).alias(f"f{i}") for i, f in enumerate(kind.fields)]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    keys = F.array_sort(F.transform(F.map_keys(value), lambda k: F.to_json(F.struct(k.alias("k")))))
+    entries = F.transform(F.map_entries(value), lambda e: F.struct(
+        F.to_json(F.struct(e["key"].alias("k"))).alias("k"), without_maps(e["value"], kind.valueType).alias("v")))
+    return F.transform(keys, lambda k: F.filter(entries, lambda e: e["k"] == k)[0])
 
 
 def row_hash(df: DataFrame) -> Column:
-    parts = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, MapType):
-            c = F.to_json(F.map_entries(c))
-        parts.append(c)
+    parts = [without_maps(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
     flags = F.array(*[F.col(f"`{f.name}`").isNull() for f in df.schema.fields]) if parts else F.lit("")
     return F.xxhash64(flags, *parts)
 

@@ -8,6 +8,8 @@ stays short and a lost executor only costs the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst: list[str],
-                       max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst: list[str]) -> DataFrame:
     """All ``(group, src, dst, depth)`` reachable by one or more edges, depth = shortest path.
 
     Semi-naive evaluation: each round extends only the pairs found in the
@@ -31,9 +32,10 @@ def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst:
     target = [f"_t_{d}" for d in dst]
     found = _cut(base.withColumn("depth", F.lit(1)))
     frontier = found
-    for depth in range(2, max_rounds + 2):
-        step_edges = edges.select(*group, *[F.col(s).alias(f"_m_{s}") for s in src],
-                                  *[F.col(d).alias(f"_n_{d}") for d in dst]).distinct()
+    # The edges are the pairs found so far, at depth 1; reading them from there spares the source.
+    step_edges = found.select(*group, *[F.col(s).alias(f"_m_{s}") for s in src],
+                              *[F.col(f"_t_{d}").alias(f"_n_{d}") for d in dst])
+    for depth in count(2):
         cond = [frontier[g] == step_edges[g] for g in group] + [
             frontier[t] == step_edges[f"_m_{s}"] for t, s in zip(target, src)]
         nxt = (frontier.join(step_edges, cond)
@@ -58,7 +60,7 @@ def layered_depths(edges: DataFrame, group: str = "namespace") -> DataFrame:
     :func:`cycle_nodes` decides which of them are on one. Their depth is
     unbounded, so it is NULL.
     """
-    e = edges.select(group, "src", "dst").distinct()
+    e = _cut(edges.select(group, "src", "dst").distinct())
     nodes = e.select(group, F.col("src").alias("node")).union(e.select(group, F.col("dst").alias("node"))).distinct()
     has_pred = e.select(group, F.col("dst").alias("node")).distinct()
     done = _cut(nodes.join(has_pred, [group, "node"], "left_anti").withColumn("depth", F.lit(0)))

@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.checksum import checksum, count_and_checksum
+from ..functions.checksum import checksum, count_and_checksum, without_maps
 from ..sources import fs
 from ..sources.backups import (
     REPORT_COLUMNS, BackupExists, BackupNotFound, VerificationFailed, backup_dir, data_rel_path, default_name,
     is_finished, manifest_rows, read_backup_table, read_manifests, write_manifest,
 )
-from ..sources.database import FolderDatabase, in_schemas
+from ..sources.database import PUBLIC_OR_ALL, FolderDatabase, chosen_schemas, in_schemas
 
 RESTORE_REPORT = T.StructType([
     T.StructField("schema_name", T.StringType()),
@@ -219,10 +219,14 @@ def _stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[
 
 
 def restore_database(spark: SparkSession, location: str, target: FolderDatabase, name: str | None = None,
-                     schemas=("public",), parallel: int = 4) -> DataFrame:
-    """Replace the target's tables with those of a backup, all or nothing."""
+                     schemas=PUBLIC_OR_ALL, parallel: int = 4) -> DataFrame:
+    """Replace the target's tables with those of a backup, all or nothing.
+
+    By default, tables of schema ``public`` are restored, or all tables if the backup has no such schema.
+    """
     chosen = choose_backup(spark, location, name)
     rows = sorted(manifest_rows(spark, location, chosen), key=lambda r: (r["schema_name"], r["table_name"]))
+    schemas = chosen_schemas(schemas, [(r["schema_name"], r["table_name"]) for r in rows])
     items = [(r["schema_name"], r["table_name"], read_backup_table(spark, location, r),
               (r["row_count"], int(r["checksum"])))
              for r in rows if in_schemas(r["schema_name"], schemas)]
@@ -232,10 +236,14 @@ def restore_database(spark: SparkSession, location: str, target: FolderDatabase,
     return spark.createDataFrame(report, RESTORE_REPORT)
 
 
-def copy_database(spark: SparkSession, source, target: FolderDatabase, schemas=("public",),
+def copy_database(spark: SparkSession, source, target: FolderDatabase, schemas=PUBLIC_OR_ALL,
                   parallel: int = 4) -> DataFrame:
-    """Copy every table of ``source`` into ``target`` without a backup location in between."""
+    """Copy every table of ``source`` into ``target`` without a backup location in between.
+
+    By default, tables of schema ``public`` are copied, or all tables if the source has no such schema.
+    """
     tables = source.list_tables(spark)
+    schemas = chosen_schemas(schemas, tables)
     items = [(s, t, source.read(spark, s, t), None) for s, t in tables if in_schemas(s, schemas)]
     counts = _stage_and_publish(spark, target, items, parallel)
     report = [(s, t, counts.get((s, t), 0), "restored" if in_schemas(s, schemas) else "skipped")
@@ -269,21 +277,22 @@ def transfer_backup(spark: SparkSession, src: str, dst: str, name: str | None =
     return _manifest_report(spark, manifest_rows(spark, dst, chosen))
 
 
+def table_status(row: dict, count: int, found: int) -> str:
+    """How rows with this count and checksum compare with a manifest row."""
+    return ("count_mismatch" if count != row["row_count"]
+            else "content_mismatch" if found != int(row["checksum"]) else "ok")
+
+
 def verify_backup(spark: SparkSession, location: str, name: str, parallel: int = 4) -> DataFrame:
     """Check each table of a stored backup against its manifest count and checksum."""
     rows = manifest_rows(spark, location, name)
 
     def one(r):
         path = f"{backup_dir(location, name)}/{r['data_path']}"
-        if not fs.exists(spark, path):
-            return (r["table_name"], r["row_count"], 0, "missing")
-        try:
-            n, c = count_and_checksum(read_backup_table(spark, location, r))
-        except Exception:  # unreadable or emptied table folder
+        if not fs.has_data(spark, path):
             return (r["table_name"], r["row_count"], 0, "missing")
-        status = ("count_mismatch" if n != r["row_count"]
-                  else "content_mismatch" if c != int(r["checksum"]) else "ok")
-        return (r["table_name"], r["row_count"], n, status)
+        n, c = count_and_checksum(read_backup_table(spark, location, r))
+        return (r["table_name"], r["row_count"], n, table_status(r, n, c))
 
     return spark.createDataFrame(_parallel(one, rows, parallel), VERIFY_REPORT)
 
@@ -292,9 +301,7 @@ def verify_backup(spark: SparkSession, location: str, name: str, parallel: int =
 
 
 def _hashable(df: DataFrame) -> DataFrame:
-    cols = [F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.MapType)
-            else F.col(f"`{f.name}`") for f in df.schema.fields]
-    return df.select(*cols)
+    return df.select(*[without_maps(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def table_diff(left: DataFrame | None, right: DataFrame | None) -> tuple[int, int, int, int, bool]:
@@ -323,12 +330,15 @@ def table_diff(left: DataFrame | None, right: DataFrame | None) -> tuple[int, in
 
 def database_diff(spark: SparkSession, left, right, parallel: int = 4) -> DataFrame:
     """Per table name in either database: counts and rows each side has that the other lacks."""
-    lt = {t: (s, t) for s, t in left.list_tables(spark)}
-    rt = {t: (s, t) for s, t in right.list_tables(spark)}
+    lt, rt = set(left.list_tables(spark)), set(right.list_tables(spark))
 
-    def one(t):
-        ldf = left.read(spark, *lt[t]) if t in lt else None
-        rdf = right.read(spark, *rt[t]) if t in rt else None
-        return (t, *table_diff(ldf, rdf))
-
-    return spark.createDataFrame(_parallel(one, sorted(set(lt) | set(rt)), parallel), DIFF_REPORT)
+    def one(key):
+        ldf = left.read(spark, *key) if key in lt else None
+        rdf = right.read(spark, *key) if key in rt else None
+        return (key[1], *table_diff(ldf, rdf))
+
+    total: dict[str, tuple] = {}
+    for name, *found in _parallel(one, sorted(lt | rt), parallel):  # a name can occur in several schemas
+        held = total.get(name, (0, 0, 0, 0, True))
+        total[name] = (*(a + b for a, b in zip(held[:4], found[:4])), held[4] and found[4])
+    return spark.createDataFrame([(name, *found) for name, found in sorted(total.items())], DIFF_REPORT)

@@ -171,7 +171,7 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     names = [r.asDict() for r in dump_backup_names(lines).collect()]
     present = set(fs.list_names(spark, location, dirs_only=True))
     todo = [r for r in names
-            if r["backup_name"] not in present or not backups.is_finished(spark, location, r["backup_name"])]
+            if backups.path_segment(r["backup_name"]) not in present or not backups.is_finished(spark, location, r["backup_name"])]
     report_schema = T.StructType([backups.MANIFEST_SCHEMA[c] for c in backups.REPORT_COLUMNS])
     if not todo:
         return spark.createDataFrame([], report_schema)

@@ -52,7 +52,7 @@ class VerificationFailed(RuntimeError):
 
 
 def backup_dir(location: str, name: str) -> str:
-    return f"{location.rstrip('/')}/{name}"
+    return f"{location.rstrip('/')}/{path_segment(name)}"
 
 
 def data_rel_path(schema: str, table: str) -> str:

@@ -5,8 +5,9 @@ A database is a set of tables keyed by ``(schema, table)``. Two kinds exist:
 - ``FolderDatabase``: tables on a shared file system. A plain folder holds one
   Parquet table per entry (``orders.parquet`` or ``orders/``), all in schema
   ``public``. A folder written by a restore or copy also holds
-  ``_current.json``, a small pointer that names the directory of each table;
-  rewriting that one file publishes all restored tables at once.
+  small pointer files, ``_current.<number>.json``, that name the directory of
+  each table. The newest one counts, so adding one publishes all restored
+  tables at once.
 - ``JdbcDatabase``: a PostgreSQL, CockroachDB, MySQL or Derby server. Tables
   are read in parallel ranges of a numeric column, each range by its own task.
 """
@@ -18,11 +19,9 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from . import fs
 
-POINTER_FILE = "_current.json"
+POINTER = "_current"
 PARQUET_SUFFIX = ".parquet"
 
 # Engines a database can be opened with, compared without regard to case.
@@ -55,7 +54,7 @@ class FolderDatabase:
     only: tuple | None = None
 
     def _pointer_doc(self, spark: SparkSession) -> dict | None:
-        text = fs.read_text(spark, f"{self.path}/{POINTER_FILE}")
+        text = fs.newest_text(spark, self.path, POINTER)
         return None if text is None else json.loads(text)
 
     def _pointer(self, spark: SparkSession) -> list[dict] | None:
@@ -102,7 +101,7 @@ class FolderDatabase:
         if origin is not None:
             doc["origin"] = origin
         fs.mkdirs(spark, self.path)
-        fs.write_text(spark, f"{self.path}/{POINTER_FILE}", json.dumps(doc, ensure_ascii=False))
+        fs.publish_text(spark, self.path, POINTER, json.dumps(doc, ensure_ascii=False))
 
 
 @dataclass
@@ -195,5 +194,12 @@ def in_schemas(schema: str, schemas) -> bool:
     return schemas is None or schema in schemas
 
 
-def count_rows(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])
+#: Default choice of schemas: ``public``, or all on servers without one, such as MySQL.
+PUBLIC_OR_ALL = "public or all"
+
+
+def chosen_schemas(schemas, tables) -> tuple[str, ...] | None:
+    """The schemas to work on, given ``(schema, table)`` pairs; None stands for all of them."""
+    if schemas != PUBLIC_OR_ALL:
+        return schemas
+    return ("public",) if any(schema == "public" for schema, _ in tables) else None

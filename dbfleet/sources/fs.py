@@ -8,8 +8,14 @@ table data is always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
+#: Age limit for files that a stream reads: none. With Spark's default, files a week older than the newest are skipped.
+ANY_AGE = "36500d"
+
 
 def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
@@ -28,12 +34,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs = _fs(spark, path)
-    p = _path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
 def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[str]:
     """Names of the entries directly under ``path``, sorted; empty if it is missing."""
     fs = _fs(spark, path)
@@ -48,30 +48,56 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return sorted(names)
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a table's folder, or a partition folder in it, holds a data file."""
+    names = [n for n in list_names(spark, folder) if not n.startswith(("_", "."))]
+    folders = {n for n in list_names(spark, folder, dirs_only=True)}
+    return any(n not in folders or has_data(spark, f"{folder}/{n}") for n in names)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file so readers see either nothing or the whole file.
+    """Write a small new file so readers see either nothing or the whole file.
 
-    The text goes to a hidden sibling first and is renamed into place; a single
-    rename (or a single object PUT on object stores) is the atomic step.
+    The text goes to a hidden sibling first and is renamed into place; the rename (or the single object PUT of
+    an object store) is the atomic step. An existing file is never replaced.
     """
     fs = _fs(spark, path)
     target = _path(spark, path)
-    tmp = _path(spark, f"{path.rsplit('/', 1)[0]}/._tmp_{path.rsplit('/', 1)[1]}")
-    out = fs.create(tmp, True)
+    tmp = _path(spark, f"{path.rsplit('/', 1)[0]}/._tmp_{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
+    if fs.exists(target) or not fs.rename(tmp, target):
+        fs.delete(tmp, False)
         raise OSError(f"could not publish {path}")
 
 
+def publish_text(spark: SparkSession, folder: str, label: str, text: str) -> None:
+    """Publish a new version of a small document; :func:`newest_text` returns the newest complete one.
+
+    Each version is a file of its own, so a reader finds the old or the new version at any moment, also when
+    the writer stops halfway.
+    """
+    number = max(_versions(spark, folder, label), default=0) + 1
+    write_text(spark, f"{folder}/{label}.{number:012d}.json", text)
+
+
+def newest_text(spark: SparkSession, folder: str, label: str) -> str | None:
+    number = max(_versions(spark, folder, label), default=None)
+    return None if number is None else read_text(spark, f"{folder}/{label}.{number:012d}.json")
+
+
+def _versions(spark: SparkSession, folder: str, label: str) -> list[int]:
+    found = (re.fullmatch(re.escape(label) + r"\.(\d{12})\.json", name) for name in list_names(spark, folder))
+    return [int(m[1]) for m in found if m]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs = _fs(spark, path)
     p = _path(spark, path)

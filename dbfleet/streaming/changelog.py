@@ -10,22 +10,22 @@ job resumes where it left off.
 
 Scale notes:
 
-- Redeliveries are exact copies, so a copy carries the same ``arrival_ts`` as
-  the first delivery. Deduplication keys on ``(change_seq, arrival_ts)`` with a
-  watermark on ``arrival_ts``: the state holds one entry per change of the last
-  ``dedup_delay`` of arrivals and is then dropped, instead of growing with the
-  whole log.
-- The per-row merge is a streaming aggregation of ``max(struct(commit_ts,
+- No job keeps state in the executors. A batch is compared with what earlier
+  batches wrote, and only where it can matter: redeliveries are exact copies,
+  so a copy shares the arrival day of the first delivery, and only the folders
+  of a batch's arrival days are read.
+- The per-row merge is a grouped aggregate of ``max(struct(commit_ts,
   change_seq, ...))``. Its partial aggregate runs before the shuffle, so a row
-  that takes a large share of all changes is reduced in every task first and
-  reaches the state store as one value per task.
+  that takes a large share of all changes is reduced in every task first.
+- Merged rows and window counts are folded into a base snapshot every few
+  batches, so reading them costs one snapshot plus the recent batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +48,21 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("arrival_ts", T.TimestampType()),
     T.StructField("payload", T.StringType()),
 ])
-LOG = logging.getLogger(__name__)
 CLEAN_COLUMNS = ("change_seq", "source_db", "table_name", "pk", "op", "commit_ts", "arrival_ts", "payload")
 WINDOW_COLUMNS = ("source_db", "table_name", "window_start", "n_changes", "n_deletes", "n_keys")
 BATCH_COLUMN = "batch"
-DEFAULT_DEDUP_DELAY = "1 day"
+DAY_COLUMN = "arrival_day"
+COMPACT_EVERY = 50
 WINDOW_LENGTH = "10 minutes"
 BACKUP_SCHEMA_NAME = "changes"
 BACKUP_TABLE_NAME = "source_rows"
+STATE_FOLDER = "_state"
 
 
 def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The change files that land in ``folder``, read as a stream in arrival order."""
     session.use_utc(spark)
-    reader = spark.readStream.schema(CHANGE_SCHEMA)
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("maxFileAge", fs.ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
@@ -76,24 +77,8 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query started with an available-now trigger; failures are raised.
-
-    Rows that a watermark dropped as late are reported as a warning, because
-    a change log read out of arrival order would otherwise lose them silently.
-    """
+    """Wait for a query started with an available-now trigger; failures are raised."""
     query.awaitTermination()
-    dropped = rows_dropped_by_watermark(query)
-    if dropped:
-        LOG.warning("%d rows arrived later than the watermark allows and were dropped by %s", dropped, query.name)
-
-
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators or []:
-            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-    return total
 
 
 def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
@@ -103,9 +88,23 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(base).select(*schema.fieldNames())
 
 
-def deduplicated(stream: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Each delivered change once; exact redeliveries share ``change_seq`` and ``arrival_ts``."""
-    return stream.withWatermark("arrival_ts", dedup_delay).dropDuplicates(["change_seq", "arrival_ts"])
+def write_new(rows: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Write the changes of a batch that no earlier batch has under ``base``, each once, and return them.
+
+    The batch's own folder is left out of the comparison and replaced, so a replayed batch gives the same rows.
+    Only the folders of the batch's arrival days are read.
+    """
+    spark, folder = rows.sparkSession, batch_folder(base, batch_id)
+    new = rows.dropDuplicates(["change_seq", "arrival_ts"]).withColumn(DAY_COLUMN, F.to_date("arrival_ts"))
+    if fs.exists(spark, base):
+        kept = T.StructType([rows.schema["change_seq"], rows.schema["arrival_ts"], T.StructField(BATCH_COLUMN, T.LongType()),
+                             T.StructField(DAY_COLUMN, T.DateType())])
+        days = [r[0] for r in new.select(DAY_COLUMN).distinct().collect()]
+        earlier = (spark.read.schema(kept).parquet(base)
+                   .where((F.col(BATCH_COLUMN) < batch_id) & F.col(DAY_COLUMN).isin(days)))
+        new = new.join(earlier.select("change_seq", "arrival_ts"), ["change_seq", "arrival_ts"], "left_anti")
+    new.select(*rows.columns, DAY_COLUMN).write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 # ---------------------------------------------------------------- landing
@@ -120,22 +119,20 @@ def reject_schema() -> T.StructType:
     return T.StructType(CHANGE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-def land_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                 dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+def land_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write valid changes (op normalised, each once) to ``out/clean``, invalid ones to ``out/rejects``."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        # Two writes read the batch; keep it so the deduplicating plan runs once per batch.
+        # Two writes read the batch; keep it so the source is read once.
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             checked = ops.classify(kept)
-            checked.rows.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-                batch_folder(f"{out}/clean", batch_id))
-            checked.rejects.write.mode("overwrite").parquet(batch_folder(f"{out}/rejects", batch_id))
+            write_new(checked.rows.select(*CLEAN_COLUMNS), f"{out}/clean", batch_id)
+            write_new(checked.rejects, f"{out}/rejects", batch_id)
         finally:
             kept.unpersist()
 
-    return _start(deduplicated(stream, dedup_delay).writeStream.foreachBatch(land), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(land), checkpoint, trigger)
 
 
 def landed_changes(spark: SparkSession, out: str) -> DataFrame:
@@ -171,70 +168,64 @@ def state_schema() -> T.StructType:
     ])
 
 
+def write_winners(batch: DataFrame, out: str, batch_id: int, compact_every: int) -> None:
+    """Add a batch's newest change per source row to the state table at ``out``."""
+    merged_state(batch).write.mode("overwrite").parquet(batch_folder(f"{out}/updates", batch_id))
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(batch.sparkSession, out, "updates", state_schema(), newest_winners, batch_id)
+
+
 def merge_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                  compact_every: int = 50) -> StreamingQuery:
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge each batch into the state table at ``out``.
 
-    The state store holds the merged state; each batch appends the rows whose
-    winner changed (their new winner) under ``out/updates``. Every
-    ``compact_every`` batches the updates so far are folded into a new base
-    snapshot, so reading the table costs one snapshot plus the recent
-    updates instead of the whole update history.
+    Each batch appends its newest change per row under ``out/updates``; reading the table picks the newest of all.
     """
+    return _start(stream.writeStream.foreachBatch(lambda batch, n: write_winners(batch, out, n, compact_every)),
+                  checkpoint, trigger)
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{out}/updates", batch_id))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_state(batch.sparkSession, out, batch_id)
-
-    writer = merged_state(stream).writeStream.outputMode("update").foreachBatch(write_updates)
-    return _start(writer, checkpoint, trigger)
-
-
-BASE_POINTER = "_base.json"
 
+def newest_winners(parts: DataFrame) -> DataFrame:
+    return ops.latest_state(parts, keep_deletes=True)
 
-def _base(spark: SparkSession, out: str) -> dict | None:
-    text = fs.read_text(spark, f"{out}/{BASE_POINTER}")
-    return None if text is None else json.loads(text)
 
-
-def _state_parts(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
-    """The base snapshot plus the updates of later batches (up to ``upto``), delete markers kept."""
-    base = _base(spark, out)
-    with_batch = T.StructType(state_schema().fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if fs.exists(spark, f"{out}/updates"):
-        updates = spark.read.schema(with_batch).parquet(f"{out}/updates")
+def _parts(spark: SparkSession, out: str, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The base snapshot of ``out/kind`` plus the rows of later batches (up to ``upto``)."""
+    text = fs.newest_text(spark, out, f"_{kind}")
+    base = json.loads(text) if text else None
+    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    if fs.exists(spark, f"{out}/{kind}"):
+        rows = spark.read.schema(with_batch).parquet(f"{out}/{kind}")
     else:
-        updates = spark.createDataFrame([], with_batch)
+        rows = spark.createDataFrame([], with_batch)
     if base is not None:
-        updates = updates.filter(F.col(BATCH_COLUMN) > base["upto"])
+        rows = rows.filter(F.col(BATCH_COLUMN) > base["upto"])
     if upto is not None:
-        updates = updates.filter(F.col(BATCH_COLUMN) <= upto)
-    parts = updates.select(*state_schema().fieldNames())
+        rows = rows.filter(F.col(BATCH_COLUMN) <= upto)
+    parts = rows.select(*schema.fieldNames())
     if base is not None:
-        parts = spark.read.schema(state_schema()).parquet(f"{out}/{base['path']}").unionByName(parts)
+        parts = spark.read.schema(schema).parquet(f"{out}/{base['path']}").unionByName(parts)
     return parts
 
 
-def compact_state(spark: SparkSession, out: str, upto: int) -> None:
-    """Fold the base and the updates up to batch ``upto`` into a new base, then point readers at it.
+def compact(spark: SparkSession, out: str, kind: str, schema: T.StructType,
+            fold: Callable[[DataFrame], DataFrame], upto: int) -> None:
+    """Fold the base and the batches up to ``upto`` into a new base, then point readers at it.
 
     A replayed batch finds the pointer already at or past it and does nothing,
     so a snapshot is never rewritten while it is the one being read.
     """
-    base = _base(spark, out)
-    if base is not None and base["upto"] >= upto:
+    text = fs.newest_text(spark, out, f"_{kind}")
+    if text and json.loads(text)["upto"] >= upto:
         return
-    rel = f"base/upto={upto:09d}"
-    ops.latest_state(_state_parts(spark, out, upto), keep_deletes=True).select(
-        *state_schema().fieldNames()).write.mode("overwrite").parquet(f"{out}/{rel}")
-    fs.write_text(spark, f"{out}/{BASE_POINTER}", json.dumps({"upto": upto, "path": rel}))
+    path = f"base/{kind}-upto={upto:09d}"
+    fold(_parts(spark, out, kind, schema, upto)).select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{out}/{path}")
+    fs.publish_text(spark, out, f"_{kind}", json.dumps({"upto": upto, "path": path}))
 
 
 def current_state(spark: SparkSession, out: str, keep_deletes: bool = False) -> DataFrame:
     """The state table: the newest change per source row; rows whose winner is a delete are left out."""
-    return ops.latest_state(_state_parts(spark, out), keep_deletes=keep_deletes)
+    return ops.latest_state(_parts(spark, out, "updates", state_schema()), keep_deletes=keep_deletes)
 
 
 # ---------------------------------------------------------------- windowed counts
@@ -248,30 +239,36 @@ def window_partial_schema() -> T.StructType:
     ])
 
 
+def summed_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("source_db", "table_name", "window_start", "pk").agg(
+        F.sum("n_changes").alias("n_changes"), F.sum("n_deletes").alias("n_deletes"))
+
+
 def count_windows(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                  dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
-    """Count each batch's valid changes per table, ten-minute window and row, under ``out/partials``.
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Count each batch's new valid changes per table, ten-minute window and row, under ``out/partials``.
 
-    The per-row partial counts of all batches add up to the exact window
-    counts however late a change arrives, because no window is ever closed.
+    The per-row partial counts of all batches add up to the exact window counts however late a change arrives,
+    because no window is ever closed. The changes counted so far are kept under ``out/seen``.
     """
+    columns = ["change_seq", "arrival_ts", "source_db", "table_name", "commit_ts", "pk", "op"]
 
     def partial(batch: DataFrame, batch_id: int) -> None:
-        valid = ops.classify(batch).rows
-        counts = valid.groupBy(
+        new = write_new(ops.classify(batch).rows.select(*columns), f"{out}/seen", batch_id)
+        counts = new.groupBy(
             "source_db", "table_name", F.window("commit_ts", WINDOW_LENGTH).start.alias("window_start"), "pk",
         ).agg(F.count(F.lit(1)).alias("n_changes"),
               F.count(F.when(F.col("op") == "delete", 1)).alias("n_deletes"))
         counts.write.mode("overwrite").parquet(batch_folder(f"{out}/partials", batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out, "partials", window_partial_schema(), summed_counts, batch_id)
 
-    return _start(deduplicated(stream, dedup_delay).writeStream.foreachBatch(partial), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(partial), checkpoint, trigger)
 
 
 def window_counts(spark: SparkSession, out: str) -> DataFrame:
     """Per table and window: changes, deletes and distinct rows, from the partial counts."""
-    partials = read_batches(spark, f"{out}/partials", window_partial_schema())
-    per_key = partials.groupBy("source_db", "table_name", "window_start", "pk").agg(
-        F.sum("n_changes").alias("n_changes"), F.sum("n_deletes").alias("n_deletes"))
+    per_key = summed_counts(_parts(spark, out, "partials", window_partial_schema()))
     return per_key.groupBy("source_db", "table_name", "window_start").agg(
         F.sum("n_changes").cast("bigint").alias("n_changes"), F.sum("n_deletes").cast("bigint").alias("n_deletes"),
         F.count(F.lit(1)).alias("n_keys"))
@@ -285,25 +282,24 @@ def backup_name(prefix: str, batch_id: int) -> str:
 
 
 def publish_backups(stream: DataFrame, location: str, checkpoint: str, prefix: str = "changes",
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """After each batch, publish a complete backup of the source rows named by the batch.
 
-    The merge runs in complete mode, so every batch hands over the whole
-    merged state, delete markers included; the backup keeps the rows whose
-    winner is not a delete. A batch whose backup is already finished (a
-    replay after a failure) publishes nothing.
+    Each batch is merged into a state table beside the backups, and the backup is written from that table. A batch
+    whose backup is already finished (a replay after a failure) publishes nothing.
     """
+    state = f"{location.rstrip('/')}/{STATE_FOLDER}"
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        name = backup_name(prefix, batch_id)
-        if backups.is_finished(state.sparkSession, location, name):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, backup_name(prefix, batch_id)
+        if backups.is_finished(spark, location, name):
             return
-        rows = state.filter(F.col("op") != "delete").select(*ops.STATE_COLUMNS)
-        movement.backup_database(state.sparkSession, {(BACKUP_SCHEMA_NAME, BACKUP_TABLE_NAME): rows}, location,
+        write_winners(batch, state, batch_id, compact_every)
+        rows = current_state(spark, state).select(*ops.STATE_COLUMNS)
+        movement.backup_database(spark, {(BACKUP_SCHEMA_NAME, BACKUP_TABLE_NAME): rows}, location,
                                  prefix, dt.datetime.now(dt.timezone.utc), name=name)
 
-    writer = merged_state(stream).writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
 def newest_backup_rows(spark: SparkSession, location: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import movement
 from ..sources import backups, fs
-from ..sources.database import FolderDatabase, in_schemas
+from ..sources.database import PUBLIC_OR_ALL, FolderDatabase, chosen_schemas, in_schemas
 
 RESTORED_SCHEMA = T.StructType([
     T.StructField("backup_name", T.StringType()),
@@ -39,11 +39,11 @@ def _created_at(spark: SparkSession, location: str, name: str):
 
 
 def follow_backups(spark: SparkSession, location: str, target: FolderDatabase, checkpoint: str,
-                   pinned: str | None = None, schemas=("public",), trigger: dict | None = None) -> StreamingQuery:
+                   pinned: str | None = None, schemas=PUBLIC_OR_ALL, trigger: dict | None = None) -> StreamingQuery:
     """Restore into ``target`` each time a newer backup (or the pinned one) arrives at ``location``."""
     location = location.rstrip("/")
     fs.mkdirs(spark, location)
-    manifests = spark.readStream.schema(backups.MANIFEST_SCHEMA).json(f"{location}/*/manifest")
+    manifests = spark.readStream.schema(backups.MANIFEST_SCHEMA).option("maxFileAge", fs.ANY_AGE).json(f"{location}/*/manifest")
 
     def on_arrivals(batch: DataFrame, batch_id: int) -> None:
         # One small row per newly finished backup.
@@ -65,12 +65,13 @@ def follow_backups(spark: SparkSession, location: str, target: FolderDatabase, c
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def restored_tables(spark: SparkSession, target: FolderDatabase, schemas=("public",)) -> DataFrame:
+def restored_tables(spark: SparkSession, target: FolderDatabase, schemas=PUBLIC_OR_ALL) -> DataFrame:
     """Per table of the target: the backup it was restored from and its row count."""
     origin = target.origin(spark)
     if not origin:
         return spark.createDataFrame([], RESTORED_SCHEMA)
     rows = backups.manifest_rows(spark, origin["location"], origin["backup_name"])
+    schemas = chosen_schemas(schemas, [(r["schema_name"], r["table_name"]) for r in rows])
     out = [(r["backup_name"], r["table_name"], r["row_count"]) for r in rows if in_schemas(r["schema_name"], schemas)]
     return spark.createDataFrame(sorted(out, key=lambda r: r[1]), RESTORED_SCHEMA)
 
@@ -79,7 +80,7 @@ def copy_new_files(spark: SparkSession, source_dir: str, target_dir: str, checkp
                    schema: T.StructType, files_per_batch: int | None = None,
                    trigger: dict | None = None) -> StreamingQuery:
     """Copy the rows of source files not copied before into ``target_dir`` (zstd Parquet)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", fs.ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     writer = (reader.parquet(source_dir).writeStream.format("parquet").option("path", target_dir)

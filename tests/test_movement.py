@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from dbfleet.operators import movement as ops
 from dbfleet.plans import movement as plans
-from dbfleet.sources import fs
+from dbfleet.sources import backups, fs
 from dbfleet.sources.backups import BackupExists, VerificationFailed, backup_dir, data_rel_path
 from dbfleet.sources.database import FolderDatabase, JdbcDatabase, UnknownEngine, open_database
 
@@ -78,14 +79,14 @@ def test_failed_restore_leaves_target_unchanged(spark, scratch):
     manifest = ops.backup_database(spark, tables, loc, "app", AT1)
     target = FolderDatabase(f"{scratch}/target")
     ops.restore_database(spark, loc, target)
-    before = fs.read_text(spark, f"{target.path}/_current.json")
+    before = fs.newest_text(spark, target.path, "_current")
     name = manifest.first().backup_name
     # change the data of the second table behind the manifest's back
     tags_dir = f"{backup_dir(loc, name)}/{data_rel_path('public', 'tags')}"
     spark.createDataFrame([(7, ["x"])], "id int, tags array<string>").write.mode("append").parquet(tags_dir)
     with pytest.raises(VerificationFailed):
         ops.restore_database(spark, loc, target)
-    assert fs.read_text(spark, f"{target.path}/_current.json") == before
+    assert fs.newest_text(spark, target.path, "_current") == before
 
 
 def test_restore_rejects_changed_content_with_the_same_count(spark, scratch):
@@ -187,3 +188,70 @@ def test_jdbc_reads_split_on_an_integer_primary_key(spark, key_rows, fail, confi
     db.read(spark, "public", "t")
     reads = [(sql, split) for sql, split in db.seen if sql.startswith("SELECT * FROM")]
     assert reads == [('SELECT * FROM "public"."t"', want)]
+
+
+def test_restore_of_a_server_without_public_schema(spark, scratch):
+    tables = {("shop", "items"): spark.range(3), ("shop", "sales"): spark.range(2)}
+    ops.backup_database(spark, tables, f"{scratch}/loc", "shop", AT1)
+    target = FolderDatabase(f"{scratch}/target")
+    assert {r.status for r in ops.restore_database(spark, f"{scratch}/loc", target).collect()} == {"restored"}
+    assert {r.row_count for r in ops.copy_database(spark, target, FolderDatabase(f"{scratch}/copy")).collect()} == {2, 3}
+
+
+def test_publishing_is_atomic_at_every_step(spark, scratch, monkeypatch):
+    """Stop a publish before each file-system step: readers find all old tables or all new ones."""
+    target = FolderDatabase(f"{scratch}/target")
+    old, new = ({("public", t): spark.range(n) for t in ("a", "b")} for n in (1, 2))
+    for at, tables in ((AT1, old), (AT2, new)):
+        ops.backup_database(spark, tables, f"{scratch}/loc", "app", at)
+    first, second = sorted(r[0] for r in backups.read_manifests(spark, f"{scratch}/loc").select("backup_name").distinct().collect())
+    ops.restore_database(spark, f"{scratch}/loc", target, name=first)
+    real, steps, seen = fs._fs, [0, 0], set()
+
+    class Stopping:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            steps[0] += 1
+            if steps[0] == steps[1]:
+                raise InterruptedError(name)
+            return getattr(self.inner, name)
+
+    for stop in range(1, 60):
+        steps[:] = [0, stop]
+        monkeypatch.setattr(fs, "_fs", lambda s, p: Stopping(real(s, p)))
+        try:
+            ops.restore_database(spark, f"{scratch}/loc", target, name=second)
+            finished = True
+        except InterruptedError:
+            finished = False
+        monkeypatch.setattr(fs, "_fs", real)
+        counts = [target.read(spark, "public", t).count() for t in ("a", "b")]
+        assert counts in ([1, 1], [2, 2])
+        seen.add(counts[0])
+        if finished:
+            break
+    assert finished and seen == {1, 2}
+
+
+def test_odd_backups(spark, scratch):
+    """Nested maps, a name with pattern characters, emptied tables and one table name in two schemas."""
+    nested = spark.sql("SELECT id, array(struct(map('b', id, 'a', 1L) AS m)) AS x FROM range(3)")
+    tables = {("public", "t"): nested, ("public", "none"): spark.range(0), ("other", "t"): spark.range(5)}
+    ops.backup_database(spark, tables, f"{scratch}/loc", "app[1]", AT1)
+    name = ops.choose_backup(spark, f"{scratch}/loc")
+    target = FolderDatabase(f"{scratch}/target")
+    ops.restore_database(spark, f"{scratch}/loc", target, schemas=None)
+    assert target.read(spark, "public", "t").count() == 3
+    assert {r.status for r in ops.verify_backup(spark, f"{scratch}/loc", name).collect()} == {"ok"}
+    other = FolderDatabase(f"{scratch}/other")
+    ops.copy_database(spark, target, other, schemas=("public",))
+    diff = {r.table_name: r for r in ops.database_diff(spark, target, other).collect()}
+    assert (diff["t"].left_rows, diff["t"].right_rows, diff["t"].only_left) == (8, 3, 5)
+    for key in (("public", "t"), ("public", "none")):
+        folder = f"{backups.backup_dir(f'{scratch}/loc', name)}/{backups.data_rel_path(*key)}"
+        for file in os.listdir(folder):
+            os.remove(f"{folder}/{file}")
+    status = {r.status for r in ops.verify_backup(spark, f"{scratch}/loc", name).collect() if r.manifest_rows != 5}
+    assert status == {"missing"}

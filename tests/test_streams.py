@@ -175,7 +175,7 @@ def test_merge_with_compaction_gives_the_same_state(spark, scratch, rows, compac
     got_state = {(r.source_db, r.table_name, r.pk): (utc(r.commit_ts), r.change_seq, r.payload)
                  for r in got.collect()}
     assert got_state == model_state(rows)
-    assert os.path.exists(f"{out}/_base.json")
+    assert any(n.startswith("_updates.") for n in os.listdir(out))
 
 
 @pytest.mark.parametrize("n_files,per_batch", SPLITS)
@@ -209,13 +209,29 @@ def test_recurring_backup_publishes_one_full_backup_per_batch(spark, scratch, ro
     assert again == 4
 
 
-def test_rows_older_than_the_watermark_are_counted(spark, scratch, rows):
-    watched = f"{scratch}/incoming"
+def test_files_and_rows_of_any_age_arrive_once(spark, scratch, rows):
+    """A file a month older than the newest, changes out of order, a restart and a replayed batch lose nothing."""
+    watched, out = f"{scratch}/incoming", f"{scratch}/landed"
     late = [r[:6] + (r[6] - dt.timedelta(days=3),) + r[7:] for r in rows[:5]]
-    # Late rows are judged against the watermark of the batch before, so they come third.
     write_files(watched, rows[5:], [20, len(rows) - 25])
+    streams.ingest_row_changes(spark, watched, out, files_per_batch=1)
     write_files(watched, late, [5], first=2)
-    stream = changelog.read_change_stream(spark, watched, files_per_batch=1)
-    query = changelog.land_changes(stream, f"{scratch}/landed", f"{scratch}/cp")
-    changelog.run_to_end(query)
-    assert changelog.rows_dropped_by_watermark(query) == 5
+    os.utime(f"{watched}/changes-0002.parquet", (1_700_000_000 - 30 * 86_400,) * 2)
+    streams.ingest_row_changes(spark, watched, out, files_per_batch=1)
+    last = max(os.listdir(f"{out}/_checkpoint/commits"), key=lambda n: (n.isdigit(), n))
+    os.remove(f"{out}/_checkpoint/commits/{last}")  # as if the job had stopped before it noted the last batch
+    if os.path.exists(f"{out}/_checkpoint/commits/.{last}.crc"):
+        os.remove(f"{out}/_checkpoint/commits/.{last}.crc")
+    got = streams.ingest_row_changes(spark, watched, out, files_per_batch=1)
+    want = model_clean(late + rows[5:])
+    assert sorted(r.change_seq for r in got.collect()) == sorted(want)
+
+
+def test_no_job_keeps_state(spark, scratch, rows):
+    write_files(f"{scratch}/incoming", rows, [len(rows)])
+    stream = changelog.read_change_stream(spark, f"{scratch}/incoming")
+    for start, name in ((changelog.land_changes, "a"), (changelog.merge_changes, "b"), (changelog.count_windows, "c"),
+                        (changelog.publish_backups, "d")):
+        query = start(stream, f"{scratch}/{name}", f"{scratch}/cp-{name}")
+        changelog.run_to_end(query)
+        assert not any(p.stateOperators for p in query.recentProgress)
