@@ -132,7 +132,7 @@ def grant_change_plan(drift: DataFrame) -> DataFrame:
         privileges.alias("privileges"), statement.alias("statement"))
 
 
-def offboarding_impact(users: DataFrame, desired: DataFrame, objects: DataFrame, roles: DataFrame,
+def offboarding_impact(users: DataFrame, desired: DataFrame, rejects: DataFrame, objects: DataFrame, roles: DataFrame,
                        acls: DataFrame, grant_rows: DataFrame, servers: DataFrame) -> DataFrame:
     """For each departing user, the ordered steps of its removal and what each touches.
 
@@ -140,18 +140,22 @@ def offboarding_impact(users: DataFrame, desired: DataFrame, objects: DataFrame,
     revoke_privileges, drop_owned, reassign_owned_to``. Steps: 1 drop owned
     objects per accessible database, 2 reassign them, 3 revoke each declared
     spec (a default-table spec also revokes on all tables of each visible
-    schema of its database), 4 drop the user. 1 with 2, or any option on
-    MySQL, makes the plan ``invalid``.
+    schema of its database), 4 drop the user. 1 with 2, any option on MySQL,
+    or revoking from a user with a spec in ``rejects`` makes the plan ``invalid``.
     """
     leaving = users.filter(F.col("deleting") & F.col("drop_on_deletion"))
     reassign = F.coalesce(F.col("reassign_owned_to"), F.lit("")) != ""
     drop_owned = F.coalesce(F.col("drop_owned"), F.lit(False))
     revoke = F.coalesce(F.col("revoke_privileges"), F.lit(False))
     invalid = (drop_owned & reassign) | ((F.col("engine") == MYSQL) & (drop_owned | reassign | revoke))
-    leaving = leaving.withColumn("_invalid", invalid)
+    unclear = rejects.select("server_id", F.col("grantee").alias("user_name")).distinct().withColumn("_unclear", F.lit(True))
+    leaving = (leaving.join(unclear, ["server_id", "user_name"], "left")
+               .withColumn("_unclear", F.coalesce("_unclear", F.lit(False)) & revoke & ~invalid)
+               .withColumn("_invalid", invalid | F.col("_unclear")))
     bad = leaving.filter("_invalid").select(
         "server_id", "user_name", F.lit(0).alias("step"),
-        F.when(F.col("engine") == MYSQL, F.lit("invalid: drop options are not supported on MySQL"))
+        F.when(F.col("_unclear"), F.lit("invalid: a declared privilege spec of the user is rejected"))
+        .when(F.col("engine") == MYSQL, F.lit("invalid: drop options are not supported on MySQL"))
         .otherwise(F.lit("invalid: drop_owned and reassign_owned_to together")).alias("action"),
         F.lit("").alias("db"), F.lit("").alias("object_name"))
     ok = leaving.filter(~F.col("_invalid"))
@@ -218,5 +222,7 @@ def fleet_health_report(servers: DataFrame, objects: DataFrame, roles: DataFrame
 
 def observed_grants(grant_rows, acls, mysql_lines, servers, objects) -> DataFrame:
     """Observed side of the audit: every collected grant plus schema-wide holdings."""
-    return observed_for_drift(collect_grants(grant_rows, acls, mysql_lines, servers),
-                              schema_wide_coverage(objects, grant_rows, servers))
+    collected = collect_grants(grant_rows, acls, mysql_lines, servers)
+    # Coverage counts the collected grants, in which an ALL already stands for its privileges.
+    on_tables = collected.filter((F.col("level") == "table") & F.col("engine").isin(*PG_FAMILY)).withColumnRenamed("level", "object_type")
+    return observed_for_drift(collected, schema_wide_coverage(objects, on_tables, servers))

@@ -29,7 +29,10 @@ NULL_ACL_PUBLIC = ("CONNECT", "TEMPORARY")
 
 
 def _decode_acl_items(rows: DataFrame, letters: dict[str, str], keep: list[str]) -> Checked:
-    items = rows.select(*keep, "acl", F.posexplode_outer(A.raw_items(F.col("acl"))).alias("pos", "item"))
+    # Items must make up the whole text; after a quote that is never closed, nothing can be told apart.
+    whole = F.array_join(A.raw_items(F.col("acl")), ",") == A.acl_body(F.col("acl"))
+    broken = rows.filter(~whole).select(*keep, "acl", F.lit("items cannot be told apart").alias("reason"))
+    items = rows.filter(whole).select(*keep, "acl", F.posexplode_outer(A.raw_items(F.col("acl"))).alias("pos", "item"))
     bad_braces = rows.filter(A.acl_body(F.col("acl")).isNull()).withColumn(
         "reason", F.lit("ACL is not enclosed in braces"))
     parsed = items.filter(F.col("item").isNotNull())
@@ -41,7 +44,7 @@ def _decode_acl_items(rows: DataFrame, letters: dict[str, str], keep: list[str])
                            F.explode(A.item_letters(F.col("item"))).alias("letter"))
                .select(*keep, "grantee", mapping[F.col("letter")].alias("privilege"))
                .filter(F.col("privilege").isNotNull()).distinct())
-    rejects = bad_braces.select(*keep, "acl", "reason").unionByName(bad_items)
+    rejects = bad_braces.select(*keep, "acl", "reason").unionByName(bad_items).unionByName(broken)
     return Checked(decoded, rejects)
 
 

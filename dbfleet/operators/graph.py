@@ -33,10 +33,10 @@ def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst:
     found = _cut(base.withColumn("depth", F.lit(1)))
     frontier = found
     # The edges are the pairs found so far, at depth 1; reading them from there spares the source.
-    step_edges = found.select(*group, *[F.col(s).alias(f"_m_{s}") for s in src],
+    step_edges = found.select(*[F.col(g).alias(f"_g_{g}") for g in group], *[F.col(s).alias(f"_m_{s}") for s in src],
                               *[F.col(f"_t_{d}").alias(f"_n_{d}") for d in dst])
     for depth in count(2):
-        cond = [frontier[g] == step_edges[g] for g in group] + [
+        cond = [frontier[g] == step_edges[f"_g_{g}"] for g in group] + [
             frontier[t] == step_edges[f"_m_{s}"] for t, s in zip(target, src)]
         nxt = (frontier.join(step_edges, cond)
                .select(*[frontier[g] for g in group], *[frontier[s] for s in src],

@@ -53,10 +53,15 @@ def _tokens(c):
                     lambda x: x != "")
 
 
-def declared_specs(declared: DataFrame, servers: DataFrame) -> DataFrame:
-    """One row per declared spec of a resolved user, with the user's server and engine."""
+def declared_specs(declared: DataFrame, servers: DataFrame, leaving: bool = True) -> DataFrame:
+    """One row per declared spec of a resolved user, with the user's server and engine.
+
+    Without ``leaving``, users that are being deleted are left out: nothing is granted to them any more.
+    """
     users = resolve_server_refs(declared_objects(declared).filter(F.col("kind") == "User"), servers)
     users = users.filter(F.col("resolution").isin("local", "global")).join(server_engines(servers), "server_id")
+    if not leaving:
+        users = users.filter(~F.col("deleting"))
     privs = F.from_json(F.get_json_object("spec", "$.db_privs"), T.ArrayType(PRIV_SPEC))
     return users.select("namespace", F.col("name").alias("resource_name"), "server_id", "engine",
                         F.col("user_name").alias("grantee"), "server_privs",
@@ -231,7 +236,10 @@ def desired_grants(declared: DataFrame, servers: DataFrame, spec_rows: DataFrame
     pg = expand_pg_specs(declared, servers, spec_rows)
     my = expand_mysql_specs(declared, servers, spec_rows)
     rejects = pg.rejects.unionByName(my.rejects)
-    bad_users = rejects.select("server_id", "resource_name").distinct()
-    rows = pg.rows.unionByName(my.rows).join(bad_users, ["server_id", "resource_name"], "left_anti")
+    # By account, not by resource: another resource may declare the same account, whose grants are as uncertain.
+    bad_users = rejects.select("server_id", F.col("grantee").alias("_user")).distinct()
+    user = F.when(F.col("engine") == MYSQL, F.regexp_replace("grantee", "@%$", "")).otherwise(F.col("grantee"))
+    rows = (pg.rows.unionByName(my.rows).withColumn("_user", user)
+            .join(bad_users, ["server_id", "_user"], "left_anti").drop("_user"))
     return Checked(rows, rejects)
 

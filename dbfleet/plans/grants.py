@@ -236,9 +236,9 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _spec_rows(t: Tables) -> DataFrame:
+def _spec_rows(t: Tables, leaving: bool = True) -> DataFrame:
     """Declared specs of resolved users, stored once for the rows and the rejects that both read them."""
-    return _stored(specs.declared_specs(t.declared_resources, t.fleet_servers))
+    return _stored(specs.declared_specs(t.declared_resources, t.fleet_servers, leaving))
 
 
 def expand_pg_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,9 +260,9 @@ def _observed(t: Tables) -> DataFrame:
                                  t.catalog_objects)
 
 
-def _desired(t: Tables) -> specs.Checked:
+def _desired(t: Tables, leaving: bool = False) -> specs.Checked:
     """Desired grants and rejected specs, both from one stored table of declared specs."""
-    return specs.desired_grants(t.declared_resources, t.fleet_servers, _spec_rows(t))
+    return specs.desired_grants(t.declared_resources, t.fleet_servers, _spec_rows(t, leaving))
 
 
 def grant_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,8 +304,8 @@ def offboarding_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             "revoke_privileges"),
         (F.lower(F.get_json_object("spec", "$.drop_user_options.drop_owned")) == "true").alias("drop_owned"),
         F.get_json_object("spec", "$.drop_user_options.reassign_owned_to").alias("reassign_owned_to"))
-    desired = _stored(_desired(t).rows)
-    return audit.offboarding_impact(users, desired, t.catalog_objects, t.db_roles, t.acl_strings, t.grant_rows,
+    desired = _desired(t, leaving=True)
+    return audit.offboarding_impact(users, _stored(desired.rows), desired.rejects, t.catalog_objects, t.db_roles, t.acl_strings, t.grant_rows,
                                     t.fleet_servers)
 
 

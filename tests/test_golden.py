@@ -209,3 +209,48 @@ def test_latest_backup_can_be_narrowed_to_one_database(spark):
         "location string, object_name string, modified timestamp, size bigint")
     assert listings.pick_backup(listing).first().object_name == "crm_202601020000.dump"
     assert listings.pick_backup(listing, db="app").first().object_name == "app_202601010000.dump"
+
+
+def test_acl_with_an_open_quote_is_rejected(spark):
+    acls = spark.createDataFrame([
+        (1, "pg_database", "app", None, None, None, '{alice"=c/owner,bob=c/owner}'),
+        (1, "pg_database", "db2", None, None, None, '{"a,b"=Cc/owner,=T/owner}'),
+        (1, "pg_database", "db3", None, None, None, "{}")],
+        "server_id bigint, source string, db string, owner_role string, schema_name string, object_type string, acl string")
+    checked = grants.decode_database_acls(acls)
+    assert sorted((r.db, r.grantee, r.privilege) for r in checked.rows.collect()) == [
+        ("db2", "PUBLIC", "TEMPORARY"), ("db2", "a,b", "CONNECT"), ("db2", "a,b", "CREATE")]
+    assert [r.db for r in checked.rejects.collect()] == ["app"]
+
+
+def test_mysql_names_that_hold_keywords_and_commas(spark):
+    lines = ["GRANT SELECT (`x,y`, `b`), INSERT ON `plan TO act`.* TO `u`@`%`", "GRANT UPDATE ON `a ON b`.`t)` TO `u`@`%` WITH GRANT OPTION",
+             "GRANT `DBA ON call`@`%`,`r TO s`@`%` TO `u`@`%`"]
+    table = spark.createDataFrame([(2, "u", "%", i, line) for i, line in enumerate(lines)],
+                                  "server_id bigint, user_name string, host string, line_no int, line string")
+    checked = grants.decode_mysql_grants(table)
+    assert sorted((r.db, r.table_name, r.privilege, r.column_name) for r in checked.rows.collect()) == [
+        ("a ON b", "t)", "GRANT", ""), ("a ON b", "t)", "UPDATE", ""), ("plan TO act", "", "INSERT", ""),
+        ("plan TO act", "", "SELECT", "B"), ("plan TO act", "", "SELECT", "X,Y")]
+    assert [r.reason for r in checked.rejects.collect()] == ["role grant"]
+    assert sorted(r.role_name for r in grants.mysql_role_edges(table).collect()) == ["DBA ON call", "r TO s"]
+
+
+def test_one_bad_spec_of_a_shared_account_revokes_nothing(spark):
+    decl = users(spark, ("app", "my", [{"scope": "shop.*", "privs": "SELECT"}], ""), ("app", "my", [{"scope": "shop.*", "privs": "FLY"}], ""))
+    decl = decl.withColumn("name", F.concat("name", F.col("resource_uid").cast("string")))
+    assert specs.desired_grants(decl, servers(spark)).rows.count() == 0
+
+
+def test_all_on_every_table_counts_as_each_privilege(spark):
+    fleet = servers(spark).withColumn("engine", F.lit("cockroachdb")).filter("server_id = 1")
+    objects = spark.createDataFrame([
+        (1, 1, "database", "app", None, "app"), (2, 1, "schema", "app", None, "s"), (3, 1, "table", "app", "s", "t1"), (4, 1, "table", "app", "s", "t2")],
+        "object_id bigint, server_id bigint, kind string, db string, schema_name string, name string").withColumn("is_template", F.lit(False))
+    held = spark.createDataFrame([(1, "table", "app", "s", t, "ann", p, None, False) for t, p in (("t1", "ALL"), ("t2", "SELECT"), ("t2", "INSERT"))],
+                                 "server_id bigint, object_type string, db string, schema_name string, table_name string, grantee string, "
+                                 "privilege string, grantor string, is_grantable boolean")
+    acls = spark.createDataFrame([], "server_id bigint, source string, db string, owner_role string, schema_name string, object_type string, acl string")
+    lines = spark.createDataFrame([], "server_id bigint, user_name string, host string, line_no int, line string")
+    observed = audit.observed_grants(held, acls, lines, fleet, objects)
+    assert sorted(r.privilege for r in observed.filter("level = 'all_tables'").collect()) == ["INSERT", "SELECT"]
