@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import decimal
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,16 +43,9 @@ def _typed(v, sql_type: str):
 
 
 def insert_values(lines: DataFrame, table: str) -> DataFrame:
-    """``file_name, line_no, line, tuple_no, vals``: one row per value tuple of a table's INSERT lines.
-
-    Parsing long INSERT lines costs far more than moving them, so the table's
-    INSERT lines are first spread over all cores by range of
-    ``(file_name, line_no)``: a file's lines stay together, and a very large
-    file is split across tasks instead of landing in one.
-    """
+    """``file_name, line_no, line, tuple_no, vals``: one row per value tuple of a table's INSERT lines."""
     prefix = Q.insert_prefix(table)
     ins = lines.filter(F.startswith("line", F.lit(prefix)))
-    ins = ins.repartitionByRange(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
     body = F.substring("line", len(prefix) + 1, 1 << 30)
     return ins.select("file_name", "line_no", "line",
                       F.posexplode(Q.tuples(body)).alias("tuple_no", "tuple")).withColumn(
@@ -59,6 +54,24 @@ def insert_values(lines: DataFrame, table: str) -> DataFrame:
 
 def load_table(lines: DataFrame, table: str, columns) -> Checked:
     """Typed rows of one table's INSERT tuples; tuples that do not fit go to rejects."""
+    return split_parsed(parse_table(lines, table, columns), table, columns)
+
+
+def parse_once(lines: DataFrame, table: str, columns, path: str) -> Checked:
+    """Like :func:`load_table`, with the parsed table written to ``path``, so that rows and rejects read it from there."""
+    parsed = parse_table(lines, table, columns)
+    parsed.write.parquet(path)
+    return split_parsed(lines.sparkSession.read.schema(parsed.schema).parquet(path), table, columns)
+
+
+def split_parsed(parsed: DataFrame, table: str, columns) -> Checked:
+    return Checked(parsed.filter("reason IS NULL").select("file_name", *[c for c, _ in columns]),
+                   parsed.filter("reason IS NOT NULL").select("file_name", "line_no", "tuple_no", "line",
+                                                              F.lit(table).alias("table_name"), "reason"))
+
+
+def parse_table(lines: DataFrame, table: str, columns) -> DataFrame:
+    """Typed values of each INSERT tuple of a table, with a ``reason`` and the line where they do not fit."""
     t = insert_values(lines, table)
     n = len(columns)
     exprs, fits = [], []
@@ -72,27 +85,19 @@ def load_table(lines: DataFrame, table: str, columns) -> Checked:
     all_fit = F.col("_count_ok")
     for i in range(n):
         all_fit = all_fit & F.coalesce(F.col(f"_fit{i}"), F.lit(False))
-    rows = typed.filter(all_fit).select("file_name", *[c for c, _ in columns])
     bad_col = F.coalesce(*[F.when(~F.coalesce(F.col(f"_fit{i}"), F.lit(False)), F.lit(f"{c} does not fit {ty}"))
                            for i, (c, ty) in enumerate(columns)])
     reason = F.when(~F.col("_count_ok"), F.lit(f"expected {n} values")).otherwise(bad_col)
-    rejects = typed.filter(~all_fit).select("file_name", "line_no", "tuple_no", "line",
-                                            F.lit(table).alias("table_name"), reason.alias("reason"))
-    return Checked(rows, rejects)
+    return typed.select("file_name", "line_no", "tuple_no", F.when(~all_fit, F.col("line")).alias("line"),
+                        F.when(~all_fit, reason).alias("reason"), *[c for c, _ in columns])
 
 
 def dump_file_inventory(lines: DataFrame) -> DataFrame:
-    """Per dump file: database, time, size, completeness and what it holds.
-
-    Counting tuples runs the tuple pattern over every INSERT line, so lines
-    are spread over all cores by range of ``(file_name, line_no)`` first; the
-    per-file counts then combine in a small aggregation.
-    """
+    """Per dump file: database, time, size, completeness and what it holds."""
     base = F.regexp_extract("file_name", r"([^/]*)$", 1)
     n_tuples = F.when(F.startswith("line", F.lit("INSERT INTO")),
                       F.size(Q.tuples(F.col("line")))).otherwise(F.lit(0))
-    spread = lines.repartitionByRange(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
-    per_file = spread.groupBy("file_name").agg(
+    per_file = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max_by(F.startswith("line", F.lit("-- Dump completed")), F.col("line_no")).alias("complete"),
         F.count(F.when(F.startswith("line", F.lit("CREATE TABLE")), 1)).alias("n_tables"),
@@ -166,9 +171,23 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     manifest's commit marker written. Dumps whose backup already exists are
     skipped, so a rerun only adds new ones. ``staging`` is a new folder for
     this run on the same file system as ``location``.
+
+    A dump that holds tuples which do not fit, or rows of a table that is not
+    in ``tables``, would lose them, so it gives no backup; what kept it out is
+    written to ``staging/rejects``.
     """
     tables = tables or DUMP_TABLES
-    names = [r.asDict() for r in dump_backup_names(lines).collect()]
+    parsed = {}
+    for table, columns in tables.items():
+        parsed[table] = parse_once(lines, table, columns, f"{staging}/parsed/{table}")
+    other = lines.filter(F.startswith("line", F.lit("INSERT INTO")) & ~reduce(
+        or_, [F.startswith("line", F.lit(Q.insert_prefix(t))) for t in tables]))
+    rejects = reduce(DataFrame.unionByName, [p.rejects for p in parsed.values()], other.select(
+        "file_name", "line_no", F.lit(None).cast("int").alias("tuple_no"), "line",
+        F.regexp_extract("line", "INSERT INTO `([^`]*)`", 1).alias("table_name"), F.lit("unknown table").alias("reason")))
+    rejects.write.parquet(f"{staging}/rejects")
+    lossy = spark.read.schema(rejects.schema).parquet(f"{staging}/rejects").select("file_name").distinct()
+    names = [r.asDict() for r in dump_backup_names(lines).join(lossy, "file_name", "left_anti").collect()]
     present = set(fs.list_names(spark, location, dirs_only=True))
     todo = [r for r in names
             if backups.path_segment(r["backup_name"]) not in present or not backups.is_finished(spark, location, r["backup_name"])]
@@ -176,16 +195,15 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     if not todo:
         return spark.createDataFrame([], report_schema)
     ids = spark.createDataFrame([(r["file_name"], i) for i, r in enumerate(todo)], "file_name string, _bid int")
-    todo_lines = lines.join(ids.select("file_name"), "file_name", "left_semi")
     entries = []
     for table, columns in sorted(tables.items()):
         cols = [c for c, _ in columns]
-        rows = load_table(todo_lines, table, columns).rows.join(ids, "file_name").select("_bid", *cols)
+        rows = parsed[table].rows.join(ids, "file_name").select("_bid", *cols)
         out = f"{staging}/{table}"
         # No shuffle: dump lines arrive grouped by file, so each task holds few backups and writes
         # its rows of each straight into that backup's folder.
         rows.write.partitionBy("_bid").option("compression", "zstd").parquet(out)
-        staged = spark.read.parquet(out)
+        staged = spark.read.schema(rows.schema).parquet(out)
         data = staged.select(*cols)
         stats = staged.groupBy("_bid").agg(
             F.count(F.lit(1)).alias("n"),

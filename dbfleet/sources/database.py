@@ -106,17 +106,24 @@ class FolderDatabase:
 
 @dataclass
 class JdbcDatabase:
-    """A database server reached over JDBC; reads split into ranges of a numeric column."""
+    """A database server reached over JDBC; reads split into ranges of a numeric column.
+
+    Each range covers about ``rows_per_range`` key values, and ``fetch_size`` rows are held at a time.
+    """
 
     url: str
     engine: str
     properties: dict = field(default_factory=dict)
-    num_partitions: int = 8
+    rows_per_range: int = 1_000_000
+    fetch_size: int = 10_000
     split_columns: dict = field(default_factory=dict)
 
     def _options(self) -> dict:
         opts = {"url": self.url, **self.properties}
         opts.setdefault("driver", JDBC_ENGINES[self.engine][1])
+        opts.setdefault("fetchsize", str(self.fetch_size))
+        if self.engine == "mysql":  # this driver streams rows only through a server-side cursor
+            opts.setdefault("useCursorFetch", "true")
         return opts
 
     def query(self, spark: SparkSession, sql: str, split: str | None = None,
@@ -125,20 +132,27 @@ class JdbcDatabase:
         reader = spark.read.format("jdbc").options(**self._options())
         if split is None:
             return reader.option("query", sql).load()
+        split = self.quoted(split)
         if bounds is None:
-            b = (reader.option("query", f"SELECT MIN({split}) AS lo, MAX({split}) AS hi FROM ({sql}) b")
-                 .load().first())
+            b = (spark.read.format("jdbc").options(**self._options())
+                 .option("query", f"SELECT MIN({split}) AS lo, MAX({split}) AS hi FROM ({sql}) b").load().first())
             bounds = (b[0], b[1])
         lo, hi = bounds
         if lo is None:
             return reader.option("query", sql).load()
         return (reader.option("dbtable", f"({sql}) q").option("partitionColumn", split)
                 .option("lowerBound", str(lo)).option("upperBound", str(hi))
-                .option("numPartitions", str(self.num_partitions)).load())
+                .option("numPartitions", str(max(1, -(-(int(hi) - int(lo) + 1) // self.rows_per_range)))).load())
+
+    def quoted(self, name: str) -> str:
+        quote = "`" if self.engine == "mysql" else '"'
+        return quote + name.replace(quote, quote * 2) + quote
 
     def list_tables(self, spark: SparkSession) -> list[tuple[str, str]]:
         sql = ("SELECT table_schema AS s, table_name AS t FROM information_schema.tables "
-               "WHERE table_type = 'BASE TABLE'")
+               "WHERE table_type = 'BASE TABLE' AND "
+               + ("table_schema = database()" if self.engine == "mysql" else
+                  "table_schema NOT IN ('pg_catalog', 'information_schema', 'crdb_internal', 'pg_extension')"))
         if self.engine == "derby":
             sql = ("SELECT s.schemaname AS s, t.tablename AS t FROM sys.systables t "
                    "JOIN sys.sysschemas s ON t.schemaid = s.schemaid WHERE t.tabletype = 'T'")
@@ -151,7 +165,7 @@ class JdbcDatabase:
         when that is a single integer column; only without either is the table
         read by one task.
         """
-        qualified = f'"{schema}"."{table}"' if self.engine != "mysql" else f"`{schema}`.`{table}`"
+        qualified = f"{self.quoted(schema)}.{self.quoted(table)}"
         split = self.split_columns.get((schema, table)) or self.integer_primary_key(spark, schema, table)
         return self.query(spark, f"SELECT * FROM {qualified}", split=split)
 

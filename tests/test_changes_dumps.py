@@ -137,3 +137,24 @@ def test_arrival_delay_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, r.p50_delay_seconds), (0.99, r.p99_delay_seconds)):
             lo, hi = bisect.bisect_left(ds, v - 1e-9), bisect.bisect_right(ds, v + 1e-9)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_dumps_that_would_lose_rows_give_no_backup(spark, scratch):
+    """Made-up dumps: a good one, one with a value that does not fit and one with an unknown table."""
+    end = "-- Dump completed on 2026-12-01"
+    files = {"a": "INSERT INTO `people` VALUES (1,'x',NULL);", "b": "INSERT INTO `people` VALUES ('no number','x',NULL);",
+             "c": "INSERT INTO `secrets` VALUES (1);"}
+    rows = [(f"s3://bucket/{f}_202612010000.sql", n, line) for f, body in files.items() for n, line in enumerate(["CREATE TABLE `t` (", body, end], 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    report = sqldump.dumps_to_backups(spark, lines, f"{scratch}/backups", f"{scratch}/staging").collect()
+    assert {r.db for r in report} == {"a"}
+    rejects = spark.read.parquet(f"{scratch}/staging/rejects").collect()
+    assert sorted((r.table_name, r.reason) for r in rejects) == [("people", "id does not fit bigint"), ("secrets", "unknown table")]
+
+
+def test_names_of_source_databases_stay_text(spark, scratch):
+    rows = [(i, db, "public.t", 1, "upsert", "2026-11-01 00:00:00", "{}") for i, db in enumerate(["007", "", "a b"])]
+    table = spark.createDataFrame(rows, "change_seq long, source_db string, table_name string, pk long, op string, commit_ts string, payload string")
+    table.selectExpr("* except (commit_ts)", "timestamp(commit_ts) commit_ts", "timestamp(commit_ts) arrival_ts").write.parquet(f"{scratch}/row_changes.parquet")
+    got = c.backup_as_of(spark, scratch)
+    assert sorted(r.source_db for r in got.collect()) == ["", "007", "a b"]

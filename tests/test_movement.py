@@ -255,3 +255,40 @@ def test_odd_backups(spark, scratch):
             os.remove(f"{folder}/{file}")
     status = {r.status for r in ops.verify_backup(spark, f"{scratch}/loc", name).collect() if r.manifest_rows != 5}
     assert status == {"missing"}
+
+
+class RecordedReader:
+    """Stands in for ``spark.read``: notes options and answers bounds; made up for the test."""
+
+    def __init__(self, spark, log):
+        self.spark, self.log, self.own = spark, log, {}
+
+    def format(self, name):
+        return RecordedReader(self.spark, self.log)
+
+    def options(self, **more):
+        self.own |= more
+        return self
+
+    def option(self, name, value):
+        self.own[name] = value
+        return self
+
+    def load(self):
+        self.log.append(self.own)
+        return self.spark.createDataFrame([(1, 2_500_000)], "lo long, hi long")
+
+
+@pytest.mark.parametrize("engine,split,user_tables", [("postgres", '"Id"', "NOT IN ('pg_catalog'"), ("mysql", "`Id`", "= database()")])
+def test_jdbc_options(spark, engine, split, user_tables):
+    log = []
+    fake = type("Session", (), {"read": RecordedReader(spark, log)})()
+    db = JdbcDatabase("jdbc:stub", engine)
+    db.query(fake, "SELECT 1", split="Id")
+    bounds, read = log
+    assert split in bounds["query"] and read["partitionColumn"] == split
+    assert (read["numPartitions"], read["fetchsize"]) == ("3", "10000")
+    db.query(fake, "SELECT 1", split="Id", bounds=(1, 20_000_000))
+    assert log[-1]["numPartitions"] == "20"
+    db.list_tables(fake)
+    assert user_tables in log[-1]["query"]
