@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.engines import MYSQL, PG_FAMILY
 from ..functions.text import quote_ident
@@ -226,3 +227,25 @@ def observed_grants(grant_rows, acls, mysql_lines, servers, objects) -> DataFram
     # Coverage counts the collected grants, in which an ALL already stands for its privileges.
     on_tables = collected.filter((F.col("level") == "table") & F.col("engine").isin(*PG_FAMILY)).withColumnRenamed("level", "object_type")
     return observed_for_drift(collected, schema_wide_coverage(objects, on_tables, servers))
+
+
+def grant_drift_history(runs: DataFrame, drift: DataFrame) -> DataFrame:
+    """Per audit run and scope: drift items that are new, resolved or persisting since the server's previous run.
+
+    An item is a distinct privilege to grant or revoke. Runs that broke off do not count. Each item is sent to its
+    own run and to the next one, where the two sides meet in one grouped count; NULL and ``''`` are the same.
+    """
+    order = Window.partitionBy("server_id").orderBy("started_at", "run_id")
+    finished = runs.filter(F.col("finished_at").isNotNull()).select(
+        "run_id", "server_id", F.lead("run_id").over(order).alias("next_run"))
+    scope = ["grantee", "level", "db", "schema_name", "table_name", "owner_role"]
+    items = (drift.filter(F.col("action").isin("grant", "revoke"))
+             .select("run_id", *[F.coalesce(c, F.lit("")).alias(c) for c in (*scope, "column_name", "privilege")], "action")
+             .distinct().join(finished, "run_id"))
+    sides = F.explode(F.array(F.struct(F.col("run_id").alias("run"), F.lit(1).alias("now")),
+                              F.struct(F.col("next_run").alias("run"), F.lit(2).alias("now")))).alias("side")
+    met = (items.select("server_id", *scope, "column_name", "privilege", "action", sides).filter("side.run IS NOT NULL")
+           .groupBy(F.col("side.run").alias("run_id"), "server_id", *scope, "column_name", "privilege", "action")
+           .agg(F.sum("side.now").alias("met")))
+    return met.groupBy("run_id", "server_id", *scope).agg(
+        *[F.count(F.when(F.col("met") == n, 1)).alias(name) for n, name in ((1, "n_new"), (2, "n_resolved"), (3, "n_persisting"))])

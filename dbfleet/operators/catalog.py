@@ -113,3 +113,16 @@ def superuser_inventory(roles: DataFrame, servers: DataFrame) -> DataFrame:
               .select("server_id", "user_name", "host", "engine", F.col("rolcanlogin").alias("can_login")))
     counts = supers.groupBy("server_id").agg(F.count(F.lit(1)).alias("n_superusers"))
     return supers.join(counts, "server_id")
+
+
+def inventory_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Compare two results of :func:`server_inventory`: what came, what went, and whether anything changed."""
+    lists = ("databases", "users")
+    sides = [df.select("server_id", F.struct("connection_available", *lists).alias(side))
+             for df, side in ((previous, "old"), (current, "new"))]
+    both = sides[0].join(sides[1], "server_id", "full_outer")
+    names = lambda side, kind: F.coalesce(F.col(f"{side}.{kind}"), F.array().cast("array<string>"))
+    more = lambda one, other, kind: F.sort_array(F.array_except(names(one, kind), names(other, kind)))
+    return both.select("server_id", (~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+                       *[c for kind in lists for c in (more("new", "old", kind).alias(f"{kind}_added"),
+                                                       more("old", "new", kind).alias(f"{kind}_removed"))])

@@ -32,9 +32,9 @@ from ..functions.checksum import checksum, count_and_checksum, without_maps
 from ..sources import fs
 from ..sources.backups import (
     REPORT_COLUMNS, BackupExists, BackupNotFound, VerificationFailed, backup_dir, data_rel_path, default_name,
-    is_finished, manifest_rows, read_backup_table, read_manifests, write_manifest,
+    is_finished, manifest_rows, read_backup_table, read_manifests, table_schema, write_manifest,
 )
-from ..sources.database import PUBLIC_OR_ALL, FolderDatabase, chosen_schemas, in_schemas
+from ..sources.database import PUBLIC_OR_ALL, FolderDatabase, chosen_schemas, in_schemas, path_segment
 
 RESTORE_REPORT = T.StructType([
     T.StructField("schema_name", T.StringType()),
@@ -57,6 +57,15 @@ VERIFY_REPORT = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+REHEARSAL_REPORT = T.StructType([
+    T.StructField("location", T.StringType()),
+    T.StructField("backup_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("manifest_rows", T.LongType()),
+    T.StructField("restored_rows", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
 DIFF_REPORT = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("left_rows", T.LongType()),
@@ -297,6 +306,33 @@ def verify_backup(spark: SparkSession, location: str, name: str, parallel: int =
     return spark.createDataFrame(_parallel(one, rows, parallel), VERIFY_REPORT)
 
 
+def rehearse_restores(spark: SparkSession, locations: dict[str, str], scratch: str, parallel: int = 4) -> DataFrame:
+    """Restore the newest finished backup of each location into its own scratch database and verify every table.
+
+    ``locations`` maps a name to a backup location; the databases are new folders under ``scratch``. Each restored
+    table is read back and compared with the manifest. A damaged table does not keep the others from being restored.
+    """
+    todo = []
+    for label, location in sorted(locations.items()):
+        todo += [(label, location, row) for row in manifest_rows(spark, location, choose_backup(spark, location))]
+
+    def one(item):
+        label, location, row = item
+        rel = data_rel_path(row["schema_name"], row["table_name"])
+        report = (label, row["backup_name"], row["table_name"], row["row_count"])
+        if not fs.has_data(spark, f"{backup_dir(location, row['backup_name'])}/{row['data_path']}"):
+            return label, None, (*report, 0, "missing")
+        path = f"{scratch}/{path_segment(label)}/{rel}"
+        write_observed(read_backup_table(spark, location, row), path, mode="errorifexists")
+        count, found = count_and_checksum(spark.read.schema(table_schema(row)).parquet(path))
+        return label, ((row["schema_name"], row["table_name"]), rel), (*report, count, table_status(row, count, found))
+
+    done = _parallel(one, todo, parallel)
+    for label in locations:
+        FolderDatabase(f"{scratch}/{path_segment(label)}").publish(spark, dict(d for name, d, _ in done if name == label and d))
+    return spark.createDataFrame([row for _, _, row in done], REHEARSAL_REPORT)
+
+
 # ---------------------------------------------------------------- diff
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import session
 from ..operators import catalog as ops
 from ..sources.tables import Tables
 from .common import write_rejects
@@ -104,3 +105,10 @@ def superuser_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.superuser_inventory(t.db_roles, t.fleet_servers)
 
+
+
+def inventory_changes(spark: SparkSession, tables_dir: str, previous: DataFrame) -> DataFrame:
+    """What changed since the ``previous`` inventory; the current one is written for the next comparison."""
+    path = f"{session.run_dir(spark, 'server_inventory')}/inventory"
+    server_inventory(spark, tables_dir).write.parquet(path)
+    return ops.inventory_changes(previous, spark.read.parquet(path))

@@ -312,3 +312,30 @@ def offboarding_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audit.fleet_health_report(t.fleet_servers, t.catalog_objects, t.db_roles, t.job_records, t.grant_rows)
+
+
+def grant_drift_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the drift of each server changed from one nightly audit to the next."""
+    t = Tables(spark, tables_dir)
+    return audit.grant_drift_history(t.audit_runs, t.audit_drift)
+
+
+GRANT_DRIFT_HISTORY_SQL = """
+WITH runs AS (
+  SELECT run_id, server_id, lag(run_id) OVER (PARTITION BY server_id ORDER BY started_at, run_id) AS previous
+  FROM audit_runs WHERE finished_at IS NOT NULL),
+items AS (
+  SELECT DISTINCT run_id, grantee, level, coalesce(db, '') AS db, coalesce(schema_name, '') AS schema_name,
+         coalesce(table_name, '') AS table_name, coalesce(owner_role, '') AS owner_role,
+         coalesce(column_name, '') AS column_name, privilege, action
+  FROM audit_drift WHERE action IN ('grant', 'revoke')),
+own AS (SELECT r.server_id, i.* FROM items i JOIN runs r USING (run_id)),
+earlier AS (SELECT r.server_id, i.* REPLACE (r.run_id AS run_id) FROM items i JOIN runs r ON i.run_id = r.previous)
+SELECT run_id, server_id, grantee, level, db, schema_name, table_name, owner_role,
+       count(*) FILTER (WHERE o.run_id IS NOT NULL AND e.run_id IS NULL) AS n_new,
+       count(*) FILTER (WHERE o.run_id IS NULL) AS n_resolved,
+       count(*) FILTER (WHERE o.run_id IS NOT NULL AND e.run_id IS NOT NULL) AS n_persisting
+FROM own o FULL JOIN earlier e
+USING (run_id, server_id, grantee, level, db, schema_name, table_name, owner_role, column_name, privilege, action)
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dbfleet.operators import catalog as catalog_operators
 from dbfleet.plans import catalog, history
 
 CASES = [
@@ -61,3 +62,14 @@ def test_quantiles_within_rank_error(spark, sf001):
             lo, hi = bisect.bisect_left(ds, v), bisect.bisect_right(ds, v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_inventory_changes(spark):
+    """Two made-up inventories: a changed server, one that went silent, an unchanged, a new and a removed one."""
+    kind = "server_id long, connection_available boolean, databases array<string>, users array<string>"
+    old = spark.createDataFrame([(1, True, ["a", "b"], ["u"]), (2, True, ["a"], ["u"]), (3, None, [], []), (4, True, ["x"], [])], kind)
+    new = spark.createDataFrame([(1, True, ["b", "d", "c"], ["u"]), (2, False, [], []), (3, None, [], []), (5, True, [], ["n"])], kind)
+    got = catalog_operators.inventory_changes(old, new).orderBy("server_id").collect()
+    assert [tuple(r) for r in got] == [
+        (1, True, ["c", "d"], ["a"], [], []), (2, True, [], ["a"], [], ["u"]), (3, False, [], [], [], []),
+        (4, True, [], ["x"], [], []), (5, True, [], [], ["n"], [])]

@@ -151,3 +151,9 @@ def test_role_closure_matches_brute_force(spark):
                         want.add((sid, u, role[0], role[1], depth))
             frontier = nxt
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_drift_history(spark, request, same_rows, which):
+    folder = request.getfixturevalue(which)
+    assert same_rows(g.grant_drift_history(spark, folder), folder, g.GRANT_DRIFT_HISTORY_SQL)

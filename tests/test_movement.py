@@ -292,3 +292,17 @@ def test_jdbc_options(spark, engine, split, user_tables):
     assert log[-1]["numPartitions"] == "20"
     db.list_tables(fake)
     assert user_tables in log[-1]["query"]
+
+
+def test_rehearsal_restores_good_tables_of_damaged_backups(spark, scratch):
+    tables = {("public", t): spark.range(5).withColumn("x", F.lit(t)) for t in ("a", "b")}
+    for place in ("good", "damaged"):
+        ops.backup_database(spark, tables, f"{scratch}/{place}", "app", AT1)
+    name = ops.choose_backup(spark, f"{scratch}/damaged")
+    folder = f"{backup_dir(f'{scratch}/damaged', name)}/{data_rel_path('public', 'b')}"
+    for file in os.listdir(folder):
+        os.remove(f"{folder}/{file}")
+    got = ops.rehearse_restores(spark, {p: f"{scratch}/{p}" for p in ("good", "damaged")}, f"{scratch}/scratch").collect()
+    assert sorted((r.location, r.table_name, r.restored_rows, r.status) for r in got) == [
+        ("damaged", "a", 5, "ok"), ("damaged", "b", 0, "missing"), ("good", "a", 5, "ok"), ("good", "b", 5, "ok")]
+    assert FolderDatabase(f"{scratch}/scratch/damaged").list_tables(spark) == [("public", "a")]
