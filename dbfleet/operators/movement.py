@@ -318,7 +318,7 @@ def rehearse_restores(spark: SparkSession, locations: dict[str, str], scratch: s
 
     def one(item):
         label, location, row = item
-        rel = data_rel_path(row["schema_name"], row["table_name"])
+        rel = f"_versions/rehearsal/{data_rel_path(row['schema_name'], row['table_name'])}"
         report = (label, row["backup_name"], row["table_name"], row["row_count"])
         if not fs.has_data(spark, f"{backup_dir(location, row['backup_name'])}/{row['data_path']}"):
             return label, None, (*report, 0, "missing")
