@@ -341,9 +341,9 @@ def _hashable(df: DataFrame) -> DataFrame:
 
 
 def table_diff(left: DataFrame | None, right: DataFrame | None) -> tuple[int, int, int, int, bool]:
-    """Row counts and multiset differences of two versions of a table, in one aggregation.
+    """Row counts and multiset differences of two versions of a table.
 
-    Rows are grouped by their full value (NULLs equal NULLs); each group's two
+    Tables with equal counts and checksums are equal, which takes no shuffle to find out. Otherwise rows are grouped by their full value (NULLs equal NULLs); each group's two
     counts give how many copies one side has beyond the other.
     """
     if left is None or right is None:
@@ -354,6 +354,9 @@ def table_diff(left: DataFrame | None, right: DataFrame | None) -> tuple[int, in
     if not same:
         nl, nr = int(left.count()), int(right.count())
         return nl, nr, nl, nr, False
+    found = count_and_checksum(left)
+    if found == count_and_checksum(right):
+        return found[0], found[0], 0, 0, True
     tagged = (_hashable(left).withColumn("_side", F.lit(1))
               .unionByName(_hashable(right).withColumn("_side", F.lit(-1))))
     keys = [F.col(f"`{c}`") for c in left.columns]

@@ -22,6 +22,8 @@ CASES = [
      ["source_db", "table_name", "n_rows", "n_redelivered", "n_null_commit", "n_bad_op", "n_late",
       "max_delay_seconds"]),
     (c.hot_keys_topk, c.HOT_KEYS_TOPK_SQL, ["rank", "source_db", "table_name", "pk", "n_changes"]),
+    (c.row_history, c.ROW_HISTORY_SQL,
+     ["source_db", "table_name", "pk", "valid_from", "valid_to", "change_seq", "payload"]),
     (c.backup_as_of, c.BACKUP_AS_OF_SQL, ["source_db", "table_name", "pk", "commit_ts", "change_seq", "payload"]),
 ]
 
