@@ -8,6 +8,8 @@ match them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -269,3 +271,34 @@ def approx_distinct_grantees(grant_rows: DataFrame, rsd: float = 0.01) -> DataFr
 
 def known_engine(servers: DataFrame) -> DataFrame:
     return servers.select("server_id", normalized_engine("engine").alias("engine"))
+
+
+TABLE_RIGHTS = ("SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE", "REFERENCES", "TRIGGER")
+
+
+def effective_table_access(objects: DataFrame, roles: DataFrame, grant_rows: DataFrame, servers: DataFrame) -> DataFrame:
+    """What each role may do on each table: through its own grants, PUBLIC, ownership and superuser status.
+
+    Privileges are gathered per table and grantee first. The pairs of roles and tables that PUBLIC and superusers
+    make are the result itself, found by equi-joins within a server.
+    """
+    table = ["server_id", "db", "schema_name", "table_name"]
+    rights = F.array(*map(F.lit, TABLE_RIGHTS))
+    engines = server_engines(servers).filter(F.col("engine").isin(*PG_FAMILY)).select("server_id", F.when(
+        F.col("engine") == COCKROACHDB, F.array_append(rights, F.lit("BACKUP"))).otherwise(rights).alias("all_rights"))
+    known = objects.filter(F.col("kind") == "table").join(engines, "server_id").select(
+        "server_id", "db", _blank("schema_name").alias("schema_name"), F.col("name").alias("table_name"), "owner", "all_rights")
+    tables = known.drop("owner").distinct()
+    users = roles.groupBy("server_id", "user_name").agg(F.max("rolsuper").alias("is_super"))
+    held = (grant_rows.filter(F.col("object_type") == "table").withColumn("schema_name", _blank("schema_name")).join(tables, table)
+            .groupBy(*table, F.col("grantee").alias("user_name"))
+            .agg(F.flatten(F.collect_set(F.when(F.col("privilege") == "ALL", F.col("all_rights")).otherwise(F.array("privilege")))).alias("rights")))
+    parts = [
+        held.join(users, ["server_id", "user_name"]),
+        held.filter(F.col("user_name") == "PUBLIC").drop("user_name").join(users, "server_id"),
+        known.withColumnRenamed("owner", "user_name").withColumnRenamed("all_rights", "rights").join(users, ["server_id", "user_name"]),
+        tables.withColumnRenamed("all_rights", "rights").join(users.filter("is_super"), "server_id"),
+    ]
+    columns = ["server_id", "user_name", *table[1:]]
+    every = reduce(DataFrame.unionByName, [part.select(*columns, "rights") for part in parts])
+    return every.groupBy(*columns).agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("rights")))).alias("privileges"))

@@ -339,3 +339,36 @@ FROM own o FULL JOIN earlier e
 USING (run_id, server_id, grantee, level, db, schema_name, table_name, owner_role, column_name, privilege, action)
 GROUP BY ALL
 """
+
+
+def effective_table_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return grants.effective_table_access(t.catalog_objects, t.db_roles, t.grant_rows, t.fleet_servers)
+
+
+EFFECTIVE_TABLE_ACCESS_SQL = """
+WITH engines AS (
+  SELECT server_id, lower(trim(engine)) AS engine FROM fleet_servers WHERE lower(trim(engine)) IN ('postgres', 'cockroachdb')),
+rights AS (
+  SELECT server_id, unnest(['SELECT', 'INSERT', 'UPDATE', 'DELETE', 'TRUNCATE', 'REFERENCES', 'TRIGGER']) AS privilege FROM engines
+  UNION ALL SELECT server_id, 'BACKUP' FROM engines WHERE engine = 'cockroachdb'),
+tables AS (
+  SELECT DISTINCT server_id, db, coalesce(schema_name, '') AS schema_name, name AS table_name, owner
+  FROM catalog_objects JOIN engines USING (server_id) WHERE kind = 'table'),
+roles AS (SELECT server_id, user_name, bool_or(rolsuper) AS is_super FROM db_roles GROUP BY ALL),
+access AS (
+  SELECT r.server_id, r.user_name, t.db, t.schema_name, t.table_name, a.privilege
+  FROM tables t JOIN roles r USING (server_id) JOIN rights a USING (server_id)
+  WHERE r.is_super OR r.user_name = t.owner
+     OR EXISTS (SELECT 1 FROM grant_rows g WHERE g.object_type = 'table' AND g.server_id = t.server_id AND g.db = t.db
+                AND coalesce(g.schema_name, '') = t.schema_name AND g.table_name = t.table_name
+                AND g.grantee IN (r.user_name, 'PUBLIC') AND g.privilege = 'ALL')
+  UNION
+  SELECT r.server_id, r.user_name, t.db, t.schema_name, t.table_name, g.privilege
+  FROM tables t JOIN roles r USING (server_id)
+  JOIN grant_rows g ON g.object_type = 'table' AND g.server_id = t.server_id AND g.db = t.db
+    AND coalesce(g.schema_name, '') = t.schema_name AND g.table_name = t.table_name AND g.grantee IN (r.user_name, 'PUBLIC')
+  WHERE g.privilege <> 'ALL')
+SELECT server_id, user_name, db, schema_name, table_name, list_sort(list(DISTINCT privilege)) AS privileges
+FROM access GROUP BY ALL
+"""

@@ -9,6 +9,8 @@ from dbfleet.operators import grants as ops
 from dbfleet.plans import grants as g
 
 CASES = [
+    (g.effective_table_access, g.EFFECTIVE_TABLE_ACCESS_SQL,
+     ["server_id", "user_name", "db", "schema_name", "table_name", "privileges"]),
     (g.decode_database_acls, g.DECODE_DATABASE_ACLS_SQL, ["server_id", "db", "grantee", "privilege"]),
     (g.decode_default_acls, g.DECODE_DEFAULT_ACLS_SQL, ["server_id", "db", "owner_role", "grantee", "privilege"]),
     (g.schema_wide_coverage, g.SCHEMA_WIDE_COVERAGE_SQL,
