@@ -28,7 +28,7 @@ from .common import stored, with_columns
 
 GRAM = 20
 #: Bytes of text in a block of documents; a bucket holds the anchors of about as much.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 #: Bytes that are hashed at a time.
 STEP = 1_000_000
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -145,36 +145,58 @@ def split_repeats(found: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, later, np.repeat(shared, np.diff([*grams, len(doc)]))
 
 
+def tied(at: np.ndarray, group: np.ndarray, keys, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort suffixes by one key after the other, and go on only with those that still tie with another document's.
+
+    ``keys`` are functions from positions to the next part of the suffixes there; ``doc`` is indexed by position.
+    Returns the positions that tie in all keys, in order, and the number of their tie.
+    """
+    for key in keys:
+        values = key(at)
+        order = np.lexsort((values, group))
+        at, values, group = at[order], values[order], group[order]
+        first = starts_of(group, values)
+        if not len(at):
+            break
+        sizes = np.diff([*first, len(at)])
+        shared = np.repeat(np.minimum.reduceat(doc[at], first) < np.maximum.reduceat(doc[at], first), sizes)
+        at, group = at[shared], np.repeat(np.arange(len(first)), sizes)[shared]
+    return at, group
+
+
 def repeated_starts(context: np.ndarray, doc: np.ndarray, inside: np.ndarray, length: int) -> np.ndarray:
     """For each row and each start in it, whether an earlier document has the same ``length`` bytes there.
 
     ``inside`` says which starts are strings of one document. Equal strings start at the same place of their
     rows, as both rows were cut around the anchor. Starts that are 1 or 2 modulo 3 are the difference cover: they
-    are sorted and ranked first. Any other suffix is sorted by its first byte and the rank of the rest.
+    are sorted first, by all but their last byte, and keep their rank. A long tie of any other two suffixes is
+    then settled by their first byte and the ranks after it.
     """
     width = context.shape[1] + 8
     text = np.pad(context, ((0, 0), (0, 8))).ravel()
     words = text.astype(np.uint64)
     for span in (1, 2, 4):  # the next 8 bytes at every position, as a number
         words[:-span] = words[:-span] << np.uint64(8 * span) | words[span:]
-    steps = [*range(0, length - 8, 8), length - 8]
-    ranks, result = np.zeros(len(text), np.int64), np.zeros(inside.shape, bool)
+    owner = np.repeat(doc, width)
     starts = np.arange(inside.shape[1] + 1)
-    for columns in (starts[starts % 3 > 0], starts[:-1][starts[:-1] % 3 == 0]):
-        row, start = np.repeat(np.arange(len(context)), len(columns)), np.tile(columns, len(context))
-        at = row * width + start
-        cover = columns[0] == 1
-        order = np.lexsort([words[at + step] for step in reversed(steps)] if cover else (ranks[at + 1], text[at]))
-        at, row, start = at[order], row[order], start[order]
-        new = np.ones(len(at), bool)
-        new[1:] = np.any([words[at[1:] + step] != words[at[:-1] + step] for step in steps], axis=0)
-        ranks[at] = np.cumsum(new)
-        real = np.append(inside, np.zeros((len(inside), 1), bool), axis=1)[row, start]
-        groups = np.flatnonzero(new)
-        least = np.minimum.reduceat(np.where(real, doc[row], np.iinfo(np.int64).max), groups)
-        later = real & (doc[row] > np.repeat(least, np.diff([*groups, len(at)])))
-        result[row[later], start[later]] = True
-    return result
+    cover, others = ((np.arange(len(context))[:, None] * width + chosen).ravel() for chosen in (
+        starts[starts % 3 > 0], starts[:-1][starts[:-1] % 3 == 0]))
+    steps = [*range(0, length - 9, 8), length - 9]
+    cover, group = tied(cover, np.zeros(len(cover), np.int64), [lambda at, step=step: words[at + step] for step in steps], owner)
+    ranks = np.zeros(len(text) + 1, np.int64)
+    ranks[cover] = group + 1
+    del words
+    others = others[ranks[others + 1] > 0]
+    result = np.zeros((len(context), width), bool)
+    real = np.zeros((len(context), width), bool)
+    real[:, :inside.shape[1]] = inside
+    real, flat = real.ravel(), result.ravel()
+    for at, group, key in ((cover, group, lambda at: text[at + length - 1]), (others, ranks[others + 1], lambda at: text[at])):
+        at, group = tied(at[real[at]], group[real[at]], [key], owner)
+        if len(at):
+            first = starts_of(group)
+            flat[at] = owner[at] > np.repeat(np.minimum.reduceat(owner[at], first), np.diff([*first, len(at)]))
+    return result[:, :inside.shape[1]]
 
 
 class Block:
