@@ -208,7 +208,7 @@ def role_flag_drift(declared: DataFrame, servers: DataFrame, roles: DataFrame) -
                            F.explode(F.split(F.coalesce("server_privs", F.lit("")), ",")).alias("t"))
               .select("server_id", "user_name", F.upper(F.trim("t")).alias("flag"))
               .filter(F.col("flag") != "").distinct())
-    base = F.when(F.startswith("flag", F.lit("NO")), F.substring("flag", 3, 1000)).otherwise(F.col("flag"))
+    base = F.when(F.startswith("flag", F.lit("NO")), F.regexp_replace("flag", "^NO", "")).otherwise(F.col("flag"))
     flags = F.create_map(*[x for k, v in ROLE_FLAGS.items() for x in (F.lit(k), F.lit(v))])
     tokens = tokens.withColumn("_base", base).withColumn("_col", flags[F.col("_base")])
     tokens = tokens.withColumn("_col", F.when(F.col("_col").isNull(), flags[F.col("flag")]).otherwise(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import acl as A
 from ..functions import mysql as M
-from ..functions.engines import COCKROACHDB, PG_FAMILY, normalized_engine
+from ..functions.engines import COCKROACHDB, PG_FAMILY
 from .catalog import Checked, list_objects, server_engines
 
 GRANT_COLUMNS = ("server_id", "engine", "grantee", "level", "db", "schema_name", "table_name", "column_name",
@@ -269,10 +269,6 @@ def approx_distinct_grantees(grant_rows: DataFrame, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("grantee", rsd).cast("double").alias("est_grantees"))
 
 
-def known_engine(servers: DataFrame) -> DataFrame:
-    return servers.select("server_id", normalized_engine("engine").alias("engine"))
-
-
 TABLE_RIGHTS = ("SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE", "REFERENCES", "TRIGGER")
 
 
