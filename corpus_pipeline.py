@@ -20,7 +20,8 @@ LEAST_SHARE = 0.3
 
 def bundled(docs: DataFrame) -> DataFrame:
     """``doc_id, text, rest``: all other columns in one, so that none clashes with a column an operator adds."""
-    return docs.select("doc_id", "text", F.struct("doc_id", *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text"))).alias("rest"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct("doc_id", *others).alias("rest"))
 
 
 def unbundled(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -124,10 +124,12 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
-    finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("v", lambda x: x != 0)
+    finite = (F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+              & F.exists("v", lambda x: x != 0))
     rows = rows.select("vec_id", F.when(F.col("vec_id").isNotNull() & finite, F.col("v")).alias("v")).withColumn("key", F.xxhash64("v"))
     usable = rows.where("v is not null")
-    distinct = stored(usable.groupBy("key", "v").agg(F.count_distinct("vec_id").alias("weight"), F.min("vec_id").alias("first_id")), "distinct-vectors")
+    distinct = stored(usable.groupBy("key", "v").agg(
+        F.count_distinct("vec_id").alias("weight"), F.min("vec_id").alias("first_id")), "distinct-vectors")
     count, size = distinct.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
     size = size or 1
     hashes = max(1, round(log(max(count, 2) / BUCKET, 4 * size)) + 1) if count > BUCKET else 1
@@ -163,14 +165,19 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
         route, "bucket long, own boolean, key long, weight long, vector binary, buckets binary")
     # A bucket with very many vectors is cut into parts, and each part of its own vectors meets each part of the visitors.
     large = stored(routed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).where("parts > 1"), "large-buckets")
-    part = F.pmod("key", F.col("parts"))
-    cells = (routed.join(broadcast_if_small(large, F.lit(16)), "bucket", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("cell", F.explode(F.when(F.col("other") == F.col("part"), F.array(F.struct(
-                 F.col("part").alias("x"), F.col("part").alias("y"), F.col("own").alias("is_own"), F.lit(True).alias("is_visit"))))
-                 .otherwise(F.array(F.struct(F.col("part").alias("x"), F.col("other").alias("y"), F.col("own").alias("is_own"), F.lit(False).alias("is_visit")),
-                                    F.struct(F.col("other").alias("x"), F.col("part").alias("y"), F.lit(False).alias("is_own"), F.lit(True).alias("is_visit"))))))
-             .select("bucket", "key", "weight", "vector", "buckets", "cell.*").where("is_own or is_visit"))
+    part, other, own = F.col("part"), F.col("other"), F.col("own")
+
+    def cell(x, y, is_own, is_visit):
+        return F.struct(x.alias("x"), y.alias("y"), is_own.alias("is_own"), is_visit.alias("is_visit"))
+
+    met = F.when(other == part, F.array(cell(part, part, own, F.lit(True)))).otherwise(
+        F.array(cell(part, other, own, F.lit(False)), cell(other, part, F.lit(False), F.lit(True))))
+    cells = (routed.join(broadcast_if_small(large, F.lit(16)), "bucket", "left")
+             .withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod("key", F.col("parts")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("bucket", "key", "weight", "vector", "buckets", F.explode(met).alias("cell"))
+             .select("*", "cell.*").drop("cell").where("is_own or is_visit"))
     links = stored(cells.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, n long, b long"), "vector-links")
 
     counts = links.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n"))
@@ -178,7 +185,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     members = (distinct.select("key", "weight", "first_id").join(counts, "key", "left").join(roots, "key", "left")
                .withColumn("root", F.coalesce("root", "key")))
     firsts = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = members.join(firsts, "root").select("key", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
-    return (usable.select("vec_id", "key").join(found, "key").select("vec_id", "n_links", "component_id")
-            .unionByName(rows.where("v is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
+    others = F.coalesce("n", F.lit(0)) + F.col("weight") - 1
+    found = members.join(firsts, "root").select("key", others.alias("n_links"), "component_id")
+    alone = rows.where("v is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return (usable.select("vec_id", "key").join(found, "key").select("vec_id", "n_links", "component_id").unionByName(alone)
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

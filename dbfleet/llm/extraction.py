@@ -134,14 +134,16 @@ def merged(one: list[dict], other: list[dict]) -> list[dict]:
             result.append((one[i] if j is None else other[j]) | {"optional": True})
         else:
             a, b = one[i], other[j]
-            result.append(a | {"repeated": a["repeated"] or b["repeated"], "optional": a["optional"] or b["optional"],
-                               "same": a["same"] if a["same"] == b["same"] else None} | {n: a[n] + b[n] for n in ("pages", "chars", "links")})
+            result.append(a | {n: a[n] or b[n] for n in ("repeated", "optional")}
+                          | {"same": a["same"] if a["same"] == b["same"] else None}
+                          | {n: a[n] + b[n] for n in ("pages", "chars", "links")})
     return result
 
 
 def expression(wrapper: list[dict]) -> str:
     """The wrapper in the usual notation, for people to read."""
-    return " ".join(f"({' '.join(g['slots'])})" + {(1, 1): "*", (1, 0): "+", (0, 1): "?", (0, 0): ""}[g["repeated"], g["optional"]] for g in wrapper)
+    marks = {(True, True): "*", (True, False): "+", (False, True): "?", (False, False): ""}
+    return " ".join(f"({' '.join(g['slots'])})" + marks[g["repeated"], g["optional"]] for g in wrapper)
 
 
 def is_furniture(slot: str) -> bool:
@@ -190,7 +192,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         wrappers[key] = merged(wrappers[key], wrapper) if key in wrappers else wrapper
 
     def rows(wrappers: dict) -> pa.Table:
-        return pa.table({"host": pa.array([h for h, _ in wrappers], pa.string()), "part": pa.array([p for _, p in wrappers], pa.int32()),
+        return pa.table({"host": pa.array([h for h, _ in wrappers], pa.string()),
+                         "part": pa.array([p for _, p in wrappers], pa.int32()),
                          "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string())})
 
     def read(batches):
@@ -231,7 +234,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
                     known.clear() if len(known) > 1000 else None
                     known[wrapper] = json.loads(wrapper)
                 texts.append(main_text(page or "", known[wrapper]))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                             ["page_id", "url", "text"])
 
-    return (hosted.join(broadcast_if_small(wrappers, F.octet_length("wrapper") + 100), "host").select(F.col("page_id").cast("long"), "url", "html", "wrapper")
+    return (hosted.join(broadcast_if_small(wrappers, F.octet_length("wrapper") + 100), "host")
+            .select(F.col("page_id").cast("long"), "url", "html", "wrapper")
             .mapInArrow(extract, "page_id long, url string, text string"))

@@ -127,8 +127,9 @@ class LicenseModel:
         found = []
         for number, paragraph in enumerate(text.split("\n")):
             words = paragraph.split()
-            known = [self.weights[g] for g in grams(words) if g in self.weights] if not self.pairs.isdisjoint(zip(words, words[1:])) else None
-            if known:
+            if self.pairs.isdisjoint(zip(words, words[1:])):
+                continue
+            if known := [self.weights[g] for g in grams(words) if g in self.weights]:
                 chances = self.probabilities(self.bias + np.sum(known, axis=0))
                 family, chance = self.families[chances.argmax()], float(chances.max())
                 if family != UNKNOWN and chance >= LIKELY and (likeness := self.likeness(words, family)) >= CONFIRMED:

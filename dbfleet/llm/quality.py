@@ -85,7 +85,8 @@ def measure(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(
                 [statistics(text) for text in batch.column("text").to_pylist()], pa.list_(pa.float64()))], ["doc_id", "stats"])
 
-    return stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, stats array<double>"), "text-statistics")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return stored(texts.mapInArrow(count, "doc_id long, stats array<double>"), "text-statistics")
 
 
 def fit(stats: DataFrame, labels: DataFrame) -> QualityModel:
@@ -106,10 +107,12 @@ def fit(stats: DataFrame, labels: DataFrame) -> QualityModel:
         for batch in batches:
             features = model.expand(matrix(batch.column("stats")))
             total += features.T @ np.column_stack([features, batch.column("label").to_numpy()])
-        yield pa.RecordBatch.from_pydict({"i": pa.array(range(FEATURES + 1), pa.int32()), "sums": pa.array(list(total), pa.list_(pa.float64()))})
+        yield pa.RecordBatch.from_pydict({"i": pa.array(range(FEATURES + 1), pa.int32()),
+                                          "sums": pa.array(list(total), pa.list_(pa.float64()))})
 
     def add(table):
-        return pa.table({"i": table.column("i")[:1], "sums": pa.array([matrix(table.column("sums").combine_chunks()).sum(axis=0)], pa.list_(pa.float64()))})
+        total = matrix(table.column("sums").combine_chunks()).sum(axis=0)
+        return pa.table({"i": table.column("i")[:1], "sums": pa.array([total], pa.list_(pa.float64()))})
 
     total = np.array([r.sums for r in rows.mapInArrow(equations, "i int, sums array<double>").groupBy("i")
                       .applyInArrow(add, "i int, sums array<double>").orderBy("i").collect()])
@@ -135,6 +138,7 @@ def score(stats: DataFrame, model: QualityModel) -> DataFrame:
 
     def apply(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(matrix(batch.column("stats"))))], ["doc_id", "score"])
+            scores = pa.array(model.scores(matrix(batch.column("stats"))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return stats.mapInArrow(apply, "doc_id long, score double")

@@ -52,7 +52,8 @@ def assign_shards(documents: DataFrame, limit: int, carry: tuple[str, ...] = ())
     while True:
         bits = min(bits, 64)
         placed = rows.withColumn("cell", prefix(F.col("key"), bits))
-        cells = stored(placed.groupBy("cell").agg(F.sum("n_bytes").alias("bytes"), F.min("key").alias("low"), F.max("key").alias("high")), "hash-cells")
+        cells = stored(placed.groupBy("cell").agg(
+            F.sum("n_bytes").alias("bytes"), F.min("key").alias("low"), F.max("key").alias("high")), "hash-cells")
         found = stored(directory(cells, bits, limit), "shard-directory")
         placed = placed.join(broadcast_if_small(found, F.lit(2 * bits + 40)), "cell").drop("cell")
         parts.append(placed.where("shard is not null"))

@@ -115,7 +115,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 2) -> Da
     one has a null ``component_id``. Other columns are ignored.
     """
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")), "distinct-fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    distinct = stored(prints.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
     count = distinct.count()
     every = max(1, count // FITTED)
     sample = np.array([r[0] for r in distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0)
