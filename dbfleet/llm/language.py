@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from .common import stored, with_columns
 #: Training bounds: distinct texts per language, runs of words taken evenly from each text, and words in a run.
 TEXTS, RUNS, RUN_WORDS = 150, 4, 50
 STEPS, RATE, DECAY = 40, 0.1, 1e-4
-#: Words that are labelled at a time.
-AT_ONCE = 1_000_000
+#: Words that are labelled at a time, new words that are looked at together, words remembered, and texts read together.
+AT_ONCE, NEW_WORDS, REMEMBERED, READ = 500_000, 20_000, 1_000_000, 2_000
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -116,26 +117,38 @@ class LanguageModel:
                 v += 0.01 * (rise**2 - v)
                 value += RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
         self.weights, self.change = values[0].astype(np.float32), values[1].astype(np.float32)
+        #: Words met while labelling, and their evidence.
+        self.numbers: dict[str, int] = {}
+        self.evidence = np.empty((0, len(languages)), np.float32)
+        self.letterless = np.empty(0, np.int32)
+
+    def read(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The words of each text as rows of ``evidence``; words that are new get their row."""
+        if len(self.evidence) > REMEMBERED:
+            self.numbers, self.evidence, self.letterless = {}, self.evidence[:0], self.letterless[:0]
+        numbers = self.numbers
+        found = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall((text or "").lower())], np.int32)
+                 for text in texts]
+        new = list(islice(numbers, len(self.evidence), None))
+        for start in range(0, len(new), NEW_WORDS):
+            rows, begins = indexed(new[start:start + NEW_WORDS], self.known)
+            self.evidence = np.concatenate([self.evidence, np.add.reduceat(self.weights[rows], begins)])
+        # Numerals such as Roman or vulgar fractions pass for words; without any letter they are none.
+        if letterless := [numbers[w] for w in new if not w.isalpha() and not any(map(str.isalpha, w))]:
+            self.letterless = np.append(self.letterless, letterless)
+        return [f[~np.isin(f, self.letterless)] for f in found] if len(self.letterless) else found
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """The expected share of each language in the words of each text; zeros for a text without letters."""
-        numbers: dict[str, int] = {}
-        found = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall((text or "").lower())], np.int32)
-                 for text in texts]
+        found = self.read(texts)
         result = np.zeros((len(texts), len(self.languages)))
-        # Numerals such as Roman or vulgar fractions pass for words; without any letter they are none.
-        real = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in numbers], bool)
-        if not real.all():
-            found = [f[real[f]] for f in found]
-        if not real.any():
-            return result
-        rows, begins = indexed(list(numbers), self.known)
-        evidence = np.add.reduceat(self.weights[rows], begins)
         sizes = np.array([len(f) for f in found])
         order = np.argsort(-sizes, kind="stable")
         order = order[sizes[order] > 0]
+        if not len(order):
+            return result
         for part in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // AT_ONCE)) + 1):
-            each = marginals(evidence[np.concatenate([found[i] for i in part])], sizes[part], self.change)
+            each = marginals(self.evidence[np.concatenate([found[i] for i in part])], sizes[part], self.change)
             result[part] = np.add.reduceat(each, np.cumsum(sizes[part]) - sizes[part]) / sizes[part][:, None]
         return result
 
@@ -147,8 +160,13 @@ def learn_languages(documents: DataFrame, texts: int = TEXTS) -> LanguageModel |
     """
     labelled = documents.select("lang", "text", F.xxhash64("text").alias("key")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    numbered = labelled.select("lang", "key").distinct().withColumn("n", F.expr("row_number() over (partition by lang order by key)"))
-    chosen = stored(numbered.where(F.col("n") <= texts).drop("n"), "language-sample")
+    keys = stored(labelled.select("lang", "key").distinct(), "language-keys")
+    # Keys are evenly spread numbers, so a share of their range holds about as many texts as wanted, without a sort.
+    counts = keys.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    low = F.shiftrightunsigned("key", 1) / F.lit(2.0**63) <= F.lit(2 * texts + 20) / F.col("n")
+    numbered = keys.join(F.broadcast(counts), "lang").where(low).withColumn(
+        "place", F.expr("row_number() over (partition by lang order by shiftrightunsigned(key, 1), key)"))
+    chosen = stored(numbered.where(F.col("place") <= texts).select("lang", "key"), "language-sample")
 
     def cut(batches):
         for batch in batches:
@@ -177,8 +195,9 @@ def identify(documents: DataFrame, model: LanguageModel | None, carry: tuple[str
 
     def label(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            shares = model.shares(texts) if model else np.zeros((len(texts), 1))
+            texts = batch.column("text")
+            shares = np.concatenate([model.shares(texts.slice(start, READ).to_pylist()) for start in range(0, len(texts), READ)]
+                                    ) if model and len(texts) else np.zeros((len(texts), 1))
             best = [(model.languages[s.argmax()], min(1.0, float(s.max()))) if s.any() else (UNKNOWN, 0.0) for s in shares]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, names), pa.array([b[0] for b in best], pa.string()),
