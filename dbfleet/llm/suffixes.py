@@ -329,7 +329,7 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         return pa.table([texts.column(n) for n in names] + [pa.array(c[block.rows], pa.int64()) for c in (
             block.sizes, removed, spans)] + [kept.take(pa.array(block.rows))], names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marks = stored(placed.where("doc_id is not null").select("_text", "_doc", "_tag")
+    marks = stored(placed.where(F.col("doc_id").isNotNull() & (F.octet_length("_text") >= length)).select("_text", "_doc", "_tag")
                    .mapInArrow(find, "part int, packed binary, is_mark boolean")
                    .groupBy("part").applyInArrow(compare, "_block int, packed binary"), "repeated-anchors")
     blocks_of_text = placed.groupBy("_block")

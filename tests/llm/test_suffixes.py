@@ -32,6 +32,7 @@ def test_equals_brute_force(docs, monkeypatch, length):
     rows = [(i, "".join(text(pick.randrange(0, 40)) + pick.choice(passages)[pick.randrange(0, 9):]
                         for _ in range(pick.randrange(0, 7)))) for i in range(150)]
     rows += [(200 + i, rows[7][1]) for i in range(20)] + [(300, None), (301, ""), (None, passages[8]), (-5, passages[7])]
+    rows += [(400 + i, passages[0][:25] + "short") for i in range(2)]
     pick.shuffle(rows)
     got = suffixes.without_repeats(docs(rows), length).collect()
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(
