@@ -10,6 +10,9 @@ A text has far more suffixes than can be shuffled, so the work is cut down witho
    anchor hash, and the suffixes of one bucket at a time are sorted. Positions whose number modulo 3 is 1 or 2
    form a difference cover; their ranks are computed first and settle all ties beyond a suffix's next bytes.
    Neighbours in this order that share ``length`` bytes are the repeats.
+   A gram that very many anchors share, such as that of a line in every third document, would fill one bucket.
+   The strings around its anchors are dealt by their own hashes instead, each once for a block of documents, and
+   come back with the first document that has them.
 3. The repeated strings go back to their documents, which drop every byte that one of them covers.
 
 Tasks hold one block of documents or one bucket, packed in arrays; their number grows with the input.
@@ -29,6 +32,8 @@ from .common import stored, with_columns
 GRAM = 20
 #: Bytes of text in a block of documents; a bucket holds the anchors of about as much.
 BLOCK_BYTES = 6_000_000
+#: Anchors with the same gram, from which on their strings are compared one by one instead of in one bucket.
+MANY = 1000
 #: Bytes that are hashed at a time.
 STEP = 1_000_000
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -37,7 +42,11 @@ NONE = np.uint64(2**64 - 1)
 PLACE = [("doc", "<i8"), ("tag", "<i4"), ("at", "<i4")]
 ANCHOR = [*PLACE, ("gram", "<u4"), ("around", "<u8")]
 #: ``starts`` has a bit for each string around an anchor that is repeated; none: still to be compared.
-MARK = [*PLACE, ("starts", "<u4")]
+MARK = [*PLACE, ("starts", "<u8")]
+#: Instead of ``starts``: still to be compared, and very many anchors have the same gram.
+COMMON = np.uint64(2**63)
+#: Two hashes of a string, the first document that has it, and the block that asks for it.
+STRING = [("one", "<u8"), ("two", "<u4"), ("doc", "<i8"), ("block", "<i4")]
 
 
 def pack(columns: dict, where=slice(None)) -> bytes:
@@ -67,6 +76,11 @@ def dealt(columns: dict, to: np.ndarray, name: str) -> pa.Table:
         [pack(columns, order[a:b]) for a, b in zip(first, ends)], pa.binary())})
 
 
+def joined(packed: pa.Table, strings: pa.Table) -> pa.Table:
+    """Both tables in one; the packed rows of the second are in a column of their own."""
+    return pa.concat_tables([packed, strings.rename_columns([strings.column_names[0], "strings"])], promote_options="default")
+
+
 def padded(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes plus one of all texts with ``length`` zeros around each; where each text starts; its size."""
     offsets = np.frombuffer(texts.buffers()[1], "<i4", len(texts) + 1, 4 * texts.offset).astype(np.int64)
@@ -145,6 +159,20 @@ def split_repeats(found: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, later, np.repeat(shared, np.diff([*grams, len(doc)]))
 
 
+def beyond(gram: np.ndarray, count: int) -> np.ndarray:
+    """Which places of a sorted column have ``count`` equal ones before them."""
+    first = starts_of(gram)
+    return np.arange(len(gram)) - np.repeat(first, np.diff([*first, len(gram)])) >= count
+
+
+def first_docs(strings: dict) -> tuple[dict, np.ndarray]:
+    """Strings sorted by their hashes and documents, and for each the first document that has it."""
+    order = np.lexsort((strings["doc"], strings["two"], strings["one"]))
+    strings = {name: column[order] for name, column in strings.items()}
+    first = starts_of(strings["one"], strings["two"])
+    return strings, np.repeat(strings["doc"][first], np.diff([*first, len(order)]))
+
+
 def tied(at: np.ndarray, group: np.ndarray, keys, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes by one key after the other, and go on only with those that still tie with another document's.
 
@@ -217,6 +245,21 @@ class Block:
     def texts_of(self, marks: dict) -> np.ndarray:
         return np.searchsorted(self.keys, self.key(marks["doc"], marks["tag"]))
 
+    def strings(self, marks: dict, length: int) -> dict:
+        """The strings around the marked anchors that lie inside their text: place in ``values``, hashes, document."""
+        text = self.texts_of(marks)
+        at, low = self.starts[text] + marks["at"], self.starts[text]
+        change = np.zeros(len(self.values) + 1, np.int32)
+        np.add.at(change, np.maximum(at - length + GRAM, low), 1)
+        np.add.at(change, np.minimum(at, low + self.sizes[text] - length) + 1, -1)
+        at = np.flatnonzero(np.cumsum(change) > 0)
+        one, two = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+        for step in range(length):
+            value = self.values[at + step]
+            one, two = one * BASE + value, two * MIX + value
+        return {"at": at, "one": one, "two": (two >> np.uint64(32)).astype(np.uint32),
+                "doc": self.docs[self.keys >> 32][np.searchsorted(self.starts, at, side="right") - 1]}
+
 
 def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop every byte covered by a ``length``-byte string that also starts in a document with a smaller id.
@@ -230,7 +273,7 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
     if not 36 <= length <= 51:
         raise ValueError("length must be from 36 to 51")
     before = length - GRAM
-    every = np.uint32((1 << before + 1) - 1)
+    every = np.uint64((1 << before + 1) - 1)
     rows = documents.select(
         F.col("doc_id").cast("long"), *carry,
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"),
@@ -244,8 +287,11 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         found = {name: np.concatenate([f[name] for f in found]) for name, _ in ANCHOR}
         order, later, _ = split_repeats(found)
         found = {name: column[order] for name, column in found.items()}
-        marks = {name: found[name][later] for name, _ in PLACE} | {"starts": np.full(later.sum(), every, np.uint32)}
         rest = {name: column[~later] for name, column in found.items()}
+        common = beyond(rest["gram"], MANY)  # the others are enough to tell that the gram is common
+        marks = {name: np.concatenate([found[name][later], rest[name][common]]) for name, _ in PLACE} | {
+            "starts": np.repeat([every, COMMON], [later.sum(), common.sum()])}
+        rest = {name: column[~common] for name, column in rest.items()}
         anchors_out = dealt(rest, rest["gram"] % blocks, "part")
         marks_out = dealt(marks, marks["tag"] % blocks, "part")
         for table, is_mark in ((anchors_out, False), (marks_out, True)):
@@ -276,25 +322,33 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         marks = unpack(table.filter(pa.array(marked)).column("packed"), MARK)
         found = unpack(table.filter(pa.array(~marked)).column("packed"), ANCHOR)
         order, later, shared = split_repeats(found)
-        chosen = later | shared
+        gram = found["gram"][order]
+        common = np.isin(gram, gram[beyond(gram, MANY - 1)])
+        chosen = later | shared | common
         marks = {name: np.concatenate([marks[name], found[name][order][chosen]]) for name, _ in PLACE} | {
-            "starts": np.concatenate([marks["starts"], np.where(later[chosen], every, 0).astype(np.uint32)])}
+            "starts": np.concatenate([marks["starts"], np.select(
+                [later[chosen], common[chosen]], [every, COMMON], np.uint64(0))])}
         return dealt(marks, marks["tag"] % blocks, "_block")
 
     def cut(texts, marks):
-        """The surroundings of the anchors still to be compared, as text."""
+        """The surroundings of the anchors still to be compared, as text, and the strings around common ones."""
         marks = unpack(marks.column("packed"), MARK)
-        marks = {name: column[marks["starts"] == 0] for name, column in marks.items()}
-        if not len(marks["doc"]):
-            return pa.table({"part": pa.array([], pa.int32()), "packed": pa.array([], pa.binary())})
+        common, marks = [{name: column[marks["starts"] == kind] for name, column in marks.items()} for kind in (COMMON, 0)]
+        if not len(marks["doc"]) and not len(common["doc"]):
+            return pa.table({name: pa.array([], kind) for name, kind in (("part", pa.int32()), ("packed", pa.binary()), ("strings", pa.binary()))})
         block = Block(texts, length)
+        strings, _ = first_docs(block.strings(common, length))
+        once = starts_of(strings["one"], strings["two"])
+        strings["block"] = np.full(len(strings["doc"]), texts.column("_block")[0].as_py(), np.int32)
+        strings = {name: strings[name][once] for name, _ in STRING}
+        strings = dealt(strings, (strings["one"] >> np.uint64(33)).astype(np.int64) % blocks, "part")
         text = block.texts_of(marks)
         around = block.values[(block.starts[text] + marks["at"] - before)[:, None] + np.arange(before + length)]
         gram = around[:, before:before + GRAM].astype(np.uint64)
         part = (gram * BASE ** np.arange(1, GRAM + 1, dtype=np.uint64)).sum(axis=1) * MIX >> np.uint64(33)
         columns = {name: marks[name] for name, _ in PLACE} | {
             "size": block.sizes[text].astype(np.int32), "around": (np.maximum(around, 1) - 1).astype(np.uint8)}
-        return dealt(columns, part.astype(np.int64) % blocks, "part")
+        return joined(dealt(columns, part.astype(np.int64) % blocks, "part"), strings)
 
     def sort(table):
         found = unpack(table.column("packed"), [*PLACE, ("size", "<i4"), ("around", f"({before + length},)u1")])
@@ -302,13 +356,17 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         inside = (begin >= 0) & (begin + length <= found["size"][:, None])
         repeated = repeated_starts(found["around"], found["doc"], inside, length)
         starts = (repeated.astype(np.uint32) << np.arange(before + 1, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
-        marks = {name: found[name][starts > 0] for name, _ in PLACE} | {"starts": starts[starts > 0]}
-        return dealt(marks, marks["tag"] % blocks, "_block")
+        marks = {name: found[name][starts > 0] for name, _ in PLACE} | {"starts": starts[starts > 0].astype(np.uint64)}
+        strings, first = first_docs(unpack(table.column("strings"), STRING))
+        later = strings["doc"] > first
+        strings = {name: column[later] for name, column in (strings | {"doc": first}).items()}
+        return joined(dealt(marks, marks["tag"] % blocks, "_block"), dealt(strings, strings["block"], "_block"))
 
     names = ["doc_id", *carry]
 
     def remove(texts, marks):
-        marks = unpack(marks.column("packed"), MARK)
+        known, marks = unpack(marks.column("strings"), STRING), unpack(marks.column("packed"), MARK)
+        common, marks = [{name: column[(marks["starts"] == COMMON) == is_common] for name, column in marks.items()} for is_common in (True, False)]
         block = Block(texts, length)
         change = np.zeros(len(block.values) + 1, np.int32)
         text = block.texts_of(marks) if len(marks["doc"]) else np.empty(0, np.int64)
@@ -320,6 +378,12 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         row, start = np.nonzero(marks["starts"][~full][:, None] >> np.arange(before + 1, dtype=np.uint32) & 1)
         np.add.at(change, at[~full][row] - before + start, 1)
         np.add.at(change, at[~full][row] - before + start + length, -1)
+        if len(common["doc"]):
+            known["at"] = np.full(len(known["doc"]), -1)
+            strings, first = first_docs({name: np.concatenate([column, known[name]]) for name, column in block.strings(common, length).items()})
+            at = strings["at"][(strings["at"] >= 0) & (strings["doc"] > first)]
+            np.add.at(change, at, 1)
+            np.add.at(change, at + length, -1)
         covered = np.cumsum(change[:-1]) > 0
         ends = np.concatenate([[0], np.cumsum(covered)]), np.concatenate([[0], np.cumsum(covered & ~np.roll(covered, 1))])
         removed, spans = (e[block.starts + block.sizes] - e[block.starts] for e in ends)
@@ -333,7 +397,7 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
                    .mapInArrow(find, "part int, packed binary, is_mark boolean")
                    .groupBy("part").applyInArrow(compare, "_block int, packed binary"), "repeated-anchors")
     blocks_of_text = placed.groupBy("_block")
-    edges = (blocks_of_text.cogroup(marks.groupBy("_block")).applyInArrow(cut, "part int, packed binary")
-             .groupBy("part").applyInArrow(sort, "_block int, packed binary"))
-    return (blocks_of_text.cogroup(marks.unionByName(edges).groupBy("_block"))
+    edges = (blocks_of_text.cogroup(marks.groupBy("_block")).applyInArrow(cut, "part int, packed binary, strings binary")
+             .groupBy("part").applyInArrow(sort, "_block int, packed binary, strings binary"))
+    return (blocks_of_text.cogroup(marks.unionByName(edges, allowMissingColumns=True).groupBy("_block"))
             .applyInArrow(remove, with_columns(placed.select(names), "n_bytes long, n_removed long, n_spans long, kept binary")))

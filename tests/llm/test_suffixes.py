@@ -22,8 +22,9 @@ def expected(rows, length):
         yield i, len(text), sum(gone), len([r for r in bytes(gone).split(b"\x00") if r]), kept
 
 
-@pytest.mark.parametrize("length", [50, 37])
-def test_equals_brute_force(docs, monkeypatch, length):
+@pytest.mark.parametrize("length, many", [(50, 1000), (37, 1000), (50, 3), (51, 1)])
+def test_equals_brute_force(docs, monkeypatch, length, many):
+    monkeypatch.setattr(suffixes, "MANY", many)
     monkeypatch.setattr(suffixes, "BLOCK_BYTES", 9_000)
     monkeypatch.setattr(suffixes, "STEP", 3_000)
     pick = random.Random(length)
@@ -45,3 +46,18 @@ def test_repeated_rows_and_empty_tables(docs):
     got = suffixes.without_repeats(docs(rows), carry=("score",)).collect()
     assert sorted((r.doc_id, r.n_removed, r.score) for r in got) == [(1, 0, "z"), (1, 0, "z"), (1, 0, "z"), (2, 50, "z")]
     assert suffixes.without_repeats(docs([])).count() == 0
+
+
+def test_no_bucket_holds_all_anchors_of_a_common_line(docs, monkeypatch):
+    whole = suffixes.repeated_starts
+
+    def limited(context, *rest):
+        assert len(context) < 2000
+        return whole(context, *rest)
+
+    monkeypatch.setattr(suffixes, "repeated_starts", limited)
+    pick = random.Random(2)
+    text = lambda: "".join(pick.choices("abcdefgh", k=40))
+    line = "".join(pick.choices("ijklmnop", k=60))
+    got = suffixes.without_repeats(docs([(i, text() + line + text()) for i in range(3000)])).collect()
+    assert {(r.doc_id > 0, r.n_removed >= 60) for r in got} == {(False, False), (True, True)}
