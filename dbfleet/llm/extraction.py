@@ -157,25 +157,23 @@ def is_furniture(slot: str) -> bool:
     return False
 
 
-def chosen(wrapper: list[dict]) -> list[bool]:
-    """Which groups of a wrapper hold the article."""
-    plain = [not any(map(is_furniture, g["slots"])) for g in wrapper]
-    inside = [p and any(re.search(r"(^|/)(article|main)(/|$)", s) for s in g["slots"]) for p, g in zip(plain, wrapper)]
+def chosen(page: list[dict], wrapper: list[dict]) -> list[bool]:
+    """Which groups of a page hold the article. An article element counts only for the pages that have one."""
+    plain = [not any(map(is_furniture, g["slots"])) for g in page]
+    inside = [p and any(re.search(r"(^|/)(article|main)(/|$)", s) for s in g["slots"]) for p, g in zip(plain, page)]
     if any(inside):
         return inside
     # Without an article element, lists of links and texts that never change belong to the template.
-    return [p and not any(s.endswith("/a") for s in g["slots"]) and not (g["same"] and g["pages"] >= AGREEING) for p, g in zip(plain, wrapper)]
+    partner = {i: wrapper[j] for i, j in aligned(page, wrapper) if i is not None and j is not None}
+    fixed = [i in partner and partner[i]["same"] and partner[i]["pages"] >= AGREEING for i in range(len(page))]
+    return [p and not any(s.endswith("/a") for s in g["slots"]) and not f for p, g, f in zip(plain, page, fixed)]
 
 
 def main_text(page: str, wrapper: list[dict]) -> str:
     """The article of one page, read through its host's wrapper; blocks are joined by line feeds."""
-    found, own = blocks(page), looks(page)
-    keep, alone, texts = chosen(wrapper), None, []
-    partner = {i: j for i, j in aligned(own, wrapper) if i is not None}
-    for number, (slots, first, repeats) in enumerate(groups([slot for slot, _, _ in found])):
-        if partner[number] is None and alone is None:
-            alone = chosen(own)
-        if keep[partner[number]] if partner[number] is not None else alone[number]:
+    found, texts = blocks(page), []
+    for keep, (slots, first, repeats) in zip(chosen(looks(page), wrapper), groups([slot for slot, _, _ in found])):
+        if keep:
             texts += [text for _, text, _ in found[first:first + len(slots) * repeats]]
     return "\n".join(texts)
 

@@ -43,3 +43,15 @@ def test_wrapper_has_optional_and_repeated_groups():
     wrapper = extraction.merged(extraction.looks("<h1>a</h1><p>b</p><p>c</p>"), extraction.looks("<h1>d</h1><h2>e</h2><p>f</p>"))
     assert extraction.expression(wrapper) == "(h1) (h2)? (p)+"
     assert extraction.expression(extraction.looks("<h2>a</h2><p>b</p><h2>c</h2><p>d</p>")) == "(h2 p)+"
+
+
+def read_all(pages):
+    wrapper = extraction.looks(pages[0])
+    for page in pages[1:]:
+        wrapper = extraction.merged(wrapper, extraction.looks(page))
+    return [extraction.main_text(page, wrapper) for page in pages]
+
+
+def test_host_with_an_old_and_a_new_template():
+    parts = [[sentence() for _ in range(4)] for _ in range(20)]
+    assert read_all([(semantic, plain)[i % 2](p) for i, p in enumerate(parts)]) == ["\n".join(p) for p in parts]
