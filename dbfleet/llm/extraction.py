@@ -13,6 +13,8 @@ import html
 import json
 import re
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ SIGNS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs c
             "sponsored subscribe toolbar widget".split())
 #: Longest run of slots that can be one repeated group.
 GROUP = 4
-#: Pages that must agree before a text that never changes counts as part of the template.
+#: Different pages that must agree before a text that never changes counts as part of the template.
 AGREEING = 5
 
 
@@ -105,13 +107,21 @@ def groups(slots: list[str]) -> list[list]:
     return result
 
 
+def digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
 def looks(page: str) -> list[dict]:
-    """The wrapper of a single page: its groups, with what their texts look like."""
+    """The wrapper of a single page: its groups, with what their texts look like.
+
+    ``pages`` tells different pages apart by their text without furniture, so copies of a page count once.
+    """
     found, result = blocks(page), []
+    pages = [digest("\n".join(text for slot, text, _ in found if not is_furniture(slot)))]
     for slots, first, repeats in groups([slot for slot, _, _ in found]):
         texts = found[first:first + len(slots) * repeats]
-        same = texts[0][1][:200] if len(texts) == 1 else None
-        result.append({"slots": list(slots), "repeated": repeats > 1, "optional": False, "pages": 1, "same": same,
+        same = digest(texts[0][1]) if len(texts) == 1 else None
+        result.append({"slots": list(slots), "repeated": repeats > 1, "optional": False, "pages": pages, "same": same,
                        "chars": sum(len(t) for _, t, _ in texts), "links": sum(n for _, _, n in texts)})
     return result
 
@@ -136,7 +146,8 @@ def merged(one: list[dict], other: list[dict]) -> list[dict]:
             a, b = one[i], other[j]
             result.append(a | {n: a[n] or b[n] for n in ("repeated", "optional")}
                           | {"same": a["same"] if a["same"] == b["same"] else None}
-                          | {n: a[n] + b[n] for n in ("pages", "chars", "links")})
+                          | {"pages": sorted({*a["pages"], *b["pages"]})[:AGREEING]}
+                          | {n: a[n] + b[n] for n in ("chars", "links")})
     return result
 
 
@@ -146,6 +157,7 @@ def expression(wrapper: list[dict]) -> str:
     return " ".join(f"({' '.join(g['slots'])})" + marks[g["repeated"], g["optional"]] for g in wrapper)
 
 
+@lru_cache(10_000)
 def is_furniture(slot: str) -> bool:
     """Whether an element around the block is page furniture; an article's own header is not."""
     for depth, element in enumerate(parts := slot.split("/")):
@@ -165,7 +177,7 @@ def chosen(page: list[dict], wrapper: list[dict]) -> list[bool]:
         return inside
     # Without an article element, lists of links and texts that never change belong to the template.
     partner = {i: wrapper[j] for i, j in aligned(page, wrapper) if i is not None and j is not None}
-    fixed = [i in partner and partner[i]["same"] and partner[i]["pages"] >= AGREEING for i in range(len(page))]
+    fixed = [i in partner and partner[i]["same"] and len(partner[i]["pages"]) >= AGREEING for i in range(len(page))]
     return [p and not any(s.endswith("/a") for s in g["slots"]) and not f for p, g, f in zip(plain, page, fixed)]
 
 

@@ -55,3 +55,10 @@ def read_all(pages):
 def test_host_with_an_old_and_a_new_template():
     parts = [[sentence() for _ in range(4)] for _ in range(20)]
     assert read_all([(semantic, plain)[i % 2](p) for i, p in enumerate(parts)]) == ["\n".join(p) for p in parts]
+
+
+def test_long_introductions_and_copies_stay():
+    start = "word " * 60
+    page = lambda n: f"<div>Welcome to our site</div><h1>Part {n}</h1><div>{start}{n}</div>"
+    assert read_all([page(n) for n in range(8)]) == [f"Part {n}\n{start}{n}" for n in range(8)]
+    assert read_all([page(1)] * 8) == [f"Welcome to our site\nPart 1\n{start}1"] * 8
