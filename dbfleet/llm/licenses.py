@@ -1,4 +1,4 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, found line by line and in neighbouring lines that a notice is wrapped over.
 
 A logistic regression over word bigrams and trigrams, kept sparse by an L1 penalty, gives each paragraph a licence
 family or "unknown". It is trained here, on variations of the notices below and on ordinary paragraphs of the
@@ -20,6 +20,7 @@ from .common import stored
 #: Usual wording of licence notices and of the first sentences of licences, by SPDX-style family.
 NOTICES = {
     "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "released under the AGPL-3.0 license",
+                 "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
                  "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "Apache-2.0": ["licensed under the Apache License, Version 2.0", "released under the Apache 2.0 license", "licensed under Apache-2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
@@ -36,6 +37,7 @@ NOTICES = {
             "released under the GPL-3.0 license", "released under the GPLv2",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
     "LGPL": ["licensed under the GNU Lesser General Public License, version 3", "released under the LGPL-2.1 license",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "MIT": ["released under the MIT License", "licensed under the MIT License", "distributed under the terms of the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
@@ -79,6 +81,7 @@ class LicenseModel:
         self.families = [*NOTICES, UNKNOWN]
         notices = [(family, normal(n).split()) for family, texts in NOTICES.items() for n in texts]
         self.notices = {family: [bigrams(words) for f, words in notices if f == family] for family in NOTICES}
+        self.longest = max(len(words) for _, words in notices)
         ordinary = [normal(text).split() for text in [*ordinary, *OTHERS * 5]]
         ordinary = [w for w in ordinary if not any(self.likeness(w, family) >= CONFIRMED for family in NOTICES)]
         examples = [(UNKNOWN, words) for words in ordinary] + [(UNKNOWN, chance.sample(words, len(words))) for _, words in notices for _ in range(3)]
@@ -119,22 +122,51 @@ class LicenseModel:
         own = bigrams(words)
         return max(len(own & notice) / len(notice) for notice in self.notices[family])
 
+    def classify(self, words: list[str]) -> dict | None:
+        """The confirmed licence family of some words."""
+        if self.pairs.isdisjoint(zip(words, words[1:])):
+            return None
+        if known := [self.weights[g] for g in grams(words) if g in self.weights]:
+            chances = self.probabilities(self.bias + np.sum(known, axis=0))
+            family, chance = self.families[chances.argmax()], float(chances.max())
+            if family != UNKNOWN and chance >= LIKELY and (likeness := self.likeness(words, family)) >= CONFIRMED:
+                return {"family": family, "probability": chance, "likeness": likeness}
+        return None
+
+    def wrapped(self, lines: list[list[str]]) -> dict[int, dict]:
+        """Notices that are wrapped over several of the lines, by the number of their first line."""
+        found, start = {}, 0
+        every = [word for line in lines for word in line]
+        if len(lines) < 2 or all(self.likeness(every, family) < CONFIRMED for family in self.notices):
+            return found
+        while start < len(lines):
+            words, end = lines[start], start + 1
+            while end < len(lines) and len(words) < len(lines[start]) + self.longest:
+                words, end = words + lines[end], end + 1
+                if notice := self.classify(words):
+                    # Lines before the notice add nothing to its likeness.
+                    while (rest := words[len(lines[start]):]) and self.likeness(rest, notice["family"]) >= notice["likeness"]:
+                        words, start = rest, start + 1
+                    found[start] = self.classify(words) or notice
+                    start = end - 1
+                    break
+            start += 1
+        return found
+
     def scan(self, text: str | None) -> list[dict]:
-        """The paragraphs of a text with a confirmed licence family."""
+        """The notices of a text with a confirmed licence family."""
         text = normal(text or "")
         if self.pairs.isdisjoint(zip(words := text.split(), words[1:])):
             return []
-        found = []
-        for number, paragraph in enumerate(text.split("\n")):
-            words = paragraph.split()
-            if self.pairs.isdisjoint(zip(words, words[1:])):
-                continue
-            if known := [self.weights[g] for g in grams(words) if g in self.weights]:
-                chances = self.probabilities(self.bias + np.sum(known, axis=0))
-                family, chance = self.families[chances.argmax()], float(chances.max())
-                if family != UNKNOWN and chance >= LIKELY and (likeness := self.likeness(words, family)) >= CONFIRMED:
-                    found.append({"paragraph": number, "family": family, "probability": chance, "likeness": likeness})
-        return found
+        found, begin = {}, 0
+        lines = [line.split() for line in text.split("\n")]
+        for number, words in enumerate([*lines, []]):
+            if notice := self.classify(words):
+                found[number] = notice
+            if notice or not words:
+                found |= {begin + n: wrapped for n, wrapped in self.wrapped(lines[begin:number]).items()}
+                begin = number + 1
+        return [{"paragraph": number} | found[number] for number in sorted(found)]
 
 
 def learn_licenses(documents: DataFrame) -> LicenseModel:
@@ -152,7 +184,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices of every whole text.
 
     Returns one row per input row: ``doc_id``, ``families`` (sorted, each once) and ``notices`` (number of the
-    paragraph from 0, family, probability and likeness to the closest notice). Null and empty texts have none.
+    first line from 0, as ``paragraph``, family, probability and likeness to the closest notice). Null and empty texts have none.
     Repeated rows stay repeated, and other columns are ignored.
     """
     kinds = "array<struct<paragraph: int, family: string, probability: double, likeness: double>>"

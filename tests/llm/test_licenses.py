@@ -22,5 +22,33 @@ def test_finds_families(spark, docs):
     assert found[0].notices[0].paragraph == 1 and not found[90].notices and not found[None].notices
 
 
+WRAPPED = {
+    "MIT": """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "BSD": """BSD 3-Clause License
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+}
+WRAPPED |= {family: WRAPPED["GPL"].replace("GNU", f"GNU {name}") for family, name in (("AGPL-3.0", "Affero"), ("LGPL", "Lesser"))}
+
+
+def test_finds_notices_wrapped_over_lines():
+    model = licenses.LicenseModel(["the cat sat on the mat of the house", "a report on the state of the roads"] * 20)
+    for family, text in WRAPPED.items():
+        notices = model.scan(f"Some words of the author\n{text}\nand more of them")
+        assert [n["family"] for n in notices] == [family]
+    assert model.scan("one\n" + WRAPPED["BSD"])[0]["paragraph"] == 3
+    assert [n["family"] for n in model.scan(WRAPPED["BSD"] + "\n" + WRAPPED["GPL"])] == ["BSD", "GPL"]
+
+
 def test_empty_corpus(docs):
     assert licenses.find_licenses(docs([]), licenses.learn_licenses(docs([]))).count() == 0
