@@ -44,7 +44,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a character that loses a byte goes as a whole."""
     left = suffixes.without_repeats(bundled(docs), length=50, carry=("rest",))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = whole = F.col("kept").cast("string")
+    # What is left of a cut character becomes U+FFFD and goes; those of the source are written in another way meanwhile.
+    for old, new in (("\x01", "\x01a"), ("\ufffd", "\x01b"), (None, None), ("\ufffd", ""), ("\x01b", "\ufffd"), ("\x01a", "\x01")):
+        text = F.replace(text, F.lit(old), F.lit(new)) if old else F.make_valid_utf8(text)
+    text = F.when(F.col("n_removed") == 0, whole).otherwise(text)
     cut = unbundled(left.withColumn("text", text), docs)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 

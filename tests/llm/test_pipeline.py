@@ -31,3 +31,12 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
     assert clean[5][:100] not in left[55]
     result = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in result.collect()} == left.keys()
+
+
+def test_replacement_characters_of_the_source_stay(spark, scratch):
+    line = "é" + "".join(random.Random(5).choices("abcdefgh", k=60))
+    # Made-up texts; è and é differ in their last byte only.
+    rows = [(1, f"{line}è"), (2, "a \ufffd b \x01b"), (3, f"\ufffd \x01a\x01b {line}é \ufffd")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, scratch).collect()}
+    assert left == dict(rows) | {3: "\ufffd \x01a\x01b  \ufffd"}
