@@ -76,7 +76,7 @@ DIFF_REPORT = T.StructType([
 ])
 
 
-def _parallel(fn, items, parallel: int):
+def run_parallel(fn, items, parallel: int):
     """Run ``fn`` over ``items`` as concurrent Spark jobs; results keep item order."""
     items = list(items)
     if parallel <= 1 or len(items) <= 1:
@@ -119,7 +119,7 @@ def scan_database(spark: SparkSession, db, schemas=None, parallel: int = 4) -> D
         n = df.agg(F.count(F.lit(1))).first()[0]
         return (s, t, len(df.columns), int(n))
 
-    return spark.createDataFrame(_parallel(one, tables, parallel), SCAN_REPORT)
+    return spark.createDataFrame(run_parallel(one, tables, parallel), SCAN_REPORT)
 
 
 def scan_query(spark: SparkSession, db, sql: str, split: str | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ def backup_database(spark: SparkSession, tables: dict[tuple[str, str], DataFrame
                 "schema_json": df.schema.json(), "row_count": n, "n_columns": len(df.columns),
                 "checksum": c, "created_at": at}
 
-    rows = _parallel(one, sorted(tables.items(), key=lambda kv: kv[0]), parallel)
+    rows = run_parallel(one, sorted(tables.items(), key=lambda kv: kv[0]), parallel)
     if is_finished(spark, location, name):
         raise BackupExists(f"backup {name!r} was finished by another writer")
     write_manifest(spark, location, name, rows)
@@ -200,8 +200,8 @@ def choose_backup(spark: SparkSession, location: str, name: str | None = None) -
 # ---------------------------------------------------------------- restore and copy
 
 
-def _stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[tuple],
-                       parallel: int, origin: dict | None = None) -> dict[tuple[str, str], int]:
+def stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[tuple],
+                       parallel: int, origin: dict | None = None, copied: dict | None = None) -> dict[tuple[str, str], int]:
     """Stage every table, check it, then publish them all with one pointer write.
 
     ``items`` are ``(schema, table, dataframe, expected)`` where ``expected`` is
@@ -218,12 +218,12 @@ def _stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[
         found = (_committed_rows(spark, path, df.schema), written[1])
         return (schema, table, rel, want, written, found)
 
-    staged = _parallel(stage, items, parallel)
+    staged = run_parallel(stage, items, parallel)
     bad = [(s, t) for s, t, _, want, written, found in staged if not want == written == found]
     if bad:
         fs.delete_own(spark, f"{target.path}/{run}")
         raise VerificationFailed(f"staged tables do not match their source: {bad}")
-    target.publish(spark, {(s, t): rel for s, t, rel, *_ in staged}, origin=origin)
+    target.publish(spark, {(s, t): rel for s, t, rel, *_ in staged}, origin=origin, copied=copied)
     return {(s, t): found[0] for s, t, _, _, _, found in staged}
 
 
@@ -239,7 +239,7 @@ def restore_database(spark: SparkSession, location: str, target: FolderDatabase,
     items = [(r["schema_name"], r["table_name"], read_backup_table(spark, location, r),
               (r["row_count"], int(r["checksum"])))
              for r in rows if in_schemas(r["schema_name"], schemas)]
-    _stage_and_publish(spark, target, items, parallel, origin={"backup_name": chosen, "location": location})
+    stage_and_publish(spark, target, items, parallel, origin={"backup_name": chosen, "location": location})
     report = [(r["schema_name"], r["table_name"], r["row_count"] if in_schemas(r["schema_name"], schemas) else 0,
                "restored" if in_schemas(r["schema_name"], schemas) else "skipped") for r in rows]
     return spark.createDataFrame(report, RESTORE_REPORT)
@@ -254,7 +254,7 @@ def copy_database(spark: SparkSession, source, target: FolderDatabase, schemas=P
     tables = source.list_tables(spark)
     schemas = chosen_schemas(schemas, tables)
     items = [(s, t, source.read(spark, s, t), None) for s, t in tables if in_schemas(s, schemas)]
-    counts = _stage_and_publish(spark, target, items, parallel)
+    counts = stage_and_publish(spark, target, items, parallel)
     report = [(s, t, counts.get((s, t), 0), "restored" if in_schemas(s, schemas) else "skipped")
               for s, t in tables]
     return spark.createDataFrame(report, RESTORE_REPORT)
@@ -277,7 +277,7 @@ def transfer_backup(spark: SparkSession, src: str, dst: str, name: str | None =
         written = write_observed(df, path)
         return r, written, _committed_rows(spark, path, df.schema)
 
-    results = _parallel(one, rows, parallel)
+    results = run_parallel(one, rows, parallel)
     bad = [r["table_name"] for r, written, committed in results
            if not written == (r["row_count"], int(r["checksum"])) or committed != written[0]]
     if bad:
@@ -303,7 +303,7 @@ def verify_backup(spark: SparkSession, location: str, name: str, parallel: int =
         n, c = count_and_checksum(read_backup_table(spark, location, r))
         return (r["table_name"], r["row_count"], n, table_status(r, n, c))
 
-    return spark.createDataFrame(_parallel(one, rows, parallel), VERIFY_REPORT)
+    return spark.createDataFrame(run_parallel(one, rows, parallel), VERIFY_REPORT)
 
 
 def rehearse_restores(spark: SparkSession, locations: dict[str, str], scratch: str, parallel: int = 4) -> DataFrame:
@@ -327,7 +327,7 @@ def rehearse_restores(spark: SparkSession, locations: dict[str, str], scratch: s
         count, found = count_and_checksum(spark.read.schema(table_schema(row)).parquet(path))
         return label, ((row["schema_name"], row["table_name"]), rel), (*report, count, table_status(row, count, found))
 
-    done = _parallel(one, todo, parallel)
+    done = run_parallel(one, todo, parallel)
     for label in locations:
         FolderDatabase(f"{scratch}/{path_segment(label)}").publish(spark, dict(d for name, d, _ in done if name == label and d))
     return spark.createDataFrame([row for _, _, row in done], REHEARSAL_REPORT)
@@ -377,7 +377,7 @@ def database_diff(spark: SparkSession, left, right, parallel: int = 4) -> DataFr
         return (key[1], *table_diff(ldf, rdf))
 
     total: dict[str, tuple] = {}
-    for name, *found in _parallel(one, sorted(lt | rt), parallel):  # a name can occur in several schemas
+    for name, *found in run_parallel(one, sorted(lt | rt), parallel):  # a name can occur in several schemas
         held = total.get(name, (0, 0, 0, 0, True))
         total[name] = (*(a + b for a, b in zip(held[:4], found[:4])), held[4] and found[4])
     return spark.createDataFrame([(name, *found) for name, found in sorted(total.items())], DIFF_REPORT)

@@ -86,18 +86,29 @@ class FolderDatabase:
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
         return spark.read.parquet(self.table_dirs(spark)[(schema, table)])
 
+    def copied_from(self, spark: SparkSession) -> dict[tuple[str, str], dict]:
+        """``(schema, table) -> what was recorded`` when a copy delivered the table; others are left out."""
+        return {(t["schema"], t["table"]): t["copied"] for t in self._pointer(spark) or [] if "copied" in t}
+
+    def version(self, spark: SparkSession, schema: str, table: str) -> str | None:
+        """A digest of the table's file names, sizes and times, which changes whenever its files do."""
+        return fs.fingerprint(spark, self.table_dirs(spark)[(schema, table)])
+
     def publish(self, spark: SparkSession, new_dirs: dict[tuple[str, str], str],
-                origin: dict | None = None) -> None:
+                origin: dict | None = None, copied: dict[tuple[str, str], dict] | None = None) -> None:
         """Point the given tables at new directories in one atomic pointer write.
 
         ``new_dirs`` maps ``(schema, table)`` to a directory relative to the
         folder. Tables not named keep their current directory. ``origin`` is
-        stored with the pointer, so readers learn what was published with it.
+        stored with the pointer, so readers learn what was published with it;
+        ``copied`` may record for a table which copy delivered it.
         """
         current = {k: v for k, v in self.table_dirs(spark).items()}
         rel = {k: (v[len(self.path) + 1:] if v.startswith(self.path + "/") else v) for k, v in current.items()}
         rel.update(new_dirs)
-        doc = {"tables": [{"schema": s, "table": t, "path": p} for (s, t), p in sorted(rel.items())]}
+        notes = {k: v for k, v in self.copied_from(spark).items() if k not in new_dirs} | (copied or {})
+        doc = {"tables": [{"schema": s, "table": t, "path": p} | ({"copied": notes[s, t]} if (s, t) in notes else {})
+                          for (s, t), p in sorted(rel.items())]}
         if origin is not None:
             doc["origin"] = origin
         fs.mkdirs(spark, self.path)
@@ -144,6 +155,14 @@ class JdbcDatabase:
                 .option("lowerBound", str(lo)).option("upperBound", str(hi))
                 .option("numPartitions", str(max(1, -(-(int(hi) - int(lo) + 1) // self.rows_per_range)))).load())
 
+    def version(self, spark: SparkSession, schema: str, table: str) -> None:
+        """A server does not tell whether a table has changed."""
+        return None
+
+    def copied_from(self, spark: SparkSession) -> dict:
+        """Copies into a server are not recorded."""
+        return {}
+
     def quoted(self, name: str) -> str:
         quote = "`" if self.engine == "mysql" else '"'
         return quote + name.replace(quote, quote * 2) + quote

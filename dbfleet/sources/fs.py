@@ -8,6 +8,7 @@ table data is always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -55,6 +56,17 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return any(n not in folders or has_data(spark, f"{folder}/{n}") for n in names)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at or under ``path``."""
+    fs = _fs(spark, path)
+    files = fs.listFiles(_path(spark, path), True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
