@@ -45,6 +45,10 @@ def path_segment(name: str) -> str:
     return quote(name, safe="")
 
 
+def is_absolute(path: str) -> bool:
+    return path.startswith("/") or "://" in path or path.startswith("file:")
+
+
 @dataclass
 class FolderDatabase:
     """Tables stored as Parquet under one folder; ``only`` limits a plain folder to some tables."""
@@ -70,7 +74,7 @@ class FolderDatabase:
         """``(schema, table) -> absolute directory`` of every table."""
         pointer = self._pointer(spark)
         if pointer is not None:
-            return {(t["schema"], t["table"]): f"{self.path}/{t['path']}" for t in pointer}
+            return {(t["schema"], t["table"]): t["path"] if is_absolute(t["path"]) else f"{self.path}/{t['path']}" for t in pointer}
         out = {}
         for name in fs.list_names(spark, self.path):
             if name.startswith(("_", ".")):
@@ -98,8 +102,8 @@ class FolderDatabase:
                 origin: dict | None = None, copied: dict[tuple[str, str], dict] | None = None) -> None:
         """Point the given tables at new directories in one atomic pointer write.
 
-        ``new_dirs`` maps ``(schema, table)`` to a directory relative to the
-        folder. Tables not named keep their current directory. ``origin`` is
+        ``new_dirs`` maps ``(schema, table)`` to a directory, absolute or
+        relative to the folder. Tables not named keep their current directory. ``origin`` is
         stored with the pointer, so readers learn what was published with it;
         ``copied`` may record for a table which copy delivered it.
         """
