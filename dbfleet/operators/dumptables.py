@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions import mysqltypes, sqltext
+from ..functions.checksum import checksum
 from ..sources.database import FolderDatabase, path_segment
 from .movement import run_parallel
 
@@ -63,6 +64,10 @@ def spare_name(columns: list[dict]) -> str:
     return name
 
 
+def quoted(names: list[str]) -> list[Column]:
+    return [F.col("`" + name.replace("`", "``") + "`").alias(name) for name in names]
+
+
 def restored_rows(parsed: DataFrame, columns: list[dict]) -> tuple[DataFrame, DataFrame]:
     """Typed rows of tables that have these columns, and the tuples that do not fit with a reason."""
     values, reason = [], F.when(F.size("vals") != len(columns), f"expected {len(columns)} values")
@@ -72,61 +77,78 @@ def restored_rows(parsed: DataFrame, columns: list[dict]) -> tuple[DataFrame, Da
         reason = reason.when(~fits, f"{column['name']} does not fit {column['type']}{' NOT NULL' if column['not_null'] else ''}")
     checked = parsed.withColumn("reason", reason)
     rows = checked.where("reason is null").select(*values, F.col("table_no").alias(spare_name(columns)))
-    return rows, checked.where("reason is not null").select("table_no", "file_name", "line_no", "tuple_no", "tuple", "reason")
+    return rows, checked.where("reason is not null").select("table_no", "file_name", "table_name", "line_no", "tuple_no", "tuple", "reason")
 
 
-def restore_dumps(spark: SparkSession, lines: DataFrame, out: str, parallel: int = 4) -> DataFrame:
-    """Restore each database from its newest complete dump into ``out/databases/<db>``.
+def type_tables(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str, data: str, known: dict[str, list] | None = None,
+                parallel: int = 4) -> list[dict]:
+    """Write the tables of the given dump files with their own types, each into a folder of its own under ``data``.
 
-    Returns one row for each table that such a dump creates: ``file_name, table_name, columns`` (name and type as
-    written), ``row_count`` and ``n_rejected``. Tuples that do not fit are written to ``out/rejects`` with their file,
-    line and reason; repeated tuples stay repeated. A database's tables appear together once all are written. Rows
-    of tables that the dump does not create are rejected too, but belong to no table of the report.
+    Returns one dict for each table: ``file_name``, ``table_name``, ``columns``, ``row_count``, ``checksum``,
+    ``n_rejected``, ``path`` and ``schema``. Tuples that do not fit, or whose table has no definition, go to
+    ``out/rejects``. ``known`` gives the columns of tables whose definition a dump may lack, as dumps of data alone do.
     """
-    chosen = newest_complete_dumps(lines)
-    tables = [r.asDict(recursive=True) for r in created_tables(lines.join(chosen.select("file_name"), "file_name", "left_semi"))
-              .join(chosen, "file_name").orderBy("file_name", "table_name").collect()]
+    names = [r[0] for r in files.select("file_name").collect()]
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
+    lines = lines.join(files, "file_name", "left_semi")
+    tables = {(r["file_name"], r["table_name"]): r.asDict(recursive=True) for r in created_tables(lines).where(F.size("columns") > 0).collect()}
+    for file_name in names:
+        for table, columns in (known or {}).items():
+            tables.setdefault((file_name, table), {"file_name": file_name, "table_name": table, "columns": columns, "assumed": True})
     kinds: dict[tuple, int] = {}
-    for number, table in enumerate(tables):
+    for number, (_, table) in enumerate(sorted(tables.items())):
         columns = tuple((c["name"], c["type"], c["not_null"]) for c in table["columns"])
         table |= {"table_no": number, "kind": kinds.setdefault(columns, len(kinds))}
-    plan = spark.createDataFrame([(t["file_name"], t["table_name"], t["table_no"], t["kind"]) for t in tables],
+    plan = spark.createDataFrame([(t["file_name"], t["table_name"], t["table_no"], t["kind"]) for t in tables.values()],
                                  "file_name string, table_name string, table_no int, kind int")
 
-    body = F.regexp_replace("line", INSERT, "")
-    inserts = (lines.where(F.startswith("line", F.lit("INSERT INTO"))).join(chosen.select("file_name"), "file_name", "left_semi")
+    inserts = (lines.where(F.startswith("line", F.lit("INSERT INTO")))
                .withColumn("table_name", unquoted_name(F.regexp_extract("line", INSERT, 1))).join(plan, ["file_name", "table_name"], "left"))
-    parsed = inserts.select("file_name", "table_name", "line_no", "table_no", F.coalesce("kind", F.lit(-1)).alias("kind"),
-                            F.posexplode(sqltext.tuples(body)).alias("tuple_no", "tuple")).withColumn("vals", sqltext.tuple_values(F.col("tuple")))
+    parsed = inserts.select("file_name", "table_name", "line_no", "table_no", F.coalesce("kind", F.lit(-1)).alias("kind"), F.posexplode(
+        sqltext.tuples(F.regexp_replace("line", INSERT, ""))).alias("tuple_no", "tuple")).withColumn("vals", sqltext.tuple_values(F.col("tuple")))
     parsed.write.partitionBy("kind").option("compression", "zstd").parquet(f"{out}/parsed")
     parsed = spark.read.schema(parsed.schema).parquet(f"{out}/parsed")
 
-    def restore(item: tuple[tuple, int]) -> None:
+    def write(item: tuple[tuple, int]) -> None:
         columns, kind = item
-        columns = [dict(zip(("name", "type", "not_null"), c)) for c in columns]
-        rows, rejects = restored_rows(parsed.where(F.col("kind") == kind), columns)
-        table_no = rows.columns[-1]
-        rows.write.partitionBy(table_no).option("compression", "zstd").parquet(f"{out}/tables/kind={kind}")
+        rows, rejects = restored_rows(parsed.where(F.col("kind") == kind), [dict(zip(("name", "type", "not_null"), c)) for c in columns])
+        *names, table_no = rows.columns
+        rows.write.partitionBy(table_no).option("compression", "zstd").parquet(f"{data}/kind={kind}")
         rejects.write.parquet(f"{out}/rejects/kind={kind}")
         schema = T.StructType(rows.schema.fields[:-1])
-        filled = {r[0]: r[1] for r in spark.read.schema(rows.schema).parquet(f"{out}/tables/kind={kind}").groupBy(table_no).count().collect()}
+        written = spark.read.schema(rows.schema).parquet(f"{data}/kind={kind}")
+        filled = {r[0]: r for r in written.groupBy(table_no).agg(F.count(F.lit(1)).alias("n"), checksum(written.select(*quoted(names))).alias("c")).collect()}
         refused = {r[0]: r[1] for r in spark.read.schema(rejects.schema).parquet(f"{out}/rejects/kind={kind}").groupBy("table_no").count().collect()}
-        for t in tables:
-            if t["kind"] == kind:
-                t |= {"row_count": filled.get(t["table_no"], 0), "n_rejected": refused.get(t["table_no"], 0),
-                      "path": f"{out}/tables/kind={kind}/{table_no}={t['table_no']}"}
-                if t["table_no"] not in filled:
-                    t["path"] = f"{out}/tables/empty-{kind}"
-                    spark.createDataFrame([], schema).write.mode("ignore").parquet(t["path"])
-
-    run_parallel(restore, kinds.items(), parallel)
-    unknown = parsed.where("kind = -1").select("table_no", "file_name", "line_no", "tuple_no", "tuple",
-                                               F.concat(F.lit("no definition of table "), "table_name").alias("reason"))
+        for t in tables.values():
+            if t["kind"] != kind:
+                continue
+            _, n, total = filled.get(t["table_no"], (None, 0, 0))
+            t |= {"row_count": n, "checksum": int(total), "n_rejected": refused.get(t["table_no"], 0), "schema": schema,
+                  "path": f"kind={kind}/{table_no}={t['table_no']}" if n else f"empty-{kind}"}
+            if not n:
+                spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{data}/{t['path']}")
+
+    run_parallel(write, kinds.items(), parallel)
+    unknown = parsed.where("kind = -1").select("table_no", "file_name", "table_name", "line_no", "tuple_no", "tuple", F.lit("unknown table").alias("reason"))
     unknown.write.parquet(f"{out}/rejects/kind=-1")
+    return [t for _, t in sorted(tables.items()) if t["row_count"] or t["n_rejected"] or not t.get("assumed")]
+
 
+def restore_dumps(spark: SparkSession, lines: DataFrame, out: str, parallel: int = 4) -> DataFrame:
+    """Restore each database from its newest complete dump into ``out/databases/<db>``.
+
+    Returns one row for each table that such a dump creates: ``file_name, table_name, columns`` (name and type as
+    written), ``row_count`` and ``n_rejected``. Tuples that do not fit are written to ``out/rejects`` with their file,
+    line and reason; repeated tuples stay repeated. A database's tables appear together once all are written. Rows
+    of tables that the dump does not create are rejected too, but belong to no table of the report.
+    """
+    chosen = newest_complete_dumps(lines).collect()
+    db_of = {r["file_name"]: r["db"] for r in chosen}
+    files = spark.createDataFrame([(name,) for name in db_of], "file_name string")
+    tables = type_tables(spark, lines, files, out, f"{out}/tables", parallel=parallel)
     by_db: dict[str, dict] = {}
     for t in tables:
-        by_db.setdefault(t["db"], {})[SCHEMA_NAME, t["table_name"]] = t["path"]
+        by_db.setdefault(db_of[t["file_name"]], {})[SCHEMA_NAME, t["table_name"]] = f"{out}/tables/{t['path']}"
     run_parallel(lambda db: FolderDatabase(f"{out}/databases/{path_segment(db)}").publish(spark, by_db[db]), by_db, parallel)
     return spark.createDataFrame([(t["file_name"], t["table_name"], [f"{c['name']} {c['type']}" for c in t["columns"]], t["row_count"],
                                    t["n_rejected"]) for t in tables], REPORT)

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from ..functions.checksum import checksum, count_and_checksum, without_maps
 from ..sources import fs
 from ..sources.backups import (
-    REPORT_COLUMNS, BackupExists, BackupNotFound, VerificationFailed, backup_dir, data_rel_path, default_name,
+    REPORT_COLUMNS, BackupExists, BackupNotFound, VerificationFailed, backup_dir, data_dir, data_rel_path, default_name,
     is_finished, manifest_rows, read_backup_table, read_manifests, table_schema, write_manifest,
 )
 from ..sources.database import PUBLIC_OR_ALL, FolderDatabase, chosen_schemas, in_schemas, path_segment
@@ -273,7 +273,8 @@ def transfer_backup(spark: SparkSession, src: str, dst: str, name: str | None =
 
     def one(r):
         df = read_backup_table(spark, src, r)
-        path = f"{backup_dir(dst, chosen)}/{r['data_path']}"
+        r = r | {"data_path": data_rel_path(r["schema_name"], r["table_name"])}
+        path = data_dir(dst, r)
         written = write_observed(df, path)
         return r, written, _committed_rows(spark, path, df.schema)
 
@@ -282,7 +283,7 @@ def transfer_backup(spark: SparkSession, src: str, dst: str, name: str | None =
            if not written == (r["row_count"], int(r["checksum"])) or committed != written[0]]
     if bad:
         raise VerificationFailed(f"tables differ after transfer: {bad}")
-    write_manifest(spark, dst, chosen, rows)
+    write_manifest(spark, dst, chosen, [r for r, _, _ in results])
     return _manifest_report(spark, manifest_rows(spark, dst, chosen))
 
 
@@ -297,8 +298,7 @@ def verify_backup(spark: SparkSession, location: str, name: str, parallel: int =
     rows = manifest_rows(spark, location, name)
 
     def one(r):
-        path = f"{backup_dir(location, name)}/{r['data_path']}"
-        if not fs.has_data(spark, path):
+        if not fs.has_data(spark, data_dir(location, r)):
             return (r["table_name"], r["row_count"], 0, "missing")
         n, c = count_and_checksum(read_backup_table(spark, location, r))
         return (r["table_name"], r["row_count"], n, table_status(r, n, c))
@@ -320,7 +320,7 @@ def rehearse_restores(spark: SparkSession, locations: dict[str, str], scratch: s
         label, location, row = item
         rel = f"_versions/rehearsal/{data_rel_path(row['schema_name'], row['table_name'])}"
         report = (label, row["backup_name"], row["table_name"], row["row_count"])
-        if not fs.has_data(spark, f"{backup_dir(location, row['backup_name'])}/{row['data_path']}"):
+        if not fs.has_data(spark, data_dir(location, row)):
             return label, None, (*report, 0, "missing")
         path = f"{scratch}/{path_segment(label)}/{rel}"
         write_observed(read_backup_table(spark, location, row), path, mode="errorifexists")

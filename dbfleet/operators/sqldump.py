@@ -7,19 +7,18 @@ every INSERT line is parsed where it lies. Nothing is executed.
 from __future__ import annotations
 
 import decimal
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import sqltext as Q
-from ..functions.checksum import hash_sum, row_hash
 from ..functions.engines import MYSQL, normalized_engine
 from ..functions.text import quote_ident
 from ..sources import backups, fs
+from . import dumptables
 from .catalog import Checked
 
 PEOPLE_COLUMNS = (("id", "bigint"), ("name", "string"), ("note", "string"))
@@ -138,7 +137,8 @@ def backup_schema_ddl(objects: DataFrame, servers: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dumps as backups
 
 DUMP_TABLES = {"people": PEOPLE_COLUMNS, "payments": PAYMENTS_COLUMNS}
-DUMP_SCHEMA_NAME = "public"
+#: MySQL types of the known tables, for dumps that hold data without definitions.
+MYSQL_TYPES = {"string": "longtext", "timestamp": "datetime"}
 PUBLISH_THREADS = 16
 
 
@@ -163,75 +163,42 @@ def dump_backup_names(lines: DataFrame) -> DataFrame:
 def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, tables: dict | None = None) -> DataFrame:
     """Write each complete data dump as a finished backup at ``location``; returns the manifests.
 
-    Every table is parsed and written once for all dumps together, partitioned
-    by backup without a shuffle, and counted and checksummed per backup in one
-    aggregation. The
-    manifests are written in one job too. Only then are the staged folders
-    moved into place, per backup data first and manifest last, and the
-    manifest's commit marker written. Dumps whose backup already exists are
-    skipped, so a rerun only adds new ones. ``staging`` is a new folder for
-    this run on the same file system as ``location``.
-
-    A dump that holds tuples which do not fit, or rows of a table that is not
-    in ``tables``, would lose them, so it gives no backup; what kept it out is
-    written to ``staging/rejects``.
+    Tables are typed by the dumps' own definitions; those of ``tables`` stand in where a dump has none. The rows of
+    all dumps are written together into a shared folder of the location, where each table of a backup has a folder of
+    its own, and the manifests say where. So no data is moved. A backup exists once its manifest is in place. Dumps
+    whose backup already exists are skipped, so a rerun only adds new ones. ``staging`` is a new folder for this run
+    on the same file system as ``location``.
+
+    A dump that holds tuples which do not fit, or rows of a table without a definition, would lose them, so it gives
+    no backup; what kept it out is written to ``staging/rejects``.
     """
-    tables = tables or DUMP_TABLES
-    parsed = {}
-    for table, columns in tables.items():
-        parsed[table] = parse_once(lines, table, columns, f"{staging}/parsed/{table}")
-    other = lines.filter(F.startswith("line", F.lit("INSERT INTO")) & ~reduce(
-        or_, [F.startswith("line", F.lit(Q.insert_prefix(t))) for t in tables]))
-    rejects = reduce(DataFrame.unionByName, [p.rejects for p in parsed.values()], other.select(
-        "file_name", "line_no", F.lit(None).cast("int").alias("tuple_no"), "line",
-        F.regexp_extract("line", "INSERT INTO `([^`]*)`", 1).alias("table_name"), F.lit("unknown table").alias("reason")))
-    rejects.write.parquet(f"{staging}/rejects")
-    lossy = spark.read.schema(rejects.schema).parquet(f"{staging}/rejects").select("file_name").distinct()
-    names = [r.asDict() for r in dump_backup_names(lines).join(lossy, "file_name", "left_anti").collect()]
+    known = {table: [{"name": name, "type": MYSQL_TYPES.get(kind, kind), "not_null": False} for name, kind in columns]
+             for table, columns in (tables or DUMP_TABLES).items()}
     present = set(fs.list_names(spark, location, dirs_only=True))
-    todo = [r for r in names
-            if backups.path_segment(r["backup_name"]) not in present or not backups.is_finished(spark, location, r["backup_name"])]
+    todo = {r["file_name"]: r.asDict() for r in dump_backup_names(lines).collect() if backups.path_segment(r["backup_name"]) not in present
+            or not backups.is_finished(spark, location, r["backup_name"])}
     report_schema = T.StructType([backups.MANIFEST_SCHEMA[c] for c in backups.REPORT_COLUMNS])
     if not todo:
         return spark.createDataFrame([], report_schema)
-    ids = spark.createDataFrame([(r["file_name"], i) for i, r in enumerate(todo)], "file_name string, _bid int")
-    entries = []
-    for table, columns in sorted(tables.items()):
-        cols = [c for c, _ in columns]
-        rows = parsed[table].rows.join(ids, "file_name").select("_bid", *cols)
-        out = f"{staging}/{table}"
-        # No shuffle: dump lines arrive grouped by file, so each task holds few backups and writes
-        # its rows of each straight into that backup's folder.
-        rows.write.partitionBy("_bid").option("compression", "zstd").parquet(out)
-        staged = spark.read.schema(rows.schema).parquet(out)
-        data = staged.select(*cols)
-        stats = staged.groupBy("_bid").agg(
-            F.count(F.lit(1)).alias("n"),
-            hash_sum(row_hash(data)).alias("c"))
-        rel = backups.data_rel_path(DUMP_SCHEMA_NAME, table)
-        for st in stats.collect():
-            r = todo[st["_bid"]]
-            entries.append((st["_bid"], out, {
-                "backup_name": r["backup_name"], "db": r["db"], "schema_name": DUMP_SCHEMA_NAME,
-                "table_name": table, "data_path": rel, "schema_json": data.schema.json(), "row_count": int(st["n"]),
-                "n_columns": len(cols), "checksum": decimal.Decimal(int(st["c"])), "created_at": r["created_at"]}))
-    fields = backups.MANIFEST_SCHEMA.fieldNames()
-    manifests = spark.createDataFrame([tuple(e[f] for f in fields) + (bid,) for bid, _, e in entries],
-                                      T.StructType(backups.MANIFEST_SCHEMA.fields + [T.StructField("_bid", T.IntegerType())]))
+    shared = f"{backups.SHARED_FOLDER}/{uuid.uuid4().hex}"
+    files = spark.createDataFrame([(name,) for name in todo], "file_name string")
+    written = dumptables.type_tables(spark, lines, files, staging, f"{location.rstrip('/')}/{shared}", known)
+    lossy = {r[0] for r in spark.read.option("recursiveFileLookup", "true").schema("file_name string").parquet(f"{staging}/rejects").distinct().collect()}
+    names = {file_name: i for i, file_name in enumerate(sorted(set(todo) - lossy))}
+    entries = [todo[t["file_name"]] | {
+        "_bid": names[t["file_name"]], "schema_name": dumptables.SCHEMA_NAME, "table_name": t["table_name"],
+        "data_path": f"{backups.PARENT}{shared}/{t['path']}", "schema_json": t["schema"].json(), "row_count": t["row_count"],
+        "n_columns": len(t["columns"]), "checksum": decimal.Decimal(t["checksum"])} for t in written if t["file_name"] in names]
+    schema = T.StructType([*backups.MANIFEST_SCHEMA.fields, T.StructField("_bid", T.IntegerType())])
+    manifests = spark.createDataFrame([tuple(e[f] for f in schema.fieldNames()) for e in entries], schema)
     manifests.write.partitionBy("_bid").json(f"{staging}/manifests")
-    by_backup: dict[int, list] = {}
-    for bid, out, e in entries:
-        by_backup.setdefault(bid, []).append((out, e))
-
-    def publish(bid: int) -> None:
-        # data first, then the manifest, then its commit marker: the backup exists only once all are in place
-        name = todo[bid]["backup_name"]
-        for out, e in by_backup[bid]:
-            fs.move(spark, f"{out}/_bid={bid}", f"{backups.backup_dir(location, name)}/{e['data_path']}")
-        fs.move(spark, f"{staging}/manifests/_bid={bid}", backups.manifest_dir(location, name))
-        fs.write_text(spark, f"{backups.manifest_dir(location, name)}/_SUCCESS", "")
-
-    # Moves and markers are file-system metadata calls; independent backups publish concurrently.
+
+    def publish(file_name: str) -> None:
+        manifest = backups.manifest_dir(location, todo[file_name]["backup_name"])
+        fs.move(spark, f"{staging}/manifests/_bid={names[file_name]}", manifest)
+        fs.write_text(spark, f"{manifest}/_SUCCESS", "")
+
+    # Moving a manifest and writing its marker are file-system metadata calls; independent backups publish concurrently.
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        list(pool.map(publish, sorted(by_backup)))
-    return spark.createDataFrame([tuple(e[c] for c in backups.REPORT_COLUMNS) for _, _, e in entries], report_schema)
+        list(pool.map(publish, sorted({t["file_name"] for t in written} & set(names))))
+    return spark.createDataFrame([tuple(e[c] for c in backups.REPORT_COLUMNS) for e in entries], report_schema)

@@ -5,6 +5,8 @@ Layout of a backup named ``N`` at location ``L``::
     L/N/data/<schema>/<table>/   Parquet, zstd-compressed
     L/N/manifest/                one JSON row per table, written last
 
+Backups that are written together may keep their data in ``L/_shared/`` instead, where their manifests point to.
+
 A backup is finished when its manifest has been committed (its ``_SUCCESS``
 marker exists). Anything else under ``L/N`` is an unfinished attempt and is
 ignored by every reader.
@@ -36,6 +38,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+#: Folder for the data of backups that are written together, and how a manifest's path leads out of its backup.
+SHARED_FOLDER, PARENT = "_shared", "../"
+
 REPORT_COLUMNS = ("backup_name", "db", "schema_name", "table_name", "row_count", "n_columns", "created_at")
 
 
@@ -59,6 +64,12 @@ def data_rel_path(schema: str, table: str) -> str:
     return f"data/{path_segment(schema)}/{path_segment(table)}"
 
 
+def data_dir(location: str, row: dict) -> str:
+    """Where a table of a backup lies, given its manifest row."""
+    path = row["data_path"]
+    return f"{location.rstrip('/')}/{path[len(PARENT):]}" if path.startswith(PARENT) else f"{backup_dir(location, row['backup_name'])}/{path}"
+
+
 def manifest_dir(location: str, name: str) -> str:
     return f"{backup_dir(location, name)}/manifest"
 
@@ -108,5 +119,4 @@ def table_schema(row: dict) -> T.StructType:
 
 def read_backup_table(spark: SparkSession, location: str, row: dict) -> DataFrame:
     """One table of a backup, read with the schema recorded at backup time."""
-    path = f"{backup_dir(location, row['backup_name'])}/{row['data_path']}"
-    return spark.read.schema(table_schema(row)).parquet(path)
+    return spark.read.schema(table_schema(row)).parquet(data_dir(location, row))

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from decimal import Decimal
 
-from dbfleet.operators import dumptables
+from dbfleet.operators import dumptables, movement, sqldump
 from dbfleet.plans import changes as plans
 from dbfleet.sources.database import FolderDatabase, path_segment
 
@@ -62,15 +62,26 @@ def test_restores_any_table_with_its_own_types(spark, scratch):
     assert db.read(spark, "public", "empty").dtypes == [("table_no", "double")]
     reasons = Counter(re.sub(" does not.*", "", r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect())
     assert reasons == Counter({"id": 2, "kind": 1, "price": 2, "code": 2, "small": 1, "seen": 1, "raw": 1, "more": 1, "expected 10 values": 1,
-                               "no definition of table gone": 1})
+                               "unknown table": 1})
+
+
+def test_a_dump_with_any_table_becomes_a_backup(spark, scratch):
+    good = "\n".join(line for line in ORDERS.splitlines() if not line.startswith("INSERT") or "4294967295" in line)
+    made = sqldump.dumps_to_backups(spark, dump(spark, **{"shop_202612010000.sql": good, "bad_202612010000.sql": ORDERS}),
+                                    f"{scratch}/backups", f"{scratch}/staging").collect()
+    assert {(r.backup_name, r.table_name, r.row_count) for r in made} == {("shop_202612010000", "odd `name", 1), ("shop_202612010000", "empty", 0)}
+    movement.transfer_backup(spark, f"{scratch}/backups", f"{scratch}/elsewhere")
+    for place in ("backups", "elsewhere"):
+        assert {r.status for r in movement.verify_backup(spark, f"{scratch}/{place}", "shop_202612010000").collect()} == {"ok"}
+        db = FolderDatabase(f"{scratch}/from-{place}")
+        movement.restore_database(spark, f"{scratch}/{place}", db)
+        assert [r.small for r in db.read(spark, "public", "odd `name").collect()] == [-128] and db.read(spark, "public", "empty").count() == 0
 
 
 def test_sample_dumps(spark, sf001):
     """Counts equal those of the two known tables as the fixed readers see them."""
     lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
     report = plans.restore_sql_dump(spark, sf001).collect()
-    from dbfleet.operators import sqldump
-
     want = {}
     for table, columns in sqldump.DUMP_TABLES.items():
         want |= {(r.file_name, table): r["count"] for r in sqldump.load_table(lines, table, columns).rows.groupBy("file_name").count().collect()}
