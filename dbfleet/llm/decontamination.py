@@ -74,7 +74,8 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     keyed_documents = keyed(documents)
     ranked = stored(ranked_phrases(keyed_documents, stored(phrases_of(items, window), "phrases")), "ranked-phrases")
     leading = ranked.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct()
-    index = stored(tokens_of(keyed_documents, leading), "postings")
+    # Equal rows share their postings, which are kept once.
+    index = stored(tokens_of(keyed_documents, leading).distinct(), "postings")
 
     first = ranked.select("phrase", "terms", "item_ids", F.col("first.term").alias("term"),
                           F.col("first.offset").alias("offset"), "second")
@@ -110,7 +111,7 @@ def find_near(documents: DataFrame, items: DataFrame, span: int, window: int = W
     """
     keyed_documents = keyed(documents)
     ranked = stored(ranked_phrases(keyed_documents, stored(phrases_of(items, window), "phrases")), "ranked-phrases")
-    index = tokens_of(keyed_documents, ranked.select(F.col("first.term").alias("term")).distinct())
+    index = tokens_of(keyed_documents, ranked.select(F.col("first.term").alias("term")).distinct()).distinct()
     places = (index.join(ranked.withColumn("term", F.col("first.term")), "term")
               .groupBy("row_key").agg(F.collect_list(F.struct("at", "terms", "item_ids")).alias("found")))
     around = F.filter("found", lambda c: F.size(F.array_except(c["terms"], F.slice(

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from dbfleet.llm import decontamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -52,3 +54,11 @@ def test_plan_has_no_python(spark, docs):
     items = spark.createDataFrame([(1, "red green blue")], "item_id long, text string")
     plan = decontamination.find_passages(docs([(1, "red")]), items)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_many_equal_rows(spark, docs):
+    items = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
+    copies = docs([(7, "x a b c d e y")]).crossJoin(spark.range(2000)).drop("id")
+    found = decontamination.find_passages(copies, items, window=3).groupBy("doc_id", "n_hit", F.size("hits").alias("hits")).count().collect()
+    assert list(map(tuple, found)) == [(7, 5, 3, 2000)]
+    assert decontamination.find_near(copies, items, span=3, window=3).count() == 3 * 2000
