@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 # One raw item: quoted runs or any characters but a comma or quote.
 RAW_ITEM = r'(?:"(?:[^"]|"")*"|[^,"])+'
+# The items of a body that a comma ends, one by one. A quote that is never closed takes the rest into its item. The
+# possessive quantifiers keep Java's matching linear.
+LISTED_ITEM = r'(?s)((?:"(?:[^"]++|"")*+"|[^,"]++)*+(?:".*)?),'
 # A well-formed item: grantee, letters (with optional '*'), grantor.
 ITEM = r'^("(?:[^"]|"")*"|[^"=]*)=([A-Za-z*]*)/("(?:[^"]|"")*"|[^"]*)$'
 
@@ -26,11 +29,14 @@ TABLE_LETTERS = {"a": "INSERT", "r": "SELECT", "w": "UPDATE", "d": "DELETE", "D"
 
 def acl_body(acl: Column) -> Column:
     """The text between the braces, or NULL when the ACL is not brace-enclosed."""
-    return F.when(acl.rlike(r"^\{.*\}$"), F.regexp_extract(acl, r"^\{(.*)\}$", 1))
+    return F.when(acl.rlike(r"(?s)^\{.*\}\z"), F.regexp_extract(acl, r"(?s)^\{(.*)\}\z", 1))
 
 
 def raw_items(acl: Column) -> Column:
-    return F.regexp_extract_all(acl_body(acl), F.lit(RAW_ITEM), 0)
+    """The items of an ACL as written, empty ones included; an ACL without any text has none."""
+    body = acl_body(acl)
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(
+        F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(LISTED_ITEM), 1))
 
 
 def item_grantee(item: Column) -> Column:

@@ -92,7 +92,9 @@ def grant_change_plan(drift: DataFrame) -> DataFrame:
     """One reviewed statement per scope and action; revokes come first (step 1)."""
     changes = drift.filter(F.col("action").isin("grant", "revoke"))
     # fold column lists into their privilege: SELECT (`A`, `B`)
-    per_priv = changes.groupBy(*SCOPE_KEY, "engine", "action", "privilege").agg(
+    # A privilege on the whole table stays apart from the same one on some columns.
+    on_columns = (F.col("column_name") != "").alias("_on_columns")
+    per_priv = changes.groupBy(*SCOPE_KEY, "engine", "action", "privilege", on_columns).agg(
         F.sort_array(F.collect_set(F.when(F.col("column_name") != "", F.col("column_name")))).alias("_cols"))
     cols_text = F.array_join(F.transform("_cols", lambda c: quote_ident(c, "`")), ", ")
     p_text = F.when(F.size("_cols") > 0, F.concat("privilege", F.lit(" ("), cols_text, F.lit(")"))).otherwise(

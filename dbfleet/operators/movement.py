@@ -300,7 +300,7 @@ def verify_backup(spark: SparkSession, location: str, name: str, parallel: int =
     def one(r):
         if not fs.has_data(spark, data_dir(location, r)):
             return (r["table_name"], r["row_count"], 0, "missing")
-        n, c = count_and_checksum(read_backup_table(spark, location, r))
+        n, c = count_and_checksum(read_backup_table(spark, location, r, damaged=True))
         return (r["table_name"], r["row_count"], n, table_status(r, n, c))
 
     return spark.createDataFrame(run_parallel(one, rows, parallel), VERIFY_REPORT)
@@ -323,7 +323,7 @@ def rehearse_restores(spark: SparkSession, locations: dict[str, str], scratch: s
         if not fs.has_data(spark, data_dir(location, row)):
             return label, None, (*report, 0, "missing")
         path = f"{scratch}/{path_segment(label)}/{rel}"
-        write_observed(read_backup_table(spark, location, row), path, mode="errorifexists")
+        write_observed(read_backup_table(spark, location, row, damaged=True), path, mode="errorifexists")
         count, found = count_and_checksum(spark.read.schema(table_schema(row)).parquet(path))
         return label, ((row["schema_name"], row["table_name"]), rel), (*report, count, table_status(row, count, found))
 

@@ -145,6 +145,7 @@ def expand_pg_specs(declared: DataFrame, servers: DataFrame, spec_rows: DataFram
     s = s.withColumn("_toks", toks).withColumn("_bad", bad).withColumn(
         "_reason", F.coalesce(
             P("_reason"),
+            F.when((P("level") == "default_table") & (P("owner_role") == ""), F.lit("default privileges need a grantor")),
             F.when(F.array_contains(toks, "ALL") & ~all_ok, F.lit("ALL is not valid on a schema")),
             F.when(F.size(P("_bad")) > 0, F.concat(F.lit("invalid privileges: "), F.array_join(P("_bad"), ", ")))))
     expanded = F.when(F.array_contains(P("_toks"), "ALL"),

@@ -7,6 +7,7 @@ every INSERT line is parsed where it lies. Nothing is executed.
 from __future__ import annotations
 
 import decimal
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -38,6 +39,9 @@ def _typed(v, sql_type: str):
     else:
         value = F.when(~Q.is_quoted(v) & ~is_null, v.try_cast(sql_type))
         fits = is_null | value.isNotNull()
+        if sql_type.startswith("decimal"):  # a cast would round further decimals away
+            decimals = re.search(r",\s*(\d+)", sql_type)
+            fits &= is_null | v.rlike(rf"^[+-]?[0-9]*(\.[0-9]{{0,{decimals[1] if decimals else 0}}}0*)?$")
     return value, fits
 
 

@@ -215,7 +215,7 @@ named_files AS (
 ),
 parsed_files AS (
   SELECT *, regexp_extract(object_name, '^(.*)_([0-9]{12})\\.(dump|sql)$', 1) AS db,
-         strptime(regexp_extract(object_name, '^(.*)_([0-9]{12})\\.(dump|sql)$', 2), '%Y%m%d%H%M')
+         try_strptime(regexp_extract(object_name, '^(.*)_([0-9]{12})\\.(dump|sql)$', 2), '%Y%m%d%H%M')
            AS stamp
   FROM named_files
 )"""
@@ -227,7 +227,7 @@ FROM (SELECT DISTINCT location, object_name, modified, size FROM backup_files) G
 """
 
 BACKUP_CATALOG_SQL = "WITH" + BACKUP_FILES_CTE + """,
-stamps AS (SELECT DISTINCT location, db, stamp FROM parsed_files),
+stamps AS (SELECT DISTINCT location, db, stamp FROM parsed_files WHERE stamp IS NOT NULL),
 gaps AS (
   SELECT location, db, max(epoch_us(stamp) - epoch_us(prev)) / 3.6e9 AS max_gap_hours
   FROM (SELECT *, lag(stamp) OVER (PARTITION BY location, db ORDER BY stamp) AS prev FROM stamps)
@@ -236,7 +236,7 @@ gaps AS (
 SELECT location, db, count(*) AS n_backups, count(*) FILTER (WHERE size = 0) AS n_empty,
        sum(size) AS total_bytes, min(stamp) AS first_stamp, max(stamp) AS last_stamp,
        CAST(any_value(g.max_gap_hours) AS DOUBLE) AS max_gap_hours
-FROM parsed_files JOIN gaps g USING (location, db) GROUP BY location, db
+FROM parsed_files JOIN gaps g USING (location, db) WHERE stamp IS NOT NULL GROUP BY location, db
 """
 
 ORPHAN_BACKUP_FILES_SQL = "WITH" + NEWEST_CTE + "," + BACKUP_FILES_CTE + """,

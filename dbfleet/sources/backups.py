@@ -117,6 +117,10 @@ def table_schema(row: dict) -> T.StructType:
     return T.StructType.fromJson(json.loads(row["schema_json"]))
 
 
-def read_backup_table(spark: SparkSession, location: str, row: dict) -> DataFrame:
-    """One table of a backup, read with the schema recorded at backup time."""
-    return spark.read.schema(table_schema(row)).parquet(data_dir(location, row))
+def read_backup_table(spark: SparkSession, location: str, row: dict, damaged: bool = False) -> DataFrame:
+    """One table of a backup, read with the schema recorded at backup time.
+
+    With ``damaged``, files that cannot be read are skipped, to find out what is left of the table.
+    """
+    return (spark.read.schema(table_schema(row)).option("ignoreCorruptFiles", str(damaged).lower())
+            .parquet(data_dir(location, row)))
