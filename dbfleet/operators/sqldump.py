@@ -6,10 +6,8 @@ every INSERT line is parsed where it lies. Nothing is executed.
 
 from __future__ import annotations
 
-import decimal
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,7 +141,6 @@ def backup_schema_ddl(objects: DataFrame, servers: DataFrame) -> DataFrame:
 DUMP_TABLES = {"people": PEOPLE_COLUMNS, "payments": PAYMENTS_COLUMNS}
 #: MySQL types of the known tables, for dumps that hold data without definitions.
 MYSQL_TYPES = {"string": "longtext", "timestamp": "datetime"}
-PUBLISH_THREADS = 16
 
 
 def dump_backup_names(lines: DataFrame) -> DataFrame:
@@ -188,21 +185,9 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     files = spark.createDataFrame([(name,) for name in todo], "file_name string")
     written = dumptables.type_tables(spark, lines, files, staging, f"{location.rstrip('/')}/{shared}", known)
     lossy = {r[0] for r in spark.read.option("recursiveFileLookup", "true").schema("file_name string").parquet(f"{staging}/rejects").distinct().collect()}
-    names = {file_name: i for i, file_name in enumerate(sorted(set(todo) - lossy))}
     entries = [todo[t["file_name"]] | {
-        "_bid": names[t["file_name"]], "schema_name": dumptables.SCHEMA_NAME, "table_name": t["table_name"],
-        "data_path": f"{backups.PARENT}{shared}/{t['path']}", "schema_json": t["schema"].json(), "row_count": t["row_count"],
-        "n_columns": len(t["columns"]), "checksum": decimal.Decimal(t["checksum"])} for t in written if t["file_name"] in names]
-    schema = T.StructType([*backups.MANIFEST_SCHEMA.fields, T.StructField("_bid", T.IntegerType())])
-    manifests = spark.createDataFrame([tuple(e[f] for f in schema.fieldNames()) for e in entries], schema)
-    manifests.write.partitionBy("_bid").json(f"{staging}/manifests")
-
-    def publish(file_name: str) -> None:
-        manifest = backups.manifest_dir(location, todo[file_name]["backup_name"])
-        fs.move(spark, f"{staging}/manifests/_bid={names[file_name]}", manifest)
-        fs.write_text(spark, f"{manifest}/_SUCCESS", "")
-
-    # Moving a manifest and writing its marker are file-system metadata calls; independent backups publish concurrently.
-    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        list(pool.map(publish, sorted({t["file_name"] for t in written} & set(names))))
+        "schema_name": dumptables.SCHEMA_NAME, "table_name": t["table_name"], "data_path": f"{backups.PARENT}{shared}/{t['path']}",
+        "schema_json": t["schema"].json(), "row_count": t["row_count"], "n_columns": len(t["columns"]), "checksum": t["checksum"]}
+        for t in written if t["file_name"] not in lossy]
+    backups.write_manifests(spark, location, f"{staging}/manifests", entries)
     return spark.createDataFrame([tuple(e[c] for c in backups.REPORT_COLUMNS) for e in entries], report_schema)

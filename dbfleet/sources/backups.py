@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -41,6 +42,8 @@ MANIFEST_SCHEMA = T.StructType([
 #: Folder for the data of backups that are written together, and how a manifest's path leads out of its backup.
 SHARED_FOLDER, PARENT = "_shared", "../"
 
+PUBLISH_THREADS = 16
+
 REPORT_COLUMNS = ("backup_name", "db", "schema_name", "table_name", "row_count", "n_columns", "created_at")
 
 
@@ -93,6 +96,27 @@ def write_manifest(spark: SparkSession, location: str, name: str, rows: list[dic
     df.coalesce(1).write.mode("overwrite").json(manifest_dir(location, name))
 
 
+def write_manifests(spark: SparkSession, location: str, staging: str, rows: list[dict]) -> None:
+    """Commit the manifests of many backups whose data is already written.
+
+    All are written by one job into ``staging``, a new folder on the same file system, and then moved into place.
+    Moving a manifest and writing its marker are metadata calls; independent backups publish concurrently.
+    """
+    if not rows:
+        return
+    numbers = {name: i for i, name in enumerate(sorted({r["backup_name"] for r in rows}))}
+    schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("number", T.IntegerType())])
+    rows = [r | {"number": numbers[r["backup_name"]], "checksum": decimal.Decimal(int(r["checksum"]))} for r in rows]
+    spark.createDataFrame([tuple(r[f] for f in schema.fieldNames()) for r in rows], schema).write.partitionBy("number").json(staging)
+
+    def publish(name: str) -> None:
+        fs.move(spark, f"{staging}/number={numbers[name]}", manifest_dir(location, name))
+        fs.write_text(spark, f"{manifest_dir(location, name)}/_SUCCESS", "")
+
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(publish, numbers))
+
+
 def read_manifest(spark: SparkSession, location: str, name: str) -> DataFrame:
     if not is_finished(spark, location, name):
         raise BackupNotFound(f"no finished backup {name!r} at {location}")
