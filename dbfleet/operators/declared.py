@@ -69,10 +69,10 @@ def newest_resources(declared: DataFrame) -> DataFrame:
     A spec is valid when it parses as a JSON object.
     """
     latest = declared.groupBy("resource_uid").agg(
-        F.max_by(F.struct("namespace", "kind", "name", "generation", "deleting_since", "spec"),
+        F.max_by(F.struct("namespace", "kind", "name", "generation", "created_at", "deleting_since", "spec"),
                  F.col("generation")).alias("r"))
     return latest.select(
-        "resource_uid", "r.namespace", "r.kind", "r.name", "r.generation",
+        "resource_uid", "r.namespace", "r.kind", "r.name", "r.generation", "r.created_at",
         F.col("r.deleting_since").isNotNull().alias("deleting"),
         F.json_object_keys(F.col("r.spec")).isNotNull().alias("spec_valid"),
         "r.spec",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
+from ..functions import cron
 from ..functions.engines import COCKROACHDB, normalized_engine
-from .catalog import list_objects
+from .catalog import Checked, list_objects
 from .declared import newest_valid, resolve_targets, spec_flag, spec_str
 
 STATEMENT_PREFIX = 'BACKUP DATABASE "'
@@ -153,3 +155,31 @@ def overdue_backups(declared: DataFrame, latest: DataFrame, as_of: str) -> DataF
     return (j.withColumn("period_hours", period)
             .select("namespace", "cron_job", "target", "db", "interval", "period_hours", "object_name",
                     F.floor(age).cast("bigint").alias("age_hours"), status.alias("status")))
+
+
+# ---------------------------------------------------------------- missed runs
+
+
+def missed_backups(declared: DataFrame, targets: DataFrame, files: DataFrame, horizon: str) -> Checked:
+    """Every run of a declared recurring backup that left no file before the next run.
+
+    Rows: ``resource_uid, namespace, name, db, run_at``. ``targets`` are resolved targets with their ``location``,
+    ``files`` the non-empty backup files with ``location``, ``db`` and ``stamp``. Runs count from the job's creation
+    on, as long as their next run is no later than ``horizon`` (UTC). Jobs whose interval cannot be read are rejects.
+
+    Each job's runs and the times of its files are put in one order, where a run followed by another run was missed.
+    So no run is compared with more than its neighbour.
+    """
+    jobs = newest_valid(declared, "BackupCronJob").where(
+        ~F.col("deleting") & ~spec_flag("suspend") & (F.coalesce(spec_str("fixed_file_name"), F.lit("")) == "")).select(
+        "resource_uid", "namespace", "name", "created_at", spec_str("backup_target").alias("target"), spec_str("interval").alias("interval"))
+    jobs = jobs.join(targets.select("namespace", "target", "db", "location"), ["namespace", "target"]).withColumn("cron", cron.parsed(F.col("interval")))
+    rejects = jobs.where("cron is null").select("resource_uid", "namespace", "name", "interval", F.lit("interval cannot be read").alias("reason"))
+    good, key = jobs.where("cron is not null"), ["resource_uid", "namespace", "name", "db"]
+    runs = cron.run_times(good.repartition("resource_uid"), "created_at", F.to_utc_timestamp(F.lit(horizon), "UTC")).select(
+        *key, F.col("run_at").alias("at"), F.lit(False).alias("is_file"))
+    made = good.select(*key, "location").join(files.select("location", "db", "stamp").distinct(), ["location", "db"]).select(
+        *key, F.col("stamp").alias("at"), F.lit(True).alias("is_file"))
+    following = F.lead("is_file").over(Window.partitionBy(*key).orderBy("at", "is_file"))
+    missed = runs.unionByName(made).withColumn("_next_is_file", following).where("not is_file and not _next_is_file")
+    return Checked(missed.select(*key, F.col("at").alias("run_at")), rejects)

@@ -419,3 +419,43 @@ def overdue_backups(spark: SparkSession, tables_dir: str, as_of: str = listings.
     latest = listings.latest_backup_per_target(ops.resolve_targets(t.declared_resources, t.fleet_servers),
                                                t.backup_files)
     return schedules.overdue_backups(t.declared_resources, latest, as_of)
+
+
+def missed_backups(spark: SparkSession, tables_dir: str, horizon: str = listings.AGE_REFERENCE) -> DataFrame:
+    """Scheduled backup runs without a file; jobs whose interval cannot be read are written beside them."""
+    t = Tables(spark, tables_dir)
+    targets = listings.target_locations(ops.resolve_targets(t.declared_resources, t.fleet_servers))
+    files = listings.backup_files(t.backup_files).where("size > 0 and stamp is not null")
+    checked = schedules.missed_backups(t.declared_resources, targets, files, horizon)
+    write_rejects(spark, checked.rejects, "missed_backups")
+    return checked.rows
+
+
+def backup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What 7 daily, 4 weekly and 12 monthly backups keep of each location, and the bytes of the rest."""
+    t = Tables(spark, tables_dir)
+    return listings.backup_retention(t.backup_files.unionByName(t.backup_archive, allowMissingColumns=True))
+
+
+_RULES = (("daily", "day", 7), ("weekly", "week", 4), ("monthly", "month", 12))
+BACKUP_RETENTION_SQL = """
+WITH objects AS (
+  SELECT location, object_name, arg_max(size, (modified, size)) AS size
+  FROM (SELECT location, object_name, modified, size FROM backup_files UNION ALL SELECT location, object_name, modified, size FROM backup_archive)
+  GROUP BY ALL
+),
+files AS (
+  SELECT location, object_name, size, regexp_extract(object_name, '^(.*)_([0-9]{12})\\.(dump|sql)$', 1) AS db,
+         try_strptime(regexp_extract(object_name, '^(.*)_([0-9]{12})\\.(dump|sql)$', 2), '%Y%m%d%H%M') AS stamp
+  FROM objects WHERE size > 0 AND regexp_matches(object_name, '^(.*)_([0-9]{12})\\.(dump|sql)$')
+),
+flagged AS (
+  SELECT *, """ + ", ".join(f"""
+    row_number() OVER (PARTITION BY location, db, date_trunc('{unit}', stamp) ORDER BY stamp DESC, object_name DESC) = 1
+      AND dense_rank() OVER (PARTITION BY location, db ORDER BY date_trunc('{unit}', stamp) DESC) <= {count} AS {name}"""
+                            for name, unit, count in _RULES) + """
+  FROM files WHERE stamp IS NOT NULL
+),
+totals AS (SELECT *, CAST(coalesce(sum(size) FILTER (WHERE NOT (daily OR weekly OR monthly)) OVER (PARTITION BY location), 0) AS BIGINT) AS freed_bytes FROM flagged)
+SELECT location, db, object_name, size, daily, weekly, monthly, freed_bytes FROM totals WHERE daily OR weekly OR monthly
+"""
