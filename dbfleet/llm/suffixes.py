@@ -49,8 +49,19 @@ COMMON = np.uint64(2**63)
 STRING = [("one", "<u8"), ("two", "<u4"), ("doc", "<i8"), ("block", "<i4")]
 
 
+#: Columns that grow slowly, or stay the same, from row to row where rows are in the order of their documents.
+STEPS = ("doc", "tag")
+
+
 def pack(columns: dict, where=slice(None)) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(c[where]).tobytes() for c in columns.values()), 1)
+    """The columns compressed. Numbers are written byte by byte, documents as the step from the row before."""
+    parts = []
+    for name, column in columns.items():
+        column = np.ascontiguousarray(column[where])
+        if name in STEPS:
+            column = np.diff(column, prepend=column.dtype.type(0))
+        parts.append((column.view(np.uint8).reshape(len(column), -1).T if column.ndim == 1 and len(column) else column).tobytes())
+    return zstandard.compress(b"".join(parts), 1)
 
 
 def unpack(blobs: pa.ChunkedArray, kinds: list) -> dict:
@@ -62,8 +73,14 @@ def unpack(blobs: pa.ChunkedArray, kinds: list) -> dict:
             data = zstandard.decompress(blob.as_py())
             count, at = len(data) // width, 0
             for name, kind in kinds:
-                parts[name].append(np.frombuffer(data, kind, count, at))
-                at += count * np.dtype(kind).itemsize
+                size = np.dtype(kind).itemsize
+                column = np.frombuffer(data, np.uint8, count * size, at)
+                if np.dtype(kind).shape:
+                    column = column.reshape(count, size)
+                else:
+                    column = np.ascontiguousarray(column.reshape(size, count).T).view(kind).ravel()
+                parts[name].append(np.cumsum(column, dtype=column.dtype) if name in STEPS else column)
+                at += count * size
     return {name: np.concatenate(part) for name, part in parts.items()}
 
 
@@ -292,6 +309,8 @@ def without_repeats(documents: DataFrame, length: int = 50, carry: tuple[str, ..
         marks = {name: np.concatenate([found[name][later], rest[name][common]]) for name, _ in PLACE} | {
             "starts": np.repeat([every, COMMON], [later.sum(), common.sum()])}
         rest = {name: column[~common] for name, column in rest.items()}
+        by_place = np.lexsort((rest["at"], rest["tag"], rest["doc"]))  # neighbours in a document pack well
+        rest = {name: column[by_place] for name, column in rest.items()}
         anchors_out = dealt(rest, rest["gram"] % blocks, "part")
         marks_out = dealt(marks, marks["tag"] % blocks, "part")
         for table, is_mark in ((anchors_out, False), (marks_out, True)):
