@@ -37,12 +37,23 @@ SIGNS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs c
             "cookies copyright dialog discussion disqus footer header hidden login masthead menu modal nav navbar navigation newsletter notice "
             "pager pagination popup promo recommended related replies reply respond search share sharing sidebar signup social sponsor "
             "sponsored subscribe toolbar widget".split())
+#: Words that may stand beside such a word in one class or id. With any other word it means something else, as in
+#: ``has-sidebar`` or ``market-share``.
+PLAIN = set("area bar block body bottom box button buttons container content group inner item items left link links list main module outer "
+            "page panel post posts right section site slot top wrap wrapper".split())
 #: Longest run of slots that can be one repeated group.
 GROUP = 4
 #: Different pages that must agree before a text that never changes counts as part of the template.
 AGREEING = 5
 
 
+@lru_cache(10_000)
+def signs_of(name: str) -> set[str]:
+    """The words of a class, id or role that mark page furniture."""
+    words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return words & SIGNS if words <= SIGNS | PLAIN else set()
+
+
 def blocks(page: str) -> list[tuple[str, str, int]]:
     """Text blocks of a page in order: slot, text with single spaces, and how many of its characters are links."""
     found, path, text, links = [], [], [], 0
@@ -84,8 +95,8 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             if name in SINGLE and path and path[-1].split(".")[0] == name:
                 path.pop()
             if name not in VOID:
-                signs = {word for a in ATTRIBUTE.findall(attributes) for word in re.findall("[a-z]+", re.sub(
-                    "([a-z])([A-Z])", r"\1 \2", a[1] or a[2]).lower())} & SIGNS
+                names = (value for a in ATTRIBUTE.findall(attributes) for value in (a[1] or a[2]).split())
+                signs = set().union(*(signs_of(value) for value in names))
                 path.append(".".join([name, *sorted(signs)]))
     end_block()
     return found

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -28,11 +29,11 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def features(word: str) -> list[str]:
-    """Evidence that a word carries: itself, its affixes and its letter n-grams."""
-    framed = f"^{word[:40]}${word[-40:] if len(word) > 40 else ''}"
-    return ["", f"={word}", *(f"<{word[:n]}" for n in (1, 2, 3, 4)), *(f">{word[-n:]}" for n in (1, 2, 3, 4)),
-            *(framed[i:i + n] for n in (2, 3) for i in range(len(framed) - n + 1))]
+def features(word: str) -> Iterator[str]:
+    """Evidence that a word carries: itself, its affixes and all its letter n-grams, however long it is."""
+    yield from ("", f"={word}", *(f"<{word[:n]}" for n in (1, 2, 3, 4)), *(f">{word[-n:]}" for n in (1, 2, 3, 4)))
+    framed = f"^{word}$"
+    yield from (framed[i:i + n] for n in (2, 3) for i in range(len(framed) - n + 1))
 
 
 def indexed(words: list[str], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:

@@ -50,14 +50,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of each document, learned from three quarters of the labelled ones; ``held_out`` marks the rest."""
     documents = read_table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = language.learn_languages(documents.where(~held_out))
     return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document, learned from four fifths of the labelled ones; ``held_out`` marks the rest."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     stats = quality.measure(read_table(spark, tables_dir, "documents"))
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     scored = quality.score(stats, quality.fit(stats, labels.select("doc_id", F.col("quality").cast("double").alias("label"))))

@@ -62,3 +62,10 @@ def test_long_introductions_and_copies_stay():
     page = lambda n: f"<div>Welcome to our site</div><h1>Part {n}</h1><div>{start}{n}</div>"
     assert read_all([page(n) for n in range(8)]) == [f"Part {n}\n{start}{n}" for n in range(8)]
     assert read_all([page(1)] * 8) == [f"Welcome to our site\nPart 1\n{start}1"] * 8
+
+
+def test_class_names_that_only_sound_like_furniture():
+    pages = {'<div class="site has-sidebar"><article><p>One</p></article></div>': "One", '<article class="hentry comments-open"><p>Two</p></article>': "Two",
+             '<article class="post category-notice"><p>Three</p></article>': "Three",
+             '<article><p>a</p><section id="market-share"><p>b</p></section><div class="cookieNotice wrap">x</div><div id=comment-list>c</div></article>': "a\nb"}
+    assert {page: extraction.main_text(page, []) for page in pages} == pages

@@ -47,3 +47,8 @@ def test_nothing_to_learn_from(spark, docs):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.learn_languages(empty) is None
     assert [r.lang_pred for r in language.identify(docs([(1, "word")]), None).collect()] == ["und"]
+
+
+def test_all_letters_of_a_long_word_count():
+    word = "a" * 120 + "xyz" + "b" * 140
+    assert {"xyz", "^aa", "bb$", "ax"} <= set(language.features(word))

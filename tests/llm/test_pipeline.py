@@ -33,6 +33,15 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
     assert {r.doc_id for r in result.collect()} == left.keys()
 
 
+def test_texts_in_several_languages_stay(spark, scratch):
+    pick = random.Random(8)
+    letters = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop"}
+    text = lambda lang, n: " ".join("".join(pick.choices(letters[lang], k=5)) for _ in range(n))
+    rows = [(i, text(lang, 60), lang) for i, lang in enumerate(sorted(letters) * 10)] + [(100, " ".join(text(lang, 40) for lang in letters), None), (101, "1 2", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, scratch).collect()} == {*range(40), 100}
+
+
 def test_replacement_characters_of_the_source_stay(spark, scratch):
     line = "é" + "".join(random.Random(5).choices("abcdefgh", k=60))
     # Made-up texts; è and é differ in their last byte only.
