@@ -14,9 +14,6 @@ from dbfleet.llm.common import stored
 from dbfleet.llm.queries import tokenizer_path
 from dbfleet.sources.tables import read_table
 
-#: A document goes if less of it than this is in any one language.
-LEAST_SHARE = 0.3
-
 
 def bundled(docs: DataFrame) -> DataFrame:
     """``doc_id, text, rest``: all other columns in one, so that none clashes with a column an operator adds."""
@@ -29,9 +26,9 @@ def unbundled(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that are mostly in no known language."""
+    """Drop documents to which no language can be given: those without a letter. Texts in several languages stay."""
     labelled = language.identify(bundled(docs), language.learn_languages(docs), carry=("text", "rest"))
-    return unbundled(labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE)), docs)
+    return unbundled(labelled.where(F.col("lang_pred") != language.UNKNOWN), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
