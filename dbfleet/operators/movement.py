@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.checksum import checksum, count_and_checksum, without_maps
+from ..functions.checksum import checksum, count_and_checksum, row_hash, without_maps
 from ..sources import fs
 from ..sources.backups import (
     REPORT_COLUMNS, BackupExists, BackupNotFound, VerificationFailed, backup_dir, data_dir, data_rel_path, default_name,
@@ -340,10 +340,45 @@ def _hashable(df: DataFrame) -> DataFrame:
     return df.select(*[without_maps(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
+#: Bits of a row's hash that one level of the hash tree adds, levels, and rows few enough to be compared at once.
+LEVEL_BITS, LEVELS, FEW_ROWS = 10, 4, 100_000
+
+
+def bucket(rows: DataFrame, level: int) -> F.Column:
+    """The node of the hash tree that a row belongs to: the leading bits of its hash."""
+    return F.shiftrightunsigned(row_hash(rows), 64 - LEVEL_BITS * level)
+
+
+def differing_buckets(left: DataFrame, right: DataFrame, level: int) -> list[tuple[int, int, int]]:
+    """``bucket, left rows, right rows`` of the nodes whose count or checksum differs; at most 2^LEVEL_BITS for each one above."""
+    def sums(rows, side):
+        return rows.groupBy(bucket(rows, level).alias("bucket")).agg(F.count(F.lit(1)).alias(f"n_{side}"), checksum(rows).alias(f"c_{side}"))
+
+    both = sums(left, "left").join(sums(right, "right"), "bucket", "full_outer")
+    differ = ~(F.col("n_left").eqNullSafe(F.col("n_right")) & F.col("c_left").eqNullSafe(F.col("c_right")))
+    return [tuple(r) for r in both.where(differ).select("bucket", F.coalesce("n_left", F.lit(0)), F.coalesce("n_right", F.lit(0))).collect()]
+
+
+def only_differing(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the rows that a hash tree shows to be the same in both.
+
+    Each level sums up the rows by more bits of their hash, without shuffling them. It goes on below the nodes that
+    differ while these are few and still hold many rows.
+    """
+    for level in range(1, LEVELS + 1):
+        found = differing_buckets(left, right, level)
+        buckets = [b for b, _, _ in found]
+        left, right = (side.where(bucket(side, level).isin(buckets)) for side in (left, right))
+        if sum(n + m for _, n, m in found) <= FEW_ROWS or len(found) > 1 << LEVEL_BITS - 2:
+            break
+    return left, right
+
+
 def table_diff(left: DataFrame | None, right: DataFrame | None) -> tuple[int, int, int, int, bool]:
     """Row counts and multiset differences of two versions of a table.
 
-    Tables with equal counts and checksums are equal, which takes no shuffle to find out. Otherwise rows are grouped by their full value (NULLs equal NULLs); each group's two
+    Tables with equal counts and checksums are equal, which takes no shuffle to find out. Otherwise the rows that a
+    hash tree does not show to be the same are grouped by their full value (NULLs equal NULLs); each group's two
     counts give how many copies one side has beyond the other.
     """
     if left is None or right is None:
@@ -355,16 +390,18 @@ def table_diff(left: DataFrame | None, right: DataFrame | None) -> tuple[int, in
         nl, nr = int(left.count()), int(right.count())
         return nl, nr, nl, nr, False
     found = count_and_checksum(left)
-    if found == count_and_checksum(right):
+    other = count_and_checksum(right)
+    if found == other:
         return found[0], found[0], 0, 0, True
+    left, right = only_differing(left, right)
     tagged = (_hashable(left).withColumn("_side", F.lit(1))
               .unionByName(_hashable(right).withColumn("_side", F.lit(-1))))
     keys = [F.col(f"`{c}`") for c in left.columns]
     per_row = tagged.groupBy(*keys).agg(F.count(F.when(F.col("_side") == 1, 1)).alias("nl"),
                                         F.count(F.when(F.col("_side") == -1, 1)).alias("nr"))
-    r = per_row.agg(F.sum("nl"), F.sum("nr"), F.sum(F.greatest(F.col("nl") - F.col("nr"), F.lit(0))),
+    r = per_row.agg(F.sum(F.greatest(F.col("nl") - F.col("nr"), F.lit(0))),
                     F.sum(F.greatest(F.col("nr") - F.col("nl"), F.lit(0)))).first()
-    return int(r[0] or 0), int(r[1] or 0), int(r[2] or 0), int(r[3] or 0), True
+    return found[0], other[0], int(r[0] or 0), int(r[1] or 0), True
 
 
 def database_diff(spark: SparkSession, left, right, parallel: int = 4) -> DataFrame:
