@@ -69,7 +69,8 @@ def grant_drift(desired: DataFrame, observed: DataFrame) -> DataFrame:
     return j.withColumn("action", action).drop("_d", "_o").join(engines, "server_id", "left")
 
 
-def _pg_target(level, db, schema, table, owner) -> F.Column:
+def pg_target(level, db, schema, table) -> F.Column:
+    """How a GRANT or REVOKE statement names an object of PostgreSQL and CockroachDB."""
     q = quote_ident
     return (F.when(level == "database", F.concat(F.lit("DATABASE "), q(db)))
             .when(level == "schema", F.concat(F.lit("SCHEMA "), q(schema)))
@@ -113,8 +114,7 @@ def grant_change_plan(drift: DataFrame) -> DataFrame:
         F.concat(F.lit("ALTER DEFAULT PRIVILEGES FOR ROLE "), quote_ident("owner_role"), F.lit(" "), verb,
                  F.col("privileges"), F.lit(" ON TABLES"), prep, pg_user, F.lit(";"))
     ).otherwise(F.concat(verb, F.col("privileges"), F.lit(" ON "),
-                         _pg_target(F.col("level"), F.col("db"), F.col("schema_name"), F.col("table_name"),
-                                    F.col("owner_role")), prep, pg_user, F.lit(";")))
+                         pg_target(F.col("level"), F.col("db"), F.col("schema_name"), F.col("table_name")), prep, pg_user, F.lit(";")))
     user = F.regexp_extract("grantee", r"^(.*)@([^@]*)$", 1)
     host = F.regexp_extract("grantee", r"^(.*)@([^@]*)$", 2)
     my_account = F.concat(quote_ident(user, "'"), F.lit("@"), quote_ident(host, "'"))

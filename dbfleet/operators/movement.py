@@ -200,15 +200,14 @@ def choose_backup(spark: SparkSession, location: str, name: str | None = None) -
 # ---------------------------------------------------------------- restore and copy
 
 
-def stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[tuple],
-                       parallel: int, origin: dict | None = None, copied: dict | None = None) -> dict[tuple[str, str], int]:
-    """Stage every table, check it, then publish them all with one pointer write.
+def stage_tables(spark: SparkSession, target: FolderDatabase, run: str, items: list[tuple],
+                 parallel: int) -> dict[tuple[str, str], tuple[str, int]]:
+    """Write tables below folder ``run`` of the target and check them, without publishing them yet.
 
     ``items`` are ``(schema, table, dataframe, expected)`` where ``expected`` is
     ``(count, checksum)`` or None to use what the staging write observed.
+    Returns the path of each table within the target and its row count.
     """
-    run = f"_versions/{uuid.uuid4().hex}"
-
     def stage(item):
         schema, table, df, expected = item
         rel = f"{run}/{data_rel_path(schema, table)}"
@@ -223,8 +222,15 @@ def stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[t
     if bad:
         fs.delete_own(spark, f"{target.path}/{run}")
         raise VerificationFailed(f"staged tables do not match their source: {bad}")
-    target.publish(spark, {(s, t): rel for s, t, rel, *_ in staged}, origin=origin, copied=copied)
-    return {(s, t): found[0] for s, t, _, _, _, found in staged}
+    return {(s, t): (rel, found[0]) for s, t, rel, _, _, found in staged}
+
+
+def stage_and_publish(spark: SparkSession, target: FolderDatabase, items: list[tuple],
+                      parallel: int, origin: dict | None = None, copied: dict | None = None) -> dict[tuple[str, str], int]:
+    """Stage every table, check it, then publish them all with one pointer write; returns their row counts."""
+    staged = stage_tables(spark, target, f"_versions/{uuid.uuid4().hex}", items, parallel)
+    target.publish(spark, {key: path for key, (path, _) in staged.items()}, origin=origin, copied=copied)
+    return {key: rows for key, (_, rows) in staged.items()}
 
 
 def restore_database(spark: SparkSession, location: str, target: FolderDatabase, name: str | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import declared as ops
-from ..operators import graph, listings, schedules
+from ..operators import graph, listings, schedules, structure
 from ..sources.tables import Tables
 from .catalog import LIST_OBJECTS_CTE, LIST_USERS_CTE
 from .common import write_rejects
@@ -459,3 +459,43 @@ flagged AS (
 totals AS (SELECT *, CAST(coalesce(sum(size) FILTER (WHERE NOT (daily OR weekly OR monthly)) OVER (PARTITION BY location), 0) AS BIGINT) AS freed_bytes FROM flagged)
 SELECT location, db, object_name, size, daily, weekly, monthly, freed_bytes FROM totals WHERE daily OR weekly OR monthly
 """
+
+
+def copy_structure_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the structure of each declared copy's target differs from its source."""
+    t = Tables(spark, tables_dir)
+    return structure.copy_structure_diff(t.declared_resources, t.fleet_servers, t.catalog_objects)
+
+
+COPY_STRUCTURE_DIFF_SQL = "WITH" + RESOLVED_CTE + """,
+dbs AS (SELECT DISTINCT namespace, name, server_id, db_name FROM resolved WHERE kind = 'Db' AND server_id IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT namespace, json_extract_string(spec, '$.from_db_name') AS from_db_name,
+         json_extract_string(spec, '$.to_db_name') AS to_db_name
+  FROM valid WHERE kind IN ('DbCopyJob', 'DbCopyCronJob')),
+copies AS (
+  SELECT p.*, f.server_id AS f_server, f.db_name AS f_db, t.server_id AS t_server, t.db_name AS t_db FROM pairs p
+  JOIN dbs f ON f.namespace = p.namespace AND f.name = p.from_db_name
+  JOIN dbs t ON t.namespace = p.namespace AND t.name = p.to_db_name
+  WHERE f.db_name IS NOT NULL AND t.db_name IS NOT NULL),
+tables AS (
+  SELECT server_id, db, name AS table_name, columns FROM catalog_objects
+  WHERE kind = 'table' AND coalesce(schema_name, '') IN ('', 'public')
+  QUALIFY row_number() OVER (PARTITION BY server_id, db, name ORDER BY exported_at DESC, object_id DESC) = 1),
+items AS (
+  SELECT server_id, db, table_name, '' AS column_name, '' AS data_type, NULL AS is_nullable FROM tables
+  UNION ALL
+  SELECT server_id, db, table_name, c.column_name, lower(c.data_type), c.is_nullable
+  FROM (SELECT * EXCLUDE (columns), unnest(columns) AS c FROM tables) WHERE c.column_name IS NOT NULL),
+a AS (SELECT c.namespace, c.from_db_name, c.to_db_name, i.* EXCLUDE (server_id, db) FROM copies c JOIN items i ON i.server_id = f_server AND i.db = f_db),
+b AS (SELECT c.namespace, c.from_db_name, c.to_db_name, i.* EXCLUDE (server_id, db) FROM copies c JOIN items i ON i.server_id = t_server AND i.db = t_db),
+found AS (
+  SELECT namespace, from_db_name, to_db_name, table_name, column_name,
+         CASE WHEN b.at IS NULL THEN 'missing' WHEN a.at IS NULL THEN 'extra'
+              WHEN a.data_type IS DISTINCT FROM b.data_type OR a.is_nullable IS DISTINCT FROM b.is_nullable THEN 'changed' END AS difference
+  FROM (SELECT *, 1 AS at FROM a) a FULL JOIN (SELECT *, 1 AS at FROM b) b
+  USING (namespace, from_db_name, to_db_name, table_name, column_name))
+SELECT * FROM found f WHERE difference IS NOT NULL AND (column_name = '' OR NOT EXISTS (
+  SELECT 1 FROM found w WHERE w.column_name = '' AND w.difference IS NOT NULL AND w.namespace = f.namespace
+    AND w.from_db_name = f.from_db_name AND w.to_db_name = f.to_db_name AND w.table_name = f.table_name))
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import acl as A
-from ..operators import audit, grants, graph, specs
+from ..operators import audit, grantexport, grants, graph, specs
 from ..operators.declared import declared_objects, resolve_server_refs
 from ..operators.catalog import server_engines
 from ..sources.tables import Tables
@@ -372,3 +372,48 @@ access AS (
 SELECT server_id, user_name, db, schema_name, table_name, list_sort(list(DISTINCT privilege)) AS privileges
 FROM access GROUP BY ALL
 """
+
+
+def export_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one file of GRANT statements per database and return the statements."""
+    t = Tables(spark, tables_dir)
+    run = session.run_dir(spark, "export_grants")
+    observed = grants.collect_grants(t.grant_rows, t.acl_strings, t.mysql_grant_lines, t.fleet_servers)
+    grantexport.export_grants(_stored(observed), t.catalog_objects).write.parquet(f"{run}/statements")
+    statements = spark.read.parquet(f"{run}/statements")
+    grantexport.write_grant_files(statements, f"{run}/files")
+    return statements
+
+
+EXPORT_GRANTS_SQL = f"""
+WITH collected AS ({PG_COLLECTED_GRANTS_SQL}),
+tables AS (
+  SELECT DISTINCT server_id, db, schema_name, name AS table_name FROM catalog_objects WHERE kind = 'table' AND schema_name IS NOT NULL),
+single AS (SELECT c.* FROM collected c JOIN tables USING (server_id, db, schema_name, table_name) WHERE level = 'table'),
+whole AS (
+  SELECT DISTINCT server_id, db, schema_name, grantee, privilege FROM single s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM tables t ANTI JOIN single o
+      ON o.server_id = t.server_id AND o.db = t.db AND o.schema_name = t.schema_name AND o.table_name = t.table_name
+         AND o.grantee = s.grantee AND o.privilege = s.privilege
+    WHERE t.server_id = s.server_id AND t.db = s.db AND t.schema_name = s.schema_name)),
+folded AS (
+  SELECT server_id, db, 'all_tables' AS level, schema_name, '' AS table_name, '' AS owner_role, grantee, privilege FROM whole
+  UNION ALL
+  SELECT server_id, db, level, schema_name, table_name, owner_role, grantee, privilege
+  FROM single ANTI JOIN whole USING (server_id, db, schema_name, grantee, privilege)
+  UNION ALL
+  SELECT server_id, db, level, schema_name, table_name, owner_role, grantee, privilege FROM collected
+  WHERE level = 'database' OR (level = 'schema' AND schema_name <> '') OR (level = 'default_table' AND owner_role <> '')),
+lists AS (SELECT * EXCLUDE (privilege), list_sort(list(DISTINCT privilege)) AS privileges FROM folded GROUP BY ALL),
+quoted AS (
+  SELECT *, array_to_string(privileges, ', ') AS p, '"' || replace(db, '"', '""') || '"' AS d,
+         '"' || replace(schema_name, '"', '""') || '"' AS s, '"' || replace(table_name, '"', '""') || '"' AS t,
+         '"' || replace(owner_role, '"', '""') || '"' AS o,
+         CASE grantee WHEN 'PUBLIC' THEN grantee ELSE '"' || replace(grantee, '"', '""') || '"' END AS g FROM lists)
+SELECT server_id, db, level, schema_name, table_name, owner_role, grantee, privileges,
+       CASE level WHEN 'default_table' THEN 'ALTER DEFAULT PRIVILEGES FOR ROLE ' || o || ' GRANT ' || p || ' ON TABLES TO ' || g || ';'
+         ELSE 'GRANT ' || p || ' ON ' || CASE level WHEN 'database' THEN 'DATABASE ' || d WHEN 'schema' THEN 'SCHEMA ' || s
+           WHEN 'table' THEN 'TABLE ' || s || '.' || t ELSE 'ALL TABLES IN SCHEMA ' || s END || ' TO ' || g || ';' END AS statement
+FROM quoted
+"""

@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import movement as ops
+from ..operators.subset import Reference, subset_database as copy_subset
 from ..sources.database import FolderDatabase, open_database
 
 SOURCE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
@@ -64,6 +66,36 @@ def scan_query(spark: SparkSession, tables_dir: str, sql: str = SCAN_QUERY_SQL)
     return ops.scan_query(spark, FolderDatabase(tables_dir, only=SOURCE_TABLES), sql)
 
 
+# How the rows of the sample database name each other.
+KEYS = {"region": "r_regionkey", "nation": "n_nationkey", "customer": "c_custkey", "supplier": "s_suppkey", "part": "p_partkey",
+        "orders": "o_orderkey"}
+REFERENCES = [
+    Reference("nation", "n_regionkey", "region"), Reference("customer", "c_nationkey", "nation"),
+    Reference("supplier", "s_nationkey", "nation"), Reference("orders", "o_custkey", "customer"),
+    Reference("lineitem", "l_orderkey", "orders"), Reference("lineitem", "l_partkey", "part"),
+    Reference("lineitem", "l_suppkey", "supplier"),
+]
+
+
+def subset_database(spark: SparkSession, tables_dir: str, nation: int = 7, target: FolderDatabase | None = None) -> DataFrame:
+    """Fill a preview database with one nation's customers, their orders, and all rows that these name."""
+    target = target or FolderDatabase(f"{session.run_dir(spark, 'subset_database')}/preview")
+    return copy_subset(spark, source_database(tables_dir), target, "customer", F.col("c_nationkey") == nation, KEYS, REFERENCES)
+
+
+SUBSET_DATABASE_SQL = """
+WITH c AS (SELECT * FROM customer WHERE c_nationkey = 7),
+o AS (SELECT * FROM orders WHERE o_custkey IN (SELECT c_custkey FROM c)),
+l AS (SELECT * FROM lineitem WHERE l_orderkey IN (SELECT o_orderkey FROM o)),
+p AS (SELECT * FROM part WHERE p_partkey IN (SELECT l_partkey FROM l)),
+s AS (SELECT * FROM supplier WHERE s_suppkey IN (SELECT l_suppkey FROM l)),
+n AS (SELECT * FROM nation WHERE n_nationkey IN (SELECT c_nationkey FROM c UNION SELECT s_nationkey FROM s)),
+r AS (SELECT * FROM region WHERE r_regionkey IN (SELECT n_regionkey FROM n))
+""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS source_rows, (SELECT count(*) FROM {t[0]}) AS copied_rows"
+    for t in SOURCE_TABLES)
+
+
 def _n_columns_sql(t: str) -> str:
     return f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}')"
 
