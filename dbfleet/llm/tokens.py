@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 
 TOKEN_COLUMNS = "doc_id long, token_ids binary, n_tokens long, decoded string"
-#: Distinct words remembered per task; past this many the memory of words starts anew, so it stays bounded.
-REMEMBERED_WORDS = 500_000
+#: Memory for the words that a task remembers, and about what an entry takes besides its characters and ids.
+REMEMBERED_BYTES, ENTRY_BYTES = 64 << 20, 200
 
 
 def byte_symbols() -> list[str]:
@@ -31,16 +31,20 @@ def byte_symbols() -> list[str]:
 
 
 class Remembered(dict):
-    """A dict that computes missing values, and starts anew when it holds too many."""
+    """A dict that computes missing values, and starts anew when they take too much memory."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.taken = 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED_WORDS:
+        value = self.compute(key)
+        self.taken += ENTRY_BYTES + len(key) + len(value)
+        if self.taken > REMEMBERED_BYTES:
             self.clear()
-        value = self[key] = self.compute(key)
+            self.taken = ENTRY_BYTES + len(key) + len(value)
+        self[key] = value
         return value
 
 
@@ -124,12 +128,16 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches):
         bpe = WordBpe(settings)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = [bpe.encode(text or "") for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
-                     pa.array(map(bpe.decode, ids), pa.string())], ["doc_id", "token_ids", "n_tokens", "decoded"])
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 256):
+                    part = batch.slice(start, 256)
+                    ids = [bpe.encode(text or "") for text in part.column("text").to_pylist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                         pa.array(map(bpe.decode, ids), pa.string())], ["doc_id", "token_ids", "n_tokens", "decoded"])
+        finally:  # the encoder and its memories refer to each other, and a worker goes on to other tasks
+            bpe.words.clear()
+            bpe.chunks.clear()
 
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, TOKEN_COLUMNS)

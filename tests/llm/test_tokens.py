@@ -45,3 +45,11 @@ def test_documents_with_nulls_and_repeats(docs):
     rows = tokens.encode_documents(docs([(1, "Hi there"), (1, "Hi there"), (None, None), (3, "")]), FILE).collect()
     assert sorted((r.n_tokens, r.decoded) for r in rows) == [(0, ""), (0, ""), (2, "hi</w> there</w>"), (2, "hi</w> there</w>")]
     assert tokens.encode_documents(docs([]), FILE).count() == 0
+
+
+def test_memory_of_words_is_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2_000)
+    lengths = tokens.Remembered(lambda word: b"x" * len(word))
+    for n in (1, 500, 3, 900, 5_000, 7):
+        assert lengths["a" * n] == b"x" * n
+        assert len(lengths) == 1 or sum(tokens.ENTRY_BYTES + 2 * len(word) for word in lengths) <= 2_000
