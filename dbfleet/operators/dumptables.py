@@ -2,7 +2,8 @@
 
 The definitions are read first; there is one small row for each table of a dump, and these rows pass through the
 driver. The tuples of all dumps are then cut from their lines in one pass. Tables of equal columns, as most copies of
-one application have, are typed and written together, by one job for each distinct definition.
+one application have, are typed and written together, by one job for each distinct definition and into one folder, so
+the number of files grows with the data and not with the number of tables.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql.window import Window
 
 from ..functions import mysqltypes, sqltext
 from ..functions.checksum import checksum
-from ..sources.database import FolderDatabase, path_segment
+from ..sources.database import publish_databases
+from ..sources.parts import part_path
 from .movement import run_parallel
 
 NAME = r"`((?:[^`]|``)+)`"
@@ -82,7 +84,7 @@ def restored_rows(parsed: DataFrame, columns: list[dict]) -> tuple[DataFrame, Da
 
 def type_tables(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str, data: str, known: dict[str, list] | None = None,
                 parallel: int = 4) -> list[dict]:
-    """Write the tables of the given dump files with their own types, each into a folder of its own under ``data``.
+    """Write the tables of the given dump files with their own types under ``data``; those of equal columns share a folder.
 
     Returns one dict for each table: ``file_name``, ``table_name``, ``columns``, ``row_count``, ``checksum``,
     ``n_rejected``, ``path`` and ``schema``. Tuples that do not fit, or whose table has no definition, go to
@@ -113,7 +115,7 @@ def type_tables(spark: SparkSession, lines: DataFrame, files: DataFrame, out: st
         columns, kind = item
         rows, rejects = restored_rows(parsed.where(F.col("kind") == kind), [dict(zip(("name", "type", "not_null"), c)) for c in columns])
         *names, table_no = rows.columns
-        rows.write.partitionBy(table_no).option("compression", "zstd").parquet(f"{data}/kind={kind}")
+        rows.sortWithinPartitions(table_no).write.option("compression", "zstd").parquet(f"{data}/kind={kind}")
         rejects.write.parquet(f"{out}/rejects/kind={kind}")
         schema = T.StructType(rows.schema.fields[:-1])
         written = spark.read.schema(rows.schema).parquet(f"{data}/kind={kind}")
@@ -124,9 +126,7 @@ def type_tables(spark: SparkSession, lines: DataFrame, files: DataFrame, out: st
                 continue
             _, n, total = filled.get(t["table_no"], (None, 0, 0))
             t |= {"row_count": n, "checksum": int(total), "n_rejected": refused.get(t["table_no"], 0), "schema": schema,
-                  "path": f"kind={kind}/{table_no}={t['table_no']}" if n else f"empty-{kind}"}
-            if not n:
-                spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{data}/{t['path']}")
+                  "path": part_path(f"kind={kind}", table_no, t["table_no"])}
 
     run_parallel(write, kinds.items(), parallel)
     unknown = parsed.where("kind = -1").select("table_no", "file_name", "table_name", "line_no", "tuple_no", "tuple", F.lit("unknown table").alias("reason"))
@@ -139,16 +139,13 @@ def restore_dumps(spark: SparkSession, lines: DataFrame, out: str, parallel: int
 
     Returns one row for each table that such a dump creates: ``file_name, table_name, columns`` (name and type as
     written), ``row_count`` and ``n_rejected``. Tuples that do not fit are written to ``out/rejects`` with their file,
-    line and reason; repeated tuples stay repeated. A database's tables appear together once all are written. Rows
+    line and reason; repeated tuples stay repeated. All databases appear together once all are written. Rows
     of tables that the dump does not create are rejected too, but belong to no table of the report.
     """
     chosen = newest_complete_dumps(lines).collect()
     db_of = {r["file_name"]: r["db"] for r in chosen}
     files = spark.createDataFrame([(name,) for name in db_of], "file_name string")
     tables = type_tables(spark, lines, files, out, f"{out}/tables", parallel=parallel)
-    by_db: dict[str, dict] = {}
-    for t in tables:
-        by_db.setdefault(db_of[t["file_name"]], {})[SCHEMA_NAME, t["table_name"]] = f"{out}/tables/{t['path']}"
-    run_parallel(lambda db: FolderDatabase(f"{out}/databases/{path_segment(db)}").publish(spark, by_db[db]), by_db, parallel)
+    publish_databases(spark, f"{out}/databases", [(db_of[t["file_name"]], SCHEMA_NAME, t["table_name"], f"{out}/tables/{t['path']}") for t in tables])
     return spark.createDataFrame([(t["file_name"], t["table_name"], [f"{c['name']} {c['type']}" for c in t["columns"]], t["row_count"],
                                    t["n_rejected"]) for t in tables], REPORT)

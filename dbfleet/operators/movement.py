@@ -35,6 +35,7 @@ from ..sources.backups import (
     is_finished, manifest_rows, read_backup_table, read_manifests, table_schema, write_manifest,
 )
 from ..sources.database import PUBLIC_OR_ALL, FolderDatabase, chosen_schemas, in_schemas, path_segment
+from ..sources.parts import read_table_at
 
 RESTORE_REPORT = T.StructType([
     T.StructField("schema_name", T.StringType()),
@@ -129,8 +130,8 @@ def scan_query(spark: SparkSession, db, sql: str, split: str | None = None) -> D
     given). A folder of tables runs it in Spark over the folder's tables.
     """
     if isinstance(db, FolderDatabase):
-        for (s, t), path in db.table_dirs(spark).items():
-            spark.read.parquet(path).createOrReplaceTempView(t)
+        for (_, t), path in db.table_dirs(spark).items():
+            read_table_at(spark, path).createOrReplaceTempView(t)
         return spark.sql(sql)
     return db.query(spark, sql, split=split)
 

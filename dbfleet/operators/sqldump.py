@@ -165,8 +165,8 @@ def dumps_to_backups(spark, lines: DataFrame, location: str, staging: str, table
     """Write each complete data dump as a finished backup at ``location``; returns the manifests.
 
     Tables are typed by the dumps' own definitions; those of ``tables`` stand in where a dump has none. The rows of
-    all dumps are written together into a shared folder of the location, where each table of a backup has a folder of
-    its own, and the manifests say where. So no data is moved. A backup exists once its manifest is in place. Dumps
+    all dumps are written together into a shared folder of the location, where tables of equal columns lie together,
+    and the manifests say where. So no data is moved. A backup exists once its manifest is in place. Dumps
     whose backup already exists are skipped, so a rerun only adds new ones. ``staging`` is a new folder for this run
     on the same file system as ``location``.
 

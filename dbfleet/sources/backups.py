@@ -5,7 +5,8 @@ Layout of a backup named ``N`` at location ``L``::
     L/N/data/<schema>/<table>/   Parquet, zstd-compressed
     L/N/manifest/                one JSON row per table, written last
 
-Backups that are written together may keep their data in ``L/_shared/`` instead, where their manifests point to.
+Backups that are written together may keep their data in ``L/_shared/`` instead, where their manifests point to; there,
+tables of equal columns may share a folder (see :mod:`.parts`).
 
 A backup is finished when its manifest has been committed (its ``_SUCCESS``
 marker exists). Anything else under ``L/N`` is an unfinished attempt and is
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from . import fs
+from . import fs, parts
 from .database import path_segment
 
 MANIFEST_SCHEMA = T.StructType([
@@ -68,7 +69,11 @@ def data_rel_path(schema: str, table: str) -> str:
 
 
 def data_dir(location: str, row: dict) -> str:
-    """Where a table of a backup lies, given its manifest row."""
+    """The folder with the data of a backup's table, given its manifest row."""
+    return parts.folder_of(data_path(location, row))
+
+
+def data_path(location: str, row: dict) -> str:
     path = row["data_path"]
     return f"{location.rstrip('/')}/{path[len(PARENT):]}" if path.startswith(PARENT) else f"{backup_dir(location, row['backup_name'])}/{path}"
 
@@ -146,5 +151,4 @@ def read_backup_table(spark: SparkSession, location: str, row: dict, damaged: bo
 
     With ``damaged``, files that cannot be read are skipped, to find out what is left of the table.
     """
-    return (spark.read.schema(table_schema(row)).option("ignoreCorruptFiles", str(damaged).lower())
-            .parquet(data_dir(location, row)))
+    return parts.read_table_at(spark, data_path(location, row), table_schema(row), damaged)

@@ -7,7 +7,8 @@ A database is a set of tables keyed by ``(schema, table)``. Two kinds exist:
   ``public``. A folder written by a restore or copy also holds
   small pointer files, ``_current.<number>.json``, that name the directory of
   each table. The newest one counts, so adding one publishes all restored
-  tables at once.
+  tables at once. Databases that are restored together are listed in one table
+  beside them, ``_databases``, until they get a pointer file of their own.
 - ``JdbcDatabase``: a PostgreSQL, CockroachDB, MySQL or Derby server. Tables
   are read in parallel ranges of a numeric column, each range by its own task.
 """
@@ -19,9 +20,11 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from . import fs
+from pyspark.sql import functions as F
+from . import fs, parts
 
 POINTER = "_current"
+LISTING, LISTING_SCHEMA = "_databases", "database string, schema string, table string, path string"
 PARQUET_SUFFIX = ".parquet"
 
 # Engines a database can be opened with, compared without regard to case.
@@ -45,6 +48,12 @@ def path_segment(name: str) -> str:
     return quote(name, safe="")
 
 
+def publish_databases(spark: SparkSession, folder: str, tables: list[tuple[str, str, str, str]]) -> None:
+    """Publish many new databases below ``folder`` by one write: ``(database, schema, table, path)`` of their tables."""
+    rows = [(path_segment(database), *rest) for database, *rest in tables]
+    spark.createDataFrame(rows, LISTING_SCHEMA).repartitionByRange(1, "database").sortWithinPartitions("database").write.parquet(f"{folder}/{LISTING}")
+
+
 def is_absolute(path: str) -> bool:
     return path.startswith("/") or "://" in path or path.startswith("file:")
 
@@ -59,7 +68,15 @@ class FolderDatabase:
 
     def _pointer_doc(self, spark: SparkSession) -> dict | None:
         text = fs.newest_text(spark, self.path, POINTER)
-        return None if text is None else json.loads(text)
+        return self._listed(spark) if text is None else json.loads(text)
+
+    def _listed(self, spark: SparkSession) -> dict | None:
+        """The tables that were published for this database together with others."""
+        folder, _, name = self.path.rstrip("/").rpartition("/")
+        if not fs.exists(spark, f"{folder}/{LISTING}/_SUCCESS"):
+            return None
+        rows = spark.read.schema(LISTING_SCHEMA).parquet(f"{folder}/{LISTING}").where(F.col("database") == name).drop("database").collect()
+        return {"tables": [r.asDict() for r in rows]} if rows else None
 
     def _pointer(self, spark: SparkSession) -> list[dict] | None:
         doc = self._pointer_doc(spark)
@@ -71,7 +88,7 @@ class FolderDatabase:
         return None if doc is None else doc.get("origin")
 
     def table_dirs(self, spark: SparkSession) -> dict[tuple[str, str], str]:
-        """``(schema, table) -> absolute directory`` of every table."""
+        """``(schema, table) -> absolute path`` of every table: a directory, or a part of one (see :mod:`.parts`)."""
         pointer = self._pointer(spark)
         if pointer is not None:
             return {(t["schema"], t["table"]): t["path"] if is_absolute(t["path"]) else f"{self.path}/{t['path']}" for t in pointer}
@@ -88,7 +105,7 @@ class FolderDatabase:
         return sorted(self.table_dirs(spark))
 
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.table_dirs(spark)[(schema, table)])
+        return parts.read_table_at(spark, self.table_dirs(spark)[(schema, table)])
 
     def copied_from(self, spark: SparkSession) -> dict[tuple[str, str], dict]:
         """``(schema, table) -> what was recorded`` when a copy delivered the table; others are left out."""
@@ -96,7 +113,7 @@ class FolderDatabase:
 
     def version(self, spark: SparkSession, schema: str, table: str) -> str | None:
         """A digest of the table's file names, sizes and times, which changes whenever its files do."""
-        return fs.fingerprint(spark, self.table_dirs(spark)[(schema, table)])
+        return fs.fingerprint(spark, parts.folder_of(self.table_dirs(spark)[(schema, table)]))
 
     def publish(self, spark: SparkSession, new_dirs: dict[tuple[str, str], str],
                 origin: dict | None = None, copied: dict[tuple[str, str], dict] | None = None) -> None:

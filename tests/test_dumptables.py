@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 from dbfleet.operators import dumptables, movement, sqldump
 from dbfleet.plans import changes as plans
@@ -90,3 +91,18 @@ def test_sample_dumps(spark, sf001):
     complete = {r.file_name for r in sqldump.dump_file_inventory(lines).where("complete").collect()}
     assert len(newest) == len({f.rsplit("_", 1)[0] for f in complete}) and set(newest.values()) <= complete
     assert path_segment("a/b") == "a%2Fb"
+
+
+def test_small_tables_share_files(spark, scratch):
+    """Many made-up databases with the same two tables: the number of files does not grow with them."""
+    text = "CREATE TABLE `t` (\n  `a` int\n);\nCREATE TABLE `u` (\n  `a` int\n);\nINSERT INTO `t` VALUES ({0}),({0});\n-- Dump completed"
+    names = [f"db{i}" for i in range(40)]
+    report = dumptables.restore_dumps(spark, dump(spark, **{f"{n}_1": text.format(i) for i, n in enumerate(names)}), scratch).collect()
+    assert Counter((r.table_name, r.row_count) for r in report) == {("t", 2): 40, ("u", 0): 40}
+    assert len(list(Path(scratch).rglob("*.parquet"))) < 40 and len(list(Path(scratch).rglob("*.json"))) == 0
+    db = FolderDatabase(f"{scratch}/databases/db7")
+    assert db.list_tables(spark) == [("public", "t"), ("public", "u")]
+    assert [tuple(r) for r in db.read(spark, "public", "t").collect()] == [(7,), (7,)] and db.read(spark, "public", "u").collect() == []
+    assert movement.scan_query(spark, db, "SELECT sum(a) FROM t").first()[0] == 14
+    db.publish(spark, {("public", "v"): db.table_dirs(spark)["public", "t"]})
+    assert {t: db.read(spark, "public", t).count() for _, t in db.list_tables(spark)} == {"t": 2, "u": 0, "v": 2}
