@@ -116,7 +116,7 @@ def write_manifests(spark: SparkSession, location: str, staging: str, rows: list
 
     def publish(name: str) -> None:
         fs.move(spark, f"{staging}/number={numbers[name]}", manifest_dir(location, name))
-        fs.write_text(spark, f"{manifest_dir(location, name)}/_SUCCESS", "")
+        fs.write_marker(spark, f"{manifest_dir(location, name)}/_SUCCESS")
 
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
         list(pool.map(publish, numbers))

@@ -106,3 +106,14 @@ def test_small_tables_share_files(spark, scratch):
     assert movement.scan_query(spark, db, "SELECT sum(a) FROM t").first()[0] == 14
     db.publish(spark, {("public", "v"): db.table_dirs(spark)["public", "t"]})
     assert {t: db.read(spark, "public", t).count() for _, t in db.list_tables(spark)} == {"t": 2, "u": 0, "v": 2}
+
+
+def test_backups_of_many_small_dumps_share_files(spark, scratch):
+    text = "CREATE TABLE `t` (\n  `a` int\n);\nINSERT INTO `t` VALUES ({0});\n-- Dump completed"
+    lines = dump(spark, **{f"db{i}_202612010000.sql": text.format(i) for i in range(30)})
+    made = sqldump.dumps_to_backups(spark, lines, f"{scratch}/backups", f"{scratch}/staging").collect()
+    assert {r.row_count for r in made} == {1} and len({r.backup_name for r in made}) == 30
+    assert len(list(Path(f"{scratch}/backups").rglob("*.parquet"))) < 30
+    assert {r.status for r in movement.verify_backup(spark, f"{scratch}/backups", "db7_202612010000").collect()} == {"ok"}
+    movement.restore_database(spark, f"{scratch}/backups", FolderDatabase(f"{scratch}/db7"), name="db7_202612010000")
+    assert FolderDatabase(f"{scratch}/db7").read(spark, "public", "t").first()[0] == 7
