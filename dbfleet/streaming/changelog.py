@@ -99,7 +99,7 @@ def write_new(rows: DataFrame, base: str, batch_id: int) -> DataFrame:
     if fs.exists(spark, base):
         kept = T.StructType([rows.schema["change_seq"], rows.schema["arrival_ts"], T.StructField(BATCH_COLUMN, T.LongType()),
                              T.StructField(DAY_COLUMN, T.DateType())])
-        days = [r[0] for r in new.select(DAY_COLUMN).distinct().collect()]
+        days = [r[0] for r in rows.select(F.to_date("arrival_ts")).distinct().collect()]
         earlier = (spark.read.schema(kept).parquet(base)
                    .where((F.col(BATCH_COLUMN) < batch_id) & F.col(DAY_COLUMN).isin(days)))
         new = new.join(earlier.select("change_seq", "arrival_ts"), ["change_seq", "arrival_ts"], "left_anti")
