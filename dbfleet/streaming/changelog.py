@@ -185,8 +185,13 @@ def merge_changes(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
                   checkpoint, trigger)
 
 
-def newest_winners(parts: DataFrame) -> DataFrame:
-    return ops.latest_state(parts, keep_deletes=True)
+def newest_winners(parts: DataFrame, keep_deletes: bool = True) -> DataFrame:
+    """The newest change per source row of the base and the batches.
+
+    Each of them has a source row once, so grouping before the shuffle would sort all that a task reads and save little.
+    The rows are dealt out by key first, and only the shuffled partitions are sorted.
+    """
+    return ops.latest_state(parts.repartition(*ops.KEY), keep_deletes=keep_deletes)
 
 
 def _parts(spark: SparkSession, out: str, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
@@ -225,7 +230,7 @@ def compact(spark: SparkSession, out: str, kind: str, schema: T.StructType,
 
 def current_state(spark: SparkSession, out: str, keep_deletes: bool = False) -> DataFrame:
     """The state table: the newest change per source row; rows whose winner is a delete are left out."""
-    return ops.latest_state(_parts(spark, out, "updates", state_schema()), keep_deletes=keep_deletes)
+    return newest_winners(_parts(spark, out, "updates", state_schema()), keep_deletes)
 
 
 # ---------------------------------------------------------------- windowed counts

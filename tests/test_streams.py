@@ -178,6 +178,15 @@ def test_merge_with_compaction_gives_the_same_state(spark, scratch, rows, compac
     assert any(n.startswith("_updates.") for n in os.listdir(out))
 
 
+def test_state_is_dealt_out_by_key_before_it_is_sorted(spark):
+    row = ("shop", "app.items", 1, ts(0), 1, "upsert", "{}")
+    state = changelog.newest_winners(spark.createDataFrame([row, row], changelog.state_schema()))
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange ")
+    assert "Sort" in above and "Sort" not in below and "Aggregate" not in below
+    assert [tuple(r) for r in state.select("pk", "change_seq", "op").collect()] == [(1, 1, "upsert")]
+
+
 @pytest.mark.parametrize("n_files,per_batch", SPLITS)
 def test_window_counts_take_late_rows(spark, scratch, rows, n_files, per_batch):
     out = f"{scratch}/windows"
