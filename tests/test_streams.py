@@ -218,6 +218,21 @@ def test_recurring_backup_publishes_one_full_backup_per_batch(spark, scratch, ro
     assert again == 4
 
 
+def test_backups_sort_the_state_only_after_its_shuffle(spark, scratch, rows, monkeypatch):
+    plans, backup = [], changelog.movement.backup_database
+
+    def noted(spark, tables, *args, **more):
+        plans.extend(t._jdf.queryExecution().executedPlan().toString() for t in tables.values())
+        return backup(spark, tables, *args, **more)
+
+    monkeypatch.setattr(changelog.movement, "backup_database", noted)
+    run_in_two_rounds(scratch, rows, 2, lambda w: streams.recurring_backup(spark, w, f"{scratch}/backups", files_per_batch=1))
+    assert len(plans) == 2
+    for plan in plans:
+        above, below = plan.split("Exchange ")
+        assert "Sort" in above and "Sort" not in below and "Aggregate" not in below
+
+
 def test_files_and_rows_of_any_age_arrive_once(spark, scratch, rows):
     """A file a month older than the newest, changes out of order, a restart and a replayed batch lose nothing."""
     watched, out = f"{scratch}/incoming", f"{scratch}/landed"
