@@ -15,8 +15,8 @@ Scale notes:
   so a copy shares the arrival day of the first delivery, and only the folders
   of a batch's arrival days are read.
 - The per-row merge is a grouped aggregate of ``max(struct(commit_ts,
-  change_seq, ...))``. Its partial aggregate runs before the shuffle, so a row
-  that takes a large share of all changes is reduced in every task first.
+  change_seq, ...))``. Its partial aggregate runs before the shuffle by row, so
+  a row that takes a large share of all changes is reduced in every task first.
 - Merged rows and window counts are folded into a base snapshot every few
   batches, so reading them costs one snapshot plus the recent batches.
 """
@@ -153,8 +153,11 @@ def merged_state(stream: DataFrame) -> DataFrame:
     commit time, ties by the greatest sequence number. It is idempotent, so
     redeliveries and replayed batches do not change it, and a late change can
     neither overwrite a newer one nor revive a row whose winner is a delete.
+
+    Grouping sorts all that a task holds, which for a task that reads files grows with them. The changes are dealt out
+    first, by sequence number, so that those of a row with very many are spread too.
     """
-    valid = ops.classify(stream).rows
+    valid = ops.classify(stream).rows.repartition("change_seq")
     best = valid.groupBy(*ops.KEY).agg(F.max(F.struct("commit_ts", "change_seq", "op", "payload")).alias("w"))
     return best.select(*ops.KEY, "w.commit_ts", "w.change_seq", "w.op", "w.payload")
 

@@ -178,6 +178,17 @@ def test_merge_with_compaction_gives_the_same_state(spark, scratch, rows, compac
     assert any(n.startswith("_updates.") for n in os.listdir(out))
 
 
+def test_merge_does_not_sort_what_a_task_reads_from_files(spark, scratch, rows):
+    write_files(f"{scratch}/incoming", rows, [len(rows)])
+    merged = changelog.merged_state(spark.read.schema(changelog.CHANGE_SCHEMA).parquet(f"{scratch}/incoming"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    *above, reading = plan.split("Exchange ")
+    assert "FileScan" in reading and "Sort" not in reading and "Aggregate" not in reading
+    assert len(above) == 2 and all("SortAggregate" in part for part in above)  # a row's changes are reduced before they meet
+    assert {(r.source_db, r.table_name, r.pk): (utc(r.commit_ts), r.change_seq, r.payload)
+            for r in merged.filter("op != 'delete'").collect()} == model_state(rows)
+
+
 def test_state_is_dealt_out_by_key_before_it_is_sorted(spark):
     row = ("shop", "app.items", 1, ts(0), 1, "upsert", "{}")
     state = changelog.newest_winners(spark.createDataFrame([row, row], changelog.state_schema()))
